@@ -15,10 +15,10 @@ def strict_iso_date_valid(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     shaped = (F.length(c) == 10) & c.rlike(_ISO_DATE)
-    return shaped & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return shaped & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def parse_iso_date(col: Column | str) -> Column:
     """Date of ``YYYY-MM-DD`` text; any other text (or NULL) gives NULL, never an error."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(strict_iso_date_valid(c), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(strict_iso_date_valid(c), F.try_to_date(c, "yyyy-MM-dd"))

@@ -65,7 +65,7 @@ def changes_after_gap(df: DataFrame, keys: list[str], order: list[str | Column],
     after_gap = F.col(start) > F.date_add(prev_end, 1)
     has_prev = F.row_number().over(w) > 1
     keep = has_prev & after_gap & changed_expr(cols, w)
-    return df.filter(keep)
+    return df.withColumn("_keep", keep).filter(F.col("_keep")).drop("_keep")
 
 
 def flag_superseded(df: DataFrame, keys: list[str], order: list[str | Column], col: str,
