@@ -229,8 +229,8 @@ HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM alerts)
 def extraction_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds from alert time to extraction per alert type and month: median, p95, max."""
     alerts = _alerts(spark, base_dir).dropDuplicates()
-    lag = ((F.unix_micros(F.col("extract_ts").cast("timestamp"))
-            - F.unix_micros(F.col("alert_ts").cast("timestamp"))) / F.lit(1_000_000.0))
+    # Difference of the wall-clock values, independent of the session time zone.
+    lag = F.timestamp_diff("MICROSECOND", F.col("alert_ts"), F.col("extract_ts")) / F.lit(1e6)
     rows = alerts.select(F.upper(F.trim("alert_type")).alias("alert_type"),
                          F.trunc(F.to_date("alert_ts"), "month").alias("month"),
                          lag.alias("lag_s"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import flag_changes
 from tidemark.operators.classify import classify_strict
 from tidemark.operators.history import (
+    HISTORY_ENTRY,
     collect_history,
     history_messages as encode_messages,
     parse_history_messages,
@@ -22,6 +23,7 @@ from tidemark.plans.common import (
     CHANGED_SQL,
     CLOSED_SQL,
     CUSTOMER,
+    KIND_SQL,
     LABEL_SQL,
     LINE_SQL,
     STRICT_CODE_SQL,
@@ -99,3 +101,188 @@ SELECT customer_id,
          AS address_history
 FROM k GROUP BY customer_id
 """
+
+
+# --- histories and typed addresses of every closed version ------------------------------------
+
+def _address_counts(addresses: DataFrame) -> DataFrame:
+    """Address rows per exact party number (repeats counted), aggregated before the shuffle."""
+    return (addresses.filter(F.col("party_entity_number").isNotNull())
+            .groupBy(F.col("party_entity_number").alias("customer_id"))
+            .agg(F.count(F.lit(1)).alias("_pairs")))
+
+
+def paired_closed_versions(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Closed versions, each repeated once per address row of exactly its party number.
+
+    The pairing only multiplies rows (no address column is used), so the versions are joined to
+    a per-party count of address rows rather than to the address rows themselves.
+    """
+    closed = versions.filter(is_closed())
+    joined = closed.join(_address_counts(addresses), "customer_id")
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_pairs")))).drop(
+        "_pairs", "_copy")
+
+
+def closed_history(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per customer, the nested history of every closed version paired with its address rows."""
+    from tidemark.operators.classify import classify_mailing_fallback
+
+    return collect_history(classify_mailing_fallback(paired_closed_versions(versions, addresses)))
+
+
+def closed_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History of every closed version and address-row pair, with no change test."""
+    return closed_history(read_table(spark, base_dir, "party_versions"),
+                          read_table(spark, base_dir, "party_addresses"))
+
+
+CLOSED_ADDRESS_HISTORY_SQL = f"""
+WITH k AS (
+  SELECT v.*, CASE WHEN upper(trim(customer_type_desc)) = 'INDIVIDUAL'
+                    AND street_address_1 IS NOT NULL THEN 'HOM'
+                   WHEN upper(trim(customer_type_desc)) = 'ORGANIZATION'
+                    AND street_address_1 IS NOT NULL THEN 'ROA'
+                   WHEN mailing_address_1 IS NOT NULL THEN 'COM' END AS code
+  FROM party_versions v JOIN party_addresses a ON v.customer_id = a.party_entity_number
+  WHERE {CLOSED_SQL.replace('record_end_ts', 'v.record_end_ts')}
+)
+SELECT customer_id,
+       list({{'address_type_code': code,
+              'address_type': {LABEL_SQL.format(code='code', default='NULL')},
+              'address_line_1_text': {LINE_SQL.format(code='code')},
+              'address_start_date': record_start_ts,
+              'address_end_date': record_end_ts}} ORDER BY record_start_ts, change_scn)
+         AS address_history
+FROM k GROUP BY customer_id
+"""
+
+
+def typed_closed_addresses_of(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Typed street and mailing addresses of every closed version and address-row pair."""
+    from tidemark.operators.classify import fan_out_addresses
+
+    keep = ["customer_id", "record_start_ts", "record_end_ts"]
+    rows = fan_out_addresses(paired_closed_versions(versions, addresses), keep=keep)
+    return rows.select("customer_id", "address_type_code", "address_type",
+                       "address_line_1_text", "record_start_ts", "record_end_ts")
+
+
+def typed_closed_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the typed addresses of closed versions as a table and return it."""
+    from tidemark.sources.tables import read_latest_version, write_table_version
+
+    folder = f"{run_folder(spark, 'typed_closed_addresses')}/typed_addresses"
+    rows = typed_closed_addresses_of(read_table(spark, base_dir, "party_versions"),
+                                     read_table(spark, base_dir, "party_addresses"))
+    write_table_version(rows, folder, spark)
+    return read_latest_version(spark, folder)
+
+
+TYPED_CLOSED_ADDRESSES_SQL = f"""
+WITH p AS (
+  SELECT v.*, {KIND_SQL.replace('customer_type_desc', 'v.customer_type_desc')} AS kind
+  FROM party_versions v JOIN party_addresses a ON v.customer_id = a.party_entity_number
+  WHERE {CLOSED_SQL.replace('record_end_ts', 'v.record_end_ts')}
+)
+SELECT customer_id, CASE kind WHEN 'INDIVIDUAL' THEN 'HOM' ELSE 'ROA' END,
+       CASE kind WHEN 'INDIVIDUAL' THEN 'Home' ELSE 'Registered office address' END,
+       street_address_1, record_start_ts, record_end_ts
+FROM p WHERE kind IN ('INDIVIDUAL', 'ORGANIZATION') AND street_address_1 IS NOT NULL
+UNION ALL
+SELECT customer_id, 'COM', 'Communication Address', mailing_address_1, record_start_ts,
+       record_end_ts
+FROM p WHERE kind IN ('INDIVIDUAL', 'ORGANIZATION') AND mailing_address_1 IS NOT NULL
+"""
+
+
+def registered_office_fanout_of(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Typed entries per distinct version and distinct address row of exactly its party.
+
+    Organizations take their registered office line (and its presence) from the address row.
+    """
+    from tidemark.operators.classify import fan_out_registered
+    from tidemark.plans.common import distinct_versions
+
+    v = distinct_versions(versions).select(
+        "customer_id", "change_scn", "record_start_ts", "record_end_ts", "customer_type_desc",
+        "street_address_1", "mailing_address_1")
+    a = addresses.dropDuplicates().select(
+        F.col("party_entity_number").alias("customer_id"), "address_line_1_text",
+        "address_start_date", "address_end_date")
+    keep = ["customer_id", "change_scn", "record_start_ts", "record_end_ts",
+            "address_start_date", "address_end_date"]
+    rows = fan_out_registered(v.join(a, "customer_id"), keep=keep)
+    return rows.select("customer_id", "change_scn", "address_type_code", "address_type",
+                       "address_line_1_text", "record_start_ts", "record_end_ts",
+                       "address_start_date", "address_end_date")
+
+
+def registered_office_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed addresses per version and address row; registered offices from the address table."""
+    return registered_office_fanout_of(read_table(spark, base_dir, "party_versions"),
+                                       read_table(spark, base_dir, "party_addresses"))
+
+
+REGISTERED_OFFICE_FANOUT_SQL = f"""
+WITH p AS (
+  SELECT v.customer_id, v.change_scn, v.record_start_ts, v.record_end_ts, v.street_address_1,
+         v.mailing_address_1, a.address_line_1_text AS office, a.address_start_date,
+         a.address_end_date, {KIND_SQL.replace('customer_type_desc', 'v.customer_type_desc')}
+           AS kind
+  FROM (SELECT DISTINCT * FROM party_versions) v
+  JOIN (SELECT DISTINCT * FROM party_addresses) a ON v.customer_id = a.party_entity_number
+)
+SELECT customer_id, change_scn, 'HOM', 'Home', street_address_1, record_start_ts, record_end_ts,
+       address_start_date, address_end_date
+FROM p WHERE kind = 'INDIVIDUAL' AND street_address_1 IS NOT NULL
+UNION ALL
+SELECT customer_id, change_scn, 'ROA', 'Registered office address', office, record_start_ts,
+       record_end_ts, address_start_date, address_end_date
+FROM p WHERE kind = 'ORGANIZATION' AND office IS NOT NULL
+UNION ALL
+SELECT customer_id, change_scn, 'COM', 'Communication Address', mailing_address_1,
+       record_start_ts, record_end_ts, address_start_date, address_end_date
+FROM p WHERE kind IN ('INDIVIDUAL', 'ORGANIZATION') AND mailing_address_1 IS NOT NULL
+"""
+
+
+def touched_histories(versions: DataFrame, addresses: DataFrame, since_scn: int) -> DataFrame:
+    """Full current histories of matched customers with a version loaded after ``since_scn``.
+
+    A touched customer without any kept entry gets an empty history, which tells consumers to
+    drop what they hold.
+    """
+    touched = (matched_parties(versions, addresses)
+               .filter(F.col("change_scn") > F.lit(since_scn))
+               .select("customer_id").distinct())
+    scoped = versions.join(touched, "customer_id", "left_semi")
+    hist = change_history(scoped, addresses)
+    empty = F.array().cast(f"array<{HISTORY_ENTRY}>")
+    return touched.join(hist, "customer_id", "left").select(
+        "customer_id", F.coalesce("address_history", empty).alias("address_history"))
+
+
+def run_incremental_history(spark: SparkSession, versions: DataFrame, addresses: DataFrame,
+                            since_scn: int, out_dir: str) -> int | None:
+    """Publish touched customers' histories to ``out_dir/messages``; record the next start.
+
+    The largest change number read is appended to ``out_dir/state`` as the next run's
+    ``since_scn``, after the messages are written, and returned.
+    """
+    publish(encode_messages(touched_histories(versions, addresses, since_scn)),
+            f"{out_dir}/messages")
+    row = versions.agg(F.max("change_scn").alias("next_since_scn")).first()
+    nxt = None if row is None else row["next_since_scn"]
+    spark.createDataFrame([(since_scn, nxt)], "since_scn bigint, next_since_scn bigint") \
+        .write.mode("append").parquet(f"{out_dir}/state")
+    return nxt
+
+
+def incremental_history_messages(spark: SparkSession, base_dir: str,
+                                 since_scn: int) -> DataFrame:
+    """Republish customers with versions loaded after ``since_scn``; return what was published."""
+    out = run_folder(spark, "history_incremental_messages")
+    run_incremental_history(spark, read_table(spark, base_dir, "party_versions"),
+                            read_table(spark, base_dir, "party_addresses"), since_scn, out)
+    return parse_history_messages(read_messages(spark, f"{out}/messages"))

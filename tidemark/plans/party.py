@@ -751,3 +751,33 @@ FROM v JOIN a ON {_clean_sql('v.customer_id')} = {_clean_sql('a.party_entity_num
  AND (a.address_start_date IS NULL OR v.record_end_ts IS NULL
       OR a.address_start_date < v.record_end_ts)
 """
+
+
+# --- approximate statistics -------------------------------------------------------------------
+
+def approx_changed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers with at least one address change, per street country.
+
+    HyperLogLog++ sketches with 1% relative standard error are merged across executors, so the
+    distinct count never needs the customer ids of a country in one place.
+    """
+    changed = changed_versions(_versions(spark, base_dir))
+    return changed.groupBy("street_country_code").agg(
+        F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_est"))
+
+
+def approx_version_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile version lifetimes in days per party type.
+
+    Quantile summaries (rank error 1/10,000) are built per partition and merged.
+    """
+    v = distinct_versions(_versions(spark, base_dir)).filter(
+        is_closed() & (F.col("record_end_ts") >= F.col("record_start_ts")))
+    days = (F.timestamp_diff("MICROSECOND", F.col("record_start_ts"), F.col("record_end_ts"))
+            / F.lit(86_400_000_000.0))
+    rows = v.select(party_kind("customer_type_desc").alias("party_type"), days.alias("d"))
+    out = rows.groupBy("party_type").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.percentile_approx("d", [0.5, 0.9, 0.99], 10_000).alias("q"))
+    return out.select("party_type", "versions", F.col("q")[0].alias("q50"),
+                      F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))

@@ -107,3 +107,8 @@ PERIOD_COLUMNS = [
 # The seven columns the gap report compares (the second address line is not among them).
 GAP_COLUMNS = ["address1", "area", "pincode", "state_code", "state_name", "country_code",
                "country_name"]
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a flat ``name type, ...`` schema string, in order."""
+    return [part.strip().split()[0] for part in ddl.split(",")]
