@@ -1,30 +1,43 @@
 """Text normalisation for matching addresses and names.
 
-``normalize_text`` makes spellings of one address comparable: Unicode NFC form, white-space runs
-collapsed to one space, trimmed and lower-cased.  Spark has no built-in Unicode normaliser, so the
-NFC step is an Arrow-batched pandas UDF; ASCII values (the vast majority) skip the Python call
-inside the batch, and every other step is a native expression.
+``normalize_text`` makes spellings of one address comparable: Unicode NFC form, runs of white
+space collapsed to one space, trimmed and lower-cased, empty results NULL.  Spark has no built-in
+Unicode normaliser, so the whole normalisation runs as one Arrow-batched pandas UDF using
+vectorised string methods; the column is sent to Python once per use.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# White space as Spark's and most SQL engines' regular expressions define it (ASCII only).
+_SPACE_RUN = r"[ \t\n\x0b\f\r]+"
+
+
+def _normalize_series(values: pd.Series, empty_as_null: bool) -> pd.Series:
+    out = (values.str.normalize("NFC").str.replace(_SPACE_RUN, " ", regex=True)
+           .str.strip(" ").str.lower())
+    if empty_as_null:
+        out = out.mask(out == "", None)
+    return out
+
 
-def _nfc_value(value):
-    if value is None or value.isascii():
-        return value
-    return unicodedata.normalize("NFC", value)
+@F.pandas_udf(StringType())
+def _normalize_batch(values: pd.Series) -> pd.Series:
+    return _normalize_series(values, True)
+
+
+@F.pandas_udf(StringType())
+def _normalize_keep_empty_batch(values: pd.Series) -> pd.Series:
+    return _normalize_series(values, False)
 
 
 @F.pandas_udf(StringType())
 def _nfc_batch(values: pd.Series) -> pd.Series:
-    return values.map(_nfc_value, na_action="ignore")
+    return values.str.normalize("NFC")
 
 
 def nfc(col: Column | str) -> Column:
@@ -39,10 +52,7 @@ def normalize_text(col: Column | str, empty_as_null: bool = True) -> Column:
     With ``empty_as_null`` an empty result becomes NULL, so blank text never matches anything.
     """
     c = F.col(col) if isinstance(col, str) else col
-    out = F.lower(F.trim(F.regexp_replace(nfc(c), r"\s+", " ")))
-    if empty_as_null:
-        out = F.when(out == "", F.lit(None).cast("string")).otherwise(out)
-    return out
+    return _normalize_batch(c) if empty_as_null else _normalize_keep_empty_batch(c)
 
 
 def clean_party_number(col: Column | str) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def char_grams(col: Column, n: int = 3) -> Column:
     """Distinct character n-grams of a string (empty for strings shorter than ``n``)."""
@@ -34,27 +36,32 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float = 0.
     ``texts`` holds ``block`` and ``text`` columns; NULLs and texts without any gram are skipped.
     Output: ``block``, ``line_a``, ``line_b``, ``similarity``.
     """
+    checkpoint_root(texts.sparkSession)
+    # The texts are normalised once and kept, since every later step reads them.
     items = (texts.select(F.col(block).alias("_blk"), F.col(text).alias("_t"))
              .filter(F.col("_blk").isNotNull() & F.col("_t").isNotNull()).distinct()
              .withColumn("_g", char_grams(F.col("_t"), n))
-             .filter(F.size("_g") > 0))
-    exploded = items.select("_blk", "_t", F.size("_g").alias("_n"), F.explode("_g").alias("_gram"))
+             .filter(F.size("_g") > 0)
+             .checkpoint())
+    exploded = items.select("_blk", "_t", "_g", F.size("_g").alias("_n"),
+                            F.explode("_g").alias("_gram"))
     freq = exploded.groupBy("_blk", "_gram").agg(F.count(F.lit(1)).alias("_df"))
     ranked = exploded.join(freq, ["_blk", "_gram"])
     w = Window.partitionBy("_blk", "_t").orderBy("_df", "_gram")
     prefix_len = F.col("_n") - F.ceil(F.lit(threshold) * F.col("_n")) + 1
     prefixes = (ranked.withColumn("_pos", F.row_number().over(w))
-                .filter(F.col("_pos") <= prefix_len).select("_blk", "_gram", "_t", "_n"))
-    a = prefixes.select("_blk", "_gram", F.col("_t").alias("line_a"), F.col("_n").alias("_na"))
-    b = prefixes.select("_blk", "_gram", F.col("_t").alias("line_b"), F.col("_n").alias("_nb"))
+                .filter(F.col("_pos") <= prefix_len).select("_blk", "_gram", "_t", "_n", "_g"))
+    a = prefixes.select("_blk", "_gram", F.col("_t").alias("line_a"), F.col("_n").alias("_na"),
+                        F.col("_g").alias("_ga"))
+    b = prefixes.select("_blk", "_gram", F.col("_t").alias("line_b"), F.col("_n").alias("_nb"),
+                        F.col("_g").alias("_gb"))
     # Size filter: Jaccard >= t needs t * |larger| <= |smaller|.
     cand = a.join(b, ["_blk", "_gram"]).filter(
         (F.col("line_a") < F.col("line_b"))
         & (F.least("_na", "_nb") >= F.lit(threshold) * F.greatest("_na", "_nb")))
-    cand = cand.select("_blk", "line_a", "line_b").distinct()
-    ga = items.select("_blk", F.col("_t").alias("line_a"), F.col("_g").alias("_ga"))
-    gb = items.select("_blk", F.col("_t").alias("line_b"), F.col("_g").alias("_gb"))
-    scored = (cand.join(ga, ["_blk", "line_a"]).join(gb, ["_blk", "line_b"])
+    # Each gram set rides along with its text, so verification needs no join back.
+    scored = (cand.select("_blk", "line_a", "line_b", "_ga", "_gb")
+              .dropDuplicates(["_blk", "line_a", "line_b"])
               .withColumn("similarity", jaccard(F.col("_ga"), F.col("_gb"))))
     return scored.filter(F.col("similarity") >= threshold).select(
         F.col("_blk").alias(block), "line_a", "line_b", "similarity")
