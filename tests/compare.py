@@ -40,8 +40,8 @@ def assert_same(df: DataFrame, con, sql: str, float_digits: int = 6) -> int:
     got = spark_rows(df, float_digits)
     want = duck_rows(con, sql, float_digits)
     if got != want:
-        missing = list((want - got).elements())[:5]
-        extra = list((got - want).elements())[:5]
+        missing = [repr(x)[:300] for x in list((want - got).elements())[:3]]
+        extra = [repr(x)[:300] for x in list((got - want).elements())[:3]]
         raise AssertionError(
             f"rows differ: spark={sum(got.values())} duckdb={sum(want.values())}\n"
             f"missing from spark: {missing}\nextra in spark: {extra}")

@@ -286,3 +286,63 @@ def incremental_history_messages(spark: SparkSession, base_dir: str,
     run_incremental_history(spark, read_table(spark, base_dir, "party_versions"),
                             read_table(spark, base_dir, "party_addresses"), since_scn, out)
     return parse_history_messages(read_messages(spark, f"{out}/messages"))
+
+
+TYPED_ENTRY_FIELDS = ["address_type_code", "address_type", "address_line_1_text",
+                      "record_start_ts", "record_end_ts", "address_start_date",
+                      "address_end_date"]
+TYPED_ENTRY = (
+    "struct<address_type_code:string,address_type:string,address_line_1_text:string,"
+    "record_start_ts:timestamp_ntz,record_end_ts:timestamp_ntz,"
+    "address_start_date:timestamp_ntz,address_end_date:timestamp_ntz>"
+)
+
+
+def typed_address_history_of(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per customer paired with an address row, all registered-office fan-out entries, nested.
+
+    There is no change or closed test.  A paired customer whose pairs yield no entry gets an
+    empty list.  Entries are ordered by version start, load number, code and address dates.
+    """
+    from tidemark.operators.history import collect_ordered
+    from tidemark.plans.common import distinct_versions
+
+    entries = registered_office_fanout_of(versions, addresses)
+    order = ["record_start_ts", "change_scn", "address_type_code", "address_start_date",
+             "address_end_date", "address_line_1_text"]
+    nested = collect_ordered(entries, ["customer_id"], order,
+                             {c: F.col(c) for c in TYPED_ENTRY_FIELDS}, "addresses")
+    paired = (distinct_versions(versions).select("customer_id").distinct()
+              .join(addresses.select(F.col("party_entity_number").alias("customer_id")),
+                    "customer_id", "left_semi"))
+    empty = F.array().cast(f"array<{TYPED_ENTRY}>")
+    return paired.join(nested, "customer_id", "left").select(
+        "customer_id", F.coalesce("addresses", empty).alias("addresses"))
+
+
+def typed_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested typed addresses (with address-row dates) of every paired customer."""
+    return typed_address_history_of(read_table(spark, base_dir, "party_versions"),
+                                     read_table(spark, base_dir, "party_addresses"))
+
+
+TYPED_ADDRESS_HISTORY_SQL = f"""
+WITH e AS ({REGISTERED_OFFICE_FANOUT_SQL.replace("SELECT customer_id, change_scn, 'HOM', 'Home',",
+  "SELECT customer_id, change_scn, 'HOM' AS address_type_code, 'Home' AS address_type,")}),
+p AS (SELECT DISTINCT customer_id FROM party_versions
+      WHERE customer_id IN (SELECT party_entity_number FROM party_addresses))
+SELECT p.customer_id,
+       COALESCE((SELECT list({{'address_type_code': e.address_type_code,
+                               'address_type': e.address_type,
+                               'address_line_1_text': e.street_address_1,
+                               'record_start_ts': e.record_start_ts,
+                               'record_end_ts': e.record_end_ts,
+                               'address_start_date': e.address_start_date,
+                               'address_end_date': e.address_end_date}}
+                             ORDER BY e.record_start_ts, e.change_scn, e.address_type_code,
+                                      e.address_start_date NULLS FIRST,
+                                      e.address_end_date NULLS FIRST,
+                                      e.street_address_1 NULLS FIRST)
+                 FROM e WHERE e.customer_id = p.customer_id), []) AS addresses
+FROM p
+"""
