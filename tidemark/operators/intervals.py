@@ -8,9 +8,11 @@ in the bucket of the later start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.sequence import sequence
+
 # Stand-in for an open end when days must be compared or counted.
 FAR_DATE = "9999-12-31"
 
@@ -18,15 +20,15 @@ FAR_DATE = "9999-12-31"
 def coverage_gaps(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Maximal runs of uncovered days between a key's first start and its last covered day.
 
+    Periods are taken in start order; a gap opens where a start lies more than one day past the
+    furthest end seen before it (a skew-safe running maximum, see ``sequence``).
     Output: ``key``, ``gap_start``, ``gap_end``, ``days``.
     """
     far = F.lit(FAR_DATE).cast("date")
-    w = (Window.partitionBy(key).orderBy(start)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.max(F.coalesce(F.col(end), far)).over(w)
-    tagged = periods.select(key, F.col(start).alias("_s"), reach.alias("_reach"))
-    gaps = tagged.filter(F.col("_reach").isNotNull()
-                         & (F.col("_s") > F.date_add(F.col("_reach"), 1)))
+    rows = periods.select(key, F.col(start).alias("_s"), F.coalesce(F.col(end), far).alias("_e"))
+    seq = sequence(rows, key, ["_s", "_e"], maxes_before={"_reach": "_e"})
+    gaps = seq.filter(F.col("_reach").isNotNull()
+                      & (F.col("_s") > F.date_add(F.col("_reach"), 1)))
     return gaps.select(
         key,
         F.date_add(F.col("_reach"), 1).alias("gap_start"),

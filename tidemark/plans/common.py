@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import distinct_rows
+from tidemark.operators.sequence import sequence
 from tidemark.schemas import OPEN_END
 
 # Version order inside a customer: start time, then load number (unique per distinct version).
@@ -22,19 +23,15 @@ def distinct_versions(versions: DataFrame) -> DataFrame:
     return distinct_rows(versions, VERSION_IDENTITY)
 
 
-def distinct_ordered_versions(versions: DataFrame) -> DataFrame:
-    """Party versions with exact repeats removed, inside the per-customer version window.
+def version_sequence(versions: DataFrame, lags: list[str] = (), leads: list[str] = (),
+                     **kwargs) -> DataFrame:
+    """Distinct versions of each customer in version order, with previous/next values.
 
-    Copies share their load number and start time, so they are neighbours in version order:
-    dropping every row whose predecessor has the same load number removes them without a shuffle
-    of its own.  Windows over the result with the same customer partitioning and version order
-    reuse the exchange and the sort.
+    Copies share their load number and start, so they are dropped inside the same exchange that
+    orders the versions (see ``tidemark.operators.sequence``).
     """
-    w = Window.partitionBy(*CUSTOMER).orderBy(*VERSION_ORDER)
-    prev = F.lag("change_scn").over(w)
-    return (versions.withColumn("_prev_scn", prev)
-            .filter(F.col("_prev_scn").isNull() | (F.col("_prev_scn") != F.col("change_scn")))
-            .drop("_prev_scn"))
+    return sequence(versions, CUSTOMER, VERSION_ORDER, lags=lags, leads=leads,
+                    dedupe_on=["change_scn"], **kwargs)
 
 
 def is_closed(end: str = "record_end_ts") -> Column:

@@ -29,7 +29,6 @@ from tidemark.plans.common import (
     STRICT_CODE_SQL,
     VERSION_WINDOW_SQL,
     VERSION_ORDER,
-    distinct_ordered_versions,
     is_closed,
     matched_parties,
 )
@@ -45,8 +44,8 @@ def change_history(versions: DataFrame, addresses: DataFrame) -> DataFrame:
     Changes are flagged over all of a customer's versions before the closed filter, so the first
     version (never a change) and the open version (not closed) are both left out.
     """
-    matched = distinct_ordered_versions(matched_parties(versions, addresses))
-    flagged = flag_changes(matched, CUSTOMER, VERSION_ORDER, ADDRESS_LINES)
+    flagged = flag_changes(matched_parties(versions, addresses), CUSTOMER, VERSION_ORDER,
+                           ADDRESS_LINES, dedupe_on=["change_scn"])
     kept = flagged.filter((F.col("address_changed") == 1) & is_closed())
     return collect_history(classify_strict(kept))
 

@@ -1,21 +1,22 @@
 """Jobs over versioned party rows: classification, change flags, point-in-time views, audits.
 
 Every job works on distinct versions (exact repeats count once) and, where order matters, on the
-customer's versions ordered by start time and then load number.  Window jobs share one customer
-partitioning, so each needs a single shuffle of the versions; aggregations are computed partially
-before their shuffle.
+customer's versions ordered by start time and then load number.  Ordered jobs use the
+segmented sequence operator, so a customer with a very large share of the versions is split
+across tasks; aggregations are computed partially before their shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.party_type import party_kind
 from tidemark.functions.text import clean_party_number, normalize_text
-from tidemark.operators.changes import changed_expr, flag_changes, flag_superseded, ordered_window
+from tidemark.operators.changes import changed_vs_previous, flag_changes, flag_superseded
+from tidemark.operators.sequence import sequence
 from tidemark.operators.classify import (
     classify_default_org,
     classify_mailing_fallback,
@@ -25,7 +26,6 @@ from tidemark.operators.classify import (
 from tidemark.operators.history import collect_ordered
 from tidemark.plans.common import (
     CHANGED_SQL,
-    CLOSED_SQL,
     CUSTOMER,
     KIND_SQL,
     LABEL_SQL,
@@ -33,10 +33,10 @@ from tidemark.plans.common import (
     STRICT_CODE_SQL,
     VERSION_ORDER,
     VERSION_WINDOW_SQL,
-    distinct_ordered_versions,
     distinct_versions,
     is_closed,
     is_open,
+    version_sequence,
 )
 from tidemark.schemas import ADDRESS_LINES, OPEN_END, PARTY_DESCRIPTIVE
 from tidemark.session import run_folder
@@ -61,8 +61,8 @@ def _open_end() -> Column:
 
 def change_flags_of(versions: DataFrame, null_safe: bool = False) -> DataFrame:
     """1 for versions whose address lines differ from the customer's previous version, else 0."""
-    flagged = flag_changes(distinct_ordered_versions(versions), CUSTOMER, VERSION_ORDER,
-                           ADDRESS_LINES, null_safe=null_safe)
+    flagged = flag_changes(versions, CUSTOMER, VERSION_ORDER, ADDRESS_LINES, null_safe=null_safe,
+                           dedupe_on=["change_scn"])
     return flagged.select("customer_id", "change_scn", "record_start_ts", "address_changed")
 
 
@@ -153,14 +153,12 @@ def address_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 def superseded_flags_of(versions: DataFrame) -> DataFrame:
     """Per customer and address type, flag typed addresses the next version replaces.
 
-    The versions are hash-partitioned by customer once; the dedup, the (customer, type) window and
-    any later per-customer grouping all reuse that partitioning.
+    Copies of a version give identical typed rows, which the sequence drops by load number.
     """
     keep = ["customer_id", "change_scn", "record_start_ts", "record_end_ts"]
-    by_customer = versions.repartition("customer_id").dropDuplicates(["customer_id", "change_scn"])
-    rows = fan_out_addresses(by_customer, keep=keep)
+    rows = fan_out_addresses(versions, keep=keep)
     flagged = flag_superseded(rows, ["customer_id", "address_type_code"], VERSION_ORDER,
-                              "address_line_1_text")
+                              "address_line_1_text", dedupe_on=["change_scn"])
     return flagged.select("customer_id", "change_scn", "address_type_code", "address_type",
                           "address_line_1_text", "record_start_ts", "superseded")
 
@@ -287,11 +285,10 @@ FROM r WHERE rn = 1
 
 def address_change_counts_of(versions: DataFrame) -> DataFrame:
     """Per customer: versions, address changes, street and mailing changes, first/last start."""
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    street = changed_expr(["street_address_1", "street_address_2"], w)
-    mailing = changed_expr(["mailing_address_1", "mailing_address_2"], w)
-    rows = distinct_ordered_versions(versions).select(
-        "customer_id", "record_start_ts", street.alias("s"), mailing.alias("m"))
+    seq = version_sequence(versions, lags=ADDRESS_LINES)
+    street = changed_vs_previous(["street_address_1", "street_address_2"])
+    mailing = changed_vs_previous(["mailing_address_1", "mailing_address_2"])
+    rows = seq.select("customer_id", "record_start_ts", street.alias("s"), mailing.alias("m"))
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count(F.when(F.col("s") | F.col("m"), 1)).alias("changes"),
@@ -325,10 +322,9 @@ FROM f GROUP BY customer_id
 
 def changed_versions(versions: DataFrame) -> DataFrame:
     """Distinct versions flagged as address changes (plain comparison of the four lines)."""
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    return (distinct_ordered_versions(versions)
-            .withColumn("_changed", changed_expr(ADDRESS_LINES, w))
-            .filter(F.col("_changed")).drop("_changed"))
+    seq = version_sequence(versions, lags=ADDRESS_LINES)
+    return (seq.filter(changed_vs_previous(ADDRESS_LINES))
+            .drop("_first", "_last", *[f"prev_{c}" for c in ADDRESS_LINES]))
 
 
 def monthly_changes_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,11 +350,10 @@ FROM f WHERE changed GROUP BY 1, 2
 
 def country_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each version whose street country differs from the previous version's (both known)."""
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    rows = distinct_ordered_versions(_versions(spark, base_dir)).select(
-        "customer_id", "change_scn", "record_start_ts",
-        F.lag("street_country_code").over(w).alias("from_country"),
-        F.col("street_country_code").alias("to_country"))
+    seq = version_sequence(_versions(spark, base_dir), lags=["street_country_code"])
+    rows = seq.select("customer_id", "change_scn", "record_start_ts",
+                      F.col("prev_street_country_code").alias("from_country"),
+                      F.col("street_country_code").alias("to_country"))
     return rows.filter(F.col("from_country") != F.col("to_country"))
 
 
@@ -374,37 +369,29 @@ WHERE from_country <> to_country
 # --- validity audits and repairs --------------------------------------------------------------
 
 def scd_integrity_audit_of(versions: DataFrame) -> DataFrame:
-    """Customers whose version history breaks the rules of a clean validity history.
-
-    One customer partitioning serves the repeat count, the dedup, the neighbour comparisons and
-    the per-customer totals.
-    """
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    whole = Window.partitionBy(*CUSTOMER)
-    prev_scn = F.lag("change_scn").over(w)
-    is_copy = F.coalesce(prev_scn == F.col("change_scn"), F.lit(False))
-    tagged = versions.withColumn("_copy", is_copy.cast("long"))
-    tagged = tagged.withColumn("_repeats", F.sum("_copy").over(whole))
-    distinct = tagged.filter(F.col("_copy") == 0)
+    """Customers whose version history breaks the rules of a clean validity history."""
+    seq = version_sequence(versions, lags=["record_start_ts"],
+                           leads=["record_start_ts", "change_scn"])
     start, end, scn = F.col("record_start_ts"), F.col("record_end_ts"), F.col("change_scn")
-    nxt_start, nxt_scn = F.lead("record_start_ts").over(w), F.lead("change_scn").over(w)
-    prev_start = F.lag("record_start_ts").over(w)
+    nxt_start, nxt_scn = F.col("next_record_start_ts"), F.col("next_change_scn")
 
     def flag(cond: Column) -> Column:
         return F.coalesce(cond, F.lit(False)).cast("long")
 
-    rows = distinct.select(
-        "customer_id", "_repeats",
+    rows = seq.select(
+        "customer_id",
         flag(is_open()).alias("open"), flag(end.isNull()).alias("null_end"),
         flag(end > nxt_start).alias("overlap"), flag(end < nxt_start).alias("gap"),
-        flag(end == start).alias("zero"), flag(start == prev_start).alias("tied"),
+        flag(end == start).alias("zero"), flag(start == F.col("prev_record_start_ts")).alias("tied"),
         flag(scn > nxt_scn).alias("late"))
-    out = rows.groupBy("customer_id").agg(
+    per = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("open").alias("open_versions"),
         F.sum("null_end").alias("null_ends"), F.sum("overlap").alias("overlaps"),
         F.sum("gap").alias("gaps"), F.sum("zero").alias("zero_length"),
-        F.sum("tied").alias("tied_starts"), F.sum("late").alias("late_loads"),
-        F.max("_repeats").alias("repeated_rows"))
+        F.sum("tied").alias("tied_starts"), F.sum("late").alias("late_loads"))
+    raw = versions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    out = per.join(raw, "customer_id").withColumn(
+        "repeated_rows", F.col("_rows") - F.col("versions")).drop("_rows")
     bad = ((F.col("open_versions") != 1) | (F.col("null_ends") > 0) | (F.col("overlaps") > 0)
            | (F.col("gaps") > 0) | (F.col("zero_length") > 0) | (F.col("tied_starts") > 0)
            | (F.col("late_loads") > 0) | (F.col("repeated_rows") > 0))
@@ -445,14 +432,12 @@ WHERE open_versions <> 1 OR null_ends > 0 OR "overlaps" > 0 OR gaps > 0 OR zero_
 
 def scd_validity_rebuild_of(versions: DataFrame) -> DataFrame:
     """Each version's end rebuilt from the next version's start; the last keeps its own end."""
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
+    seq = version_sequence(versions, leads=["record_start_ts"])
     stored = F.col("record_end_ts")
-    rebuilt = F.coalesce(F.lead("record_start_ts").over(w), stored, _open_end())
-    rows = distinct_ordered_versions(versions).select(
-        "customer_id", "change_scn", "record_start_ts", rebuilt.alias("_end"), stored.alias("_old"))
-    changed = F.col("_old").isNull() | (F.col("_end") != F.col("_old"))
-    return rows.select("customer_id", "change_scn", "record_start_ts",
-                       F.col("_end").alias("record_end_ts"), changed.alias("was_changed"))
+    rebuilt = F.coalesce(F.col("next_record_start_ts"), stored, _open_end())
+    changed = stored.isNull() | (rebuilt != stored)
+    return seq.select("customer_id", "change_scn", "record_start_ts",
+                      rebuilt.alias("record_end_ts"), changed.alias("was_changed"))
 
 
 def scd_validity_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -475,14 +460,15 @@ FROM (SELECT DISTINCT * FROM party_versions) v {VERSION_WINDOW_SQL}
 def _islands(versions: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct versions tagged with ``_run``: runs of consecutive versions equal on ``cols``.
 
-    Equality is NULL-safe.  The run number is a running sum of run starts in version order, and
-    the runs are then aggregated per (customer, run) on the same partitioning.
+    Equality is NULL-safe.  The run number is a running count of run starts in version order
+    (a second ordered pass), and runs are then aggregated per (customer, run).
     """
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    starts = (F.row_number().over(w) == 1) | changed_expr(cols, w, null_safe=True)
-    tagged = distinct_ordered_versions(versions).withColumn("_start", starts.cast("int"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return tagged.withColumn("_run", F.sum("_start").over(running))
+    seq = version_sequence(versions, lags=cols)
+    starts = F.col("_first") | changed_vs_previous(cols, null_safe=True)
+    tagged = seq.withColumn("_start", starts.cast("int")).drop(
+        "_first", "_last", *[f"prev_{c}" for c in cols])
+    runs = sequence(tagged, CUSTOMER, VERSION_ORDER, running_sums={"_run": "_start"})
+    return runs.drop("_first", "_last")
 
 
 def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -545,14 +531,14 @@ FROM g GROUP BY customer_id, run
 
 def normalized_address_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw versus normalised address-line changes, to tell real moves from cosmetic edits."""
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    d = distinct_ordered_versions(_versions(spark, base_dir))
-    d = d.select("customer_id", "change_scn", "record_start_ts", *ADDRESS_LINES,
-                 *[normalize_text(c).alias(f"_n{i}") for i, c in enumerate(ADDRESS_LINES)])
     norm_cols = [f"_n{i}" for i in range(len(ADDRESS_LINES))]
-    return d.select("customer_id", "change_scn",
-                    changed_expr(ADDRESS_LINES, w).alias("changed_raw"),
-                    changed_expr(norm_cols, w, null_safe=True).alias("changed_normalized"))
+    v = _versions(spark, base_dir).select(
+        "customer_id", "change_scn", "record_start_ts", *ADDRESS_LINES,
+        *[normalize_text(c).alias(n) for c, n in zip(ADDRESS_LINES, norm_cols)])
+    seq = version_sequence(v, lags=[*ADDRESS_LINES, *norm_cols])
+    return seq.select("customer_id", "change_scn",
+                      changed_vs_previous(ADDRESS_LINES).alias("changed_raw"),
+                      changed_vs_previous(norm_cols, null_safe=True).alias("changed_normalized"))
 
 
 def _norm_sql(c: str) -> str:
@@ -590,14 +576,11 @@ FROM party_versions GROUP BY customer_type_desc
 
 def party_type_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions whose normalised party type differs from the previous version's."""
-    w = ordered_window(CUSTOMER, VERSION_ORDER)
-    d = distinct_ordered_versions(_versions(spark, base_dir)).withColumn(
-        "_kind", party_kind("customer_type_desc"))
-    rows = d.select("customer_id", "change_scn", "record_start_ts",
-                    F.lag("_kind").over(w).alias("from_type"), F.col("_kind").alias("to_type"),
-                    (F.row_number().over(w) > 1).alias("_has_prev"))
-    return (rows.filter(F.col("_has_prev") & ~F.col("from_type").eqNullSafe(F.col("to_type")))
-            .drop("_has_prev"))
+    v = _versions(spark, base_dir).withColumn("_kind", party_kind("customer_type_desc"))
+    seq = version_sequence(v, lags=["_kind"])
+    rows = seq.filter(~F.col("_first") & ~F.col("prev__kind").eqNullSafe(F.col("_kind")))
+    return rows.select("customer_id", "change_scn", "record_start_ts",
+                       F.col("prev__kind").alias("from_type"), F.col("_kind").alias("to_type"))
 
 
 PARTY_TYPE_CHANGES_SQL = f"""

@@ -27,14 +27,14 @@ def _periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "address_periods")
 
 
-def distinct_periods(periods: DataFrame) -> DataFrame:
-    """Exact repeats removed after hashing the rows by customer, which later windows reuse."""
-    return periods.repartition(*KEY).dropDuplicates()
+def _copies_key(periods: DataFrame) -> list[str]:
+    """All non-key columns: address-period rows are copies only when every value is equal."""
+    return [c for c in periods.columns if c not in KEY]
 
 
 def previous_values_of(periods: DataFrame) -> DataFrame:
     """Each distinct row beside the previous row's eight address columns."""
-    rows = with_previous(distinct_periods(periods), KEY, ROW_ORDER, PERIOD_COLUMNS)
+    rows = with_previous(periods, KEY, ROW_ORDER, PERIOD_COLUMNS, dedupe_on=_copies_key(periods))
     return rows.select("customer_id", "records_start_ts", *PERIOD_COLUMNS,
                        *[f"prev_{c}" for c in PERIOD_COLUMNS])
 
@@ -46,8 +46,8 @@ def previous_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def address_change_log_of(periods: DataFrame) -> DataFrame:
     """Rows that differ from the customer's previous row in any of eight address columns."""
-    flagged = flag_changes(distinct_periods(periods), KEY, ROW_ORDER, PERIOD_COLUMNS,
-                           name="_changed", as_int=False)
+    flagged = flag_changes(periods, KEY, ROW_ORDER, PERIOD_COLUMNS, name="_changed",
+                           as_int=False, dedupe_on=_copies_key(periods))
     return flagged.filter(F.col("_changed")).select(
         "customer_id", *PERIOD_COLUMNS, "records_start_ts", "record_end_ts")
 
@@ -77,12 +77,13 @@ WHERE changed
 
 def address_gap_report_of(periods: DataFrame) -> DataFrame:
     """Periods that begin after a gap in coverage and differ from the previous address."""
-    parsed = distinct_periods(periods).withColumns({
+    copies = _copies_key(periods)
+    parsed = periods.withColumns({
         "_start": parse_iso_date("address_start_date"),
         "_end": parse_iso_date("address_end_date"),
     })
     kept = changes_after_gap(parsed, KEY, ["_start", "_end", *GAP_COLUMNS], "_start", "_end",
-                             GAP_COLUMNS)
+                             GAP_COLUMNS, dedupe_on=copies)
     return kept.select("customer_id", *GAP_COLUMNS, F.col("_start").alias("address_start_date"),
                        F.col("_end").alias("address_end_date"))
 

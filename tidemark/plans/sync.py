@@ -191,17 +191,23 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.scn BETWEEN b.batch_start_scn AND b.ba
 def sync_winners(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     """Per target key, the joined alert/case pair that wins the merge.
 
-    Highest alert SCN, then case SCN, then alert id, then case id.  The choice is a partial
-    ``max`` per key, so the hot key is reduced on every executor before its shuffle.
+    The winner is the pair with the highest alert SCN, then case SCN, then alert id, then case
+    id.  Because that order is lexicographic with the alert's fields first, the best pair of a
+    (target key, link key) is its best alert with its link key's best case.  Both are reduced
+    first (partial aggregates), so the join is one row to one row per link key and a hot key or
+    link key never multiplies rows; the final per-key choice is again a partial ``max``.
     """
     a = alerts.filter(F.col("common_key_column").isNotNull() & F.col("key_col").isNotNull())
-    a = a.select("common_key_column", "key_col", "alert_id", F.col("scn").alias("a_scn"),
-                 "column1")
-    c = cases.filter(F.col("common_key_column").isNotNull()).select(
-        "common_key_column", "case_id", F.col("scn").alias("c_scn"), "column2")
-    j = a.join(c, "common_key_column")
-    best = j.groupBy("key_col").agg(F.max(F.struct(
-        "a_scn", "c_scn", "alert_id", "case_id", "column1", "column2")).alias("w"))
+    best_alert = a.groupBy("key_col", "common_key_column").agg(
+        F.max(F.struct(F.col("scn").alias("a_scn"), "alert_id", "column1")).alias("a"))
+    c = cases.filter(F.col("common_key_column").isNotNull())
+    best_case = c.groupBy("common_key_column").agg(
+        F.max(F.struct(F.col("scn").alias("c_scn"), "case_id", "column2")).alias("c"))
+    pairs = best_alert.join(best_case, "common_key_column")
+    ranked = F.struct(F.col("a.a_scn"), F.col("c.c_scn"), F.col("a.alert_id"),
+                      F.col("c.case_id"), F.col("a.column1").alias("column1"),
+                      F.col("c.column2").alias("column2"))
+    best = pairs.groupBy("key_col").agg(F.max(ranked).alias("w"))
     return best.select("key_col", F.col("w.column1").alias("new_column1"),
                        F.col("w.column2").alias("new_column2"))
 
