@@ -6,43 +6,57 @@ node-node pairs, so a hub shared by millions of nodes costs millions of edges, n
 
 Each round sends labels node -> hub -> node as two grouped minimums (partially aggregated before
 their shuffles), then jumps every label to its own label's label, which roughly halves the
-remaining distance.  The labels are checkpointed each round to cut the lineage; the loop ends
-when a round changes no label.  The final label of a node is the smallest node id in its
+remaining distance.  Every few rounds the labels are written to the shared folder to cut the
+lineage; the loop ends when a round changes no label.  The final label of a node is the smallest node id in its
 component.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
+                         checkpoint_every: int = 3) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column (every node, linked or not); ``edges`` has ``node`` and
-    ``hub``.  Returns ``node``, ``component``.
+    ``hub``.  Returns ``node``, ``component``.  Labels are kept on executors between rounds and
+    written to the shared folder every ``checkpoint_every`` rounds, so a lost executor
+    recomputes at most that many rounds.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = edges.select("node", "hub").filter(
-        F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    edges = materialize(edges.select("node", "hub").filter(
+        F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "graph_edges")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
+                         "graph_labels")
+    held = []
+    for rnd in range(1, max_rounds + 1):
         hub_min = (edges.join(labels, "node").groupBy("hub")
                    .agg(F.min("label").alias("hub_label")))
         via_hub = (edges.join(hub_min, "hub").groupBy("node")
                    .agg(F.min("hub_label").alias("via")))
-        stepped = (labels.join(via_hub, "node", "left")
-                   .select("node", F.least("label", F.coalesce("via", "label")).alias("label")))
+        stepped = labels.join(via_hub, "node", "left").select(
+            "node", F.col("label").alias("old"),
+            F.least("label", F.coalesce("via", "label")).alias("label"))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        jumped = stepped.join(parent, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
+        jumped = jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old")
+        if rnd % checkpoint_every == 0:
+            jumped = materialize(jumped, f"graph_labels_{rnd}")
+        else:
+            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(jumped)
+        changed = jumped.filter(F.col("changed")).limit(1).count()
+        labels = jumped.drop("changed")
+        if rnd % checkpoint_every == 0:
+            for df in held:
+                df.unpersist()
+            held = []
         if changed == 0:
             break
     else:

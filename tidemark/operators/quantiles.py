@@ -7,8 +7,8 @@ map of every distinct value per group; both break on a group that holds a large
 Here the values are range-partitioned on (group, value), so a large group is spread over many
 partitions in order.  Counts per (partition, group) are small; a running sum over them says in
 which partition, and at which local rank, each wanted value sits.  Only those partitions' rows of
-those groups are then ranked.  The range-partitioned rows are checkpointed first, so the partition
-numbers stay fixed if a task is retried.
+those groups are then ranked.  The range-partitioned rows are written to the shared folder first,
+so the partition numbers stay fixed if a task is retried.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import materialize
 
 
 def nearest_rank(df: DataFrame, groups: list[str], value: str, fractions: dict[str, float],
@@ -28,12 +28,10 @@ def nearest_rank(df: DataFrame, groups: list[str], value: str, fractions: dict[s
     NULL values are ignored.  Also returns ``n``, the number of non-NULL values.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (vals.repartitionByRange(parts, *groups, "_v")
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(vals.repartitionByRange(parts, *groups, "_v")
+                         .withColumn("_pid", F.spark_partition_id()), "ranked_values")
     cells = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -15,8 +15,9 @@ a third of the table becomes one enormous task.  Here each key is cut into conse
    each segment, the last row before it, the first row after it and the running totals before
    it, which patch the segment's edge rows.
 
-The result equals the plain window result.  Copies can be dropped on the way (``dedupe_on``),
-using the same exchange.
+Step 1 runs as a small job of its own (it reads only the key column).  When no key is hot, the
+plain per-key window is used: one exchange and one sort, with copies dropped inside it.  The
+result equals the plain window result either way.
 """
 
 from __future__ import annotations
@@ -82,6 +83,9 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
 
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > threshold).orderBy(F.desc("_n")).limit(max_hot_keys)
+    if hot.limit(1).count() == 0:
+        return _plain(df, key, order, lags, leads, running_sums, running_maxes, maxes_before,
+                      dedupe_on)
     fractions = [i / grid for i in range(1, grid)]
     bounds = (df.join(hot.select(key), key, "left_semi")
               .groupBy(key).agg(F.percentile_approx(value, fractions, 10 * grid).alias("_b")))
@@ -152,3 +156,22 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
             *[f"_carry_{o}" for o in running_sums], *[f"_cmax_{o}" for o in running_maxes],
             *[f"_mb_{o}" for o in maxes_before], *[f"_cmb_{o}" for o in maxes_before]]
     return seq.drop(*drop)
+
+
+def _plain(df: DataFrame, key: str, order: list[str], lags, leads, running_sums, running_maxes,
+           maxes_before, dedupe_on) -> DataFrame:
+    """The same columns from one window per key (no key is large enough to need splitting)."""
+    if dedupe_on is not None:
+        df = df.repartition(key).dropDuplicates([key, *dedupe_on])
+    w = Window.partitionBy(key).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumns({
+        "_first": F.row_number().over(w) == 1,
+        "_last": F.lead(F.lit(1)).over(w).isNull(),
+        **{f"prev_{c}": F.lag(c).over(w) for c in lags},
+        **{f"next_{c}": F.lead(c).over(w) for c in leads},
+        **{o: F.sum(c).over(upto) for o, c in running_sums.items()},
+        **{o: F.max(c).over(upto) for o, c in running_maxes.items()},
+        **{o: F.max(c).over(prior) for o, c in maxes_before.items()},
+    })

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import materialize
 
 
 def char_grams(col: Column, n: int = 3) -> Column:
@@ -36,13 +36,13 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float = 0.
     ``texts`` holds ``block`` and ``text`` columns; NULLs and texts without any gram are skipped.
     Output: ``block``, ``line_a``, ``line_b``, ``similarity``.
     """
-    checkpoint_root(texts.sparkSession)
-    # The texts are normalised once and kept, since every later step reads them.
-    items = (texts.select(F.col(block).alias("_blk"), F.col(text).alias("_t"))
-             .filter(F.col("_blk").isNotNull() & F.col("_t").isNotNull()).distinct()
-             .withColumn("_g", char_grams(F.col("_t"), n))
-             .filter(F.size("_g") > 0)
-             .checkpoint())
+    # The texts are normalised once and written to the shared folder, since every later step
+    # reads them.
+    items = materialize(
+        texts.select(F.col(block).alias("_blk"), F.col(text).alias("_t"))
+        .filter(F.col("_blk").isNotNull() & F.col("_t").isNotNull()).distinct()
+        .withColumn("_g", char_grams(F.col("_t"), n))
+        .filter(F.size("_g") > 0), "similarity_items")
     exploded = items.select("_blk", "_t", "_g", F.size("_g").alias("_n"),
                             F.explode("_g").alias("_gram"))
     freq = exploded.groupBy("_blk", "_gram").agg(F.count(F.lit(1)).alias("_df"))

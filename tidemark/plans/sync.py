@@ -421,7 +421,9 @@ def run_audited_batches(spark: SparkSession, feed: DataFrame, out_dir: str, job_
     rows = feed.withColumn("batch_id", rid).filter(F.col("batch_id").isNotNull())
     rows = rows.withColumn("batch_start_scn",
                            F.lit(start) + F.col("batch_id") * F.lit(size + 1)).drop("batch_id")
-    result = (transform or (lambda df: df))(rows)
+    # Range-partitioning on the SCN gives each task a run of consecutive ranges (few files per
+    # range folder) and spreads a range that holds many rows over several tasks.
+    result = (transform or (lambda df: df))(rows.repartitionByRange("scn"))
     result.write.mode("append").partitionBy("batch_start_scn").parquet(f"{out_dir}/data")
     stats = rows.groupBy("batch_start_scn").agg(
         F.count(F.lit(1)).alias("rows"), F.min("scn").alias("min_scn"),

@@ -51,10 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -63,3 +61,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    This cuts the lineage like a checkpoint (a lost executor's work is re-read, not recomputed)
+    and computes ``df`` once; Parquet keeps its columns typed and prunable.
+    """
+    path = f"{run_folder(df.sparkSession, 'materialized')}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
