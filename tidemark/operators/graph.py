@@ -13,27 +13,25 @@ component.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame,
+                         max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column (every node, linked or not); ``edges`` has ``node`` and
-    ``hub``.  Returns ``node``, ``component``.  Labels are kept on executors between rounds and
-    written to the shared folder every ``checkpoint_every`` rounds, so a lost executor
-    recomputes at most that many rounds.
+    ``hub``.  Returns ``node``, ``component``.  Each round's labels are written to the shared
+    folder: that bounds the query plan (which otherwise doubles every round) and means a lost
+    executor costs at most one round.
     """
     edges = materialize(edges.select("node", "hub").filter(
         F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "graph_edges")
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
                          "graph_labels")
-    held = []
     for rnd in range(1, max_rounds + 1):
         hub_min = (edges.join(labels, "node").groupBy("hub")
                    .agg(F.min("label").alias("hub_label")))
@@ -45,19 +43,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
             "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old")
-        if rnd % checkpoint_every == 0:
-            jumped = materialize(jumped, f"graph_labels_{rnd}")
-        else:
-            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(jumped)
-        changed = jumped.filter(F.col("changed")).limit(1).count()
+        jumped = materialize(
+            jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old"),
+            f"graph_labels_{rnd}")
         labels = jumped.drop("changed")
-        if rnd % checkpoint_every == 0:
-            for df in held:
-                df.unpersist()
-            held = []
-        if changed == 0:
+        if jumped.filter(F.col("changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
