@@ -16,7 +16,8 @@ a third of the table becomes one enormous task.  Here each key is cut into conse
    it, which patch the segment's edge rows.
 
 Step 1 runs as a small job of its own (it reads only the key column).  When no key is hot, the
-plain per-key window is used: one exchange and one sort, with copies dropped inside it.  The
+plain per-key window is used: one exchange and one sort.  Copies (``dedupe_on``) are dropped
+inside that same sort, as neighbours equal to their predecessor.  The
 result equals the plain window result either way.
 """
 
@@ -63,7 +64,8 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     ``running_maxes`` (output -> input column) the sum or maximum over the rows up to and
     including the current one; ``maxes_before`` gives the maximum over the rows before it.
     ``dedupe_on`` drops rows equal on (key, *dedupe_on) first; those columns must identify
-    copies, which always share the first ordering value.
+    copies, which always share the first ordering value.  They are appended to ``order`` as
+    tie-breakers.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if len(keys) > 1:
@@ -95,9 +97,8 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     tagged = (df.withColumn("_v", value).join(F.broadcast(bounds), key, "left")
               .withColumn("_seg", seg.cast("int"))
               .withColumn("_hot", F.col("_b").isNotNull()).drop("_b", "_v"))
-    tagged = tagged.repartition(key, "_seg")
     if dedupe_on is not None:
-        tagged = tagged.dropDuplicates([key, "_seg", *dedupe_on])
+        tagged, order = _drop_adjacent_copies(tagged, [key, "_seg"], order, list(dedupe_on))
 
     w = Window.partitionBy(key, "_seg").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -162,7 +163,7 @@ def _plain(df: DataFrame, key: str, order: list[str], lags, leads, running_sums,
            maxes_before, dedupe_on) -> DataFrame:
     """The same columns from one window per key (no key is large enough to need splitting)."""
     if dedupe_on is not None:
-        df = df.repartition(key).dropDuplicates([key, *dedupe_on])
+        df, order = _drop_adjacent_copies(df, [key], order, list(dedupe_on))
     w = Window.partitionBy(key).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -175,3 +176,21 @@ def _plain(df: DataFrame, key: str, order: list[str], lags, leads, running_sums,
         **{o: F.max(c).over(upto) for o, c in running_maxes.items()},
         **{o: F.max(c).over(prior) for o, c in maxes_before.items()},
     })
+
+
+def _drop_adjacent_copies(df: DataFrame, parts: list[str], order: list[str],
+                          copy_cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Drop rows equal to their predecessor on ``copy_cols`` inside ordered partitions.
+
+    The copy columns are appended to the order as tie-breakers, which makes copies neighbours;
+    comparing with the previous row then removes them in the window's own sort, without a
+    separate aggregation.  Returns the rows and the extended order.
+    """
+    full = order + [c for c in copy_cols if c not in order]
+    w = Window.partitionBy(*parts).orderBy(*full)
+    same = [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in copy_cols]
+    is_copy = F.row_number().over(w) > 1
+    for cond in same:
+        is_copy = is_copy & cond
+    out = df.withColumn("_copy", is_copy).filter(~F.col("_copy")).drop("_copy")
+    return out, full
