@@ -117,3 +117,16 @@ def test_near_duplicates_on_made_up_lines(spark):
     got = links.near_duplicate_addresses_of(df).collect()
     assert [(r.postal_code, r.line_a, r.line_b) for r in got] == [
         ("A1", "12 harbour road", "12 harbour roads")]
+
+
+def test_char_grams_count_characters_not_code_units(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.similarity import char_grams
+
+    # Made-up strings for the test: emoji outside the BMP, a combining accent, short text.
+    texts = ["ab", "abc", "a\U0001F600bc d", "", "aaaa", "\U0001F600\U0001F601\U0001F602", "éte"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [sorted(r.g) for r in df.select(char_grams(F.col("t")).alias("g")).collect()]
+    want = [sorted({t[i:i + 3] for i in range(len(t) - 2)}) for t in texts]
+    assert got == want

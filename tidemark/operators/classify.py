@@ -101,8 +101,8 @@ def _fan_out(df: DataFrame, party_type: str, street_line: Column, mailing: str,
         F.struct(F.when(F.col(mailing).isNotNull(), mail_code).alias(CODE),
                  F.col(mailing).alias(LINE)),
     )
-    present = F.filter(entries, lambda e: e[CODE].isNotNull())
-    out = df.select(*keep, F.inline(present))
+    # Generate then filter: both compile into the scan's stage, unlike an array lambda.
+    out = df.select(*keep, F.inline(entries)).filter(F.col(CODE).isNotNull())
     return out.withColumn(LABEL, address_label(F.col(CODE)))
 
 

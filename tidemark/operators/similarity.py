@@ -16,11 +16,13 @@ from tidemark.session import materialize
 
 
 def char_grams(col: Column, n: int = 3) -> Column:
-    """Distinct character n-grams of a string (empty for strings shorter than ``n``)."""
-    grams = F.transform(F.sequence(F.lit(1), F.length(col) - (n - 1)),
-                        lambda i: F.substring(col, i, n))
-    return F.when(F.length(col) >= n, F.array_distinct(grams)).otherwise(
-        F.array().cast("array<string>"))
+    """Distinct character n-grams of a string (empty for strings shorter than ``n``).
+
+    One native regular expression: at each character a lookahead captures the next ``n``
+    characters, then one whole character is consumed, so every match starts on a character
+    boundary (a character outside the Basic Multilingual Plane counts once, as in ``substring``).
+    """
+    return F.array_distinct(F.regexp_extract_all(col, F.lit(f"(?s)(?=(.{{{n}}}))."), F.lit(1)))
 
 
 def jaccard(a: Column, b: Column) -> Column:
