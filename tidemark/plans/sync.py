@@ -153,7 +153,12 @@ FROM a JOIN c ON a.batch_start_scn = c.batch_start_scn
 
 
 def split_batch_pairs(spark: SparkSession, base_dir: str, size: int = SIZE) -> DataFrame:
-    """Alert/case pairs a per-batch join loses because their SCNs share no batch."""
+    """Alert/case pairs a per-batch join loses because their SCNs share no batch.
+
+    Rows are grouped by (link key, set of batches holding the SCN) first; only groups whose
+    batch sets do not meet are paired, and only those groups are expanded back to rows, so the
+    work follows the number of lost pairs rather than all pairs of a busy link key.
+    """
     hwm = alert_hwm(spark, base_dir) or 0
 
     def rows(name: str, idc: str, prefix: str) -> DataFrame:
@@ -162,9 +167,13 @@ def split_batch_pairs(spark: SparkSession, base_dir: str, size: int = SIZE) -> D
         return df.select("common_key_column", idc, F.col("scn").alias(f"{prefix}_scn"),
                          overlapping_batch_ids(F.col("scn"), size, hwm).alias(f"_{prefix}_b"))
 
-    j = rows("alerts", "alert_id", "alert").join(rows("cases", "case_id", "case"),
-                                                 "common_key_column")
-    j = j.filter(F.size(F.array_intersect("_alert_b", "_case_b")) == 0)
+    alerts = rows("alerts", "alert_id", "alert")
+    cases = rows("cases", "case_id", "case")
+    groups = (alerts.select("common_key_column", "_alert_b").distinct()
+              .join(cases.select("common_key_column", "_case_b").distinct(), "common_key_column")
+              .filter(F.size(F.array_intersect("_alert_b", "_case_b")) == 0))
+    j = (groups.join(alerts, ["common_key_column", "_alert_b"])
+         .join(cases, ["common_key_column", "_case_b"]))
     return j.select("common_key_column", "alert_id", "alert_scn", "case_id", "case_scn",
                     (F.floor(F.col("alert_scn") / size) * size).cast("long")
                     .alias("alert_batch_start"),
