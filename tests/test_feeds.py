@@ -23,3 +23,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
 def test_job_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck_for(data_dir), sql)
+
+
+def test_alert_case_lag_distribution_matches_sql(spark, data_dir):
+    assert_same(f.alert_case_lag_distribution(spark, data_dir), duck_for(data_dir),
+                f.ALERT_CASE_LAG_DISTRIBUTION_SQL)

@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import duck_for
 from tidemark.operators.sequence import HOT_ROWS_CONF
-from tidemark.plans import history, periods
+from tidemark.plans import feeds, history, periods, sync
 from tidemark.plans import party as p
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (periods.address_change_log, periods.ADDRESS_CHANGE_LOG_SQL),
     (periods.address_gap_report, periods.ADDRESS_GAP_REPORT_SQL),
     (periods.period_coverage_gaps, periods.PERIOD_COVERAGE_GAPS_SQL),
+    (feeds.alert_case_lag_distribution, feeds.ALERT_CASE_LAG_DISTRIBUTION_SQL),
+    (sync.ledger_gap_repair_plan, sync.LEDGER_GAP_REPAIR_PLAN_SQL),
 ]
 
 

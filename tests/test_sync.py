@@ -40,3 +40,25 @@ def test_ledger_rows_match_sql(spark, data_dir, job, sql):
     got = job(spark, data_dir)
     assert dict(got.dtypes)["batch_dttm"] == "timestamp"
     assert_same(got.select(*AUDIT_COLUMNS), duck_for(data_dir), sql)
+
+
+def test_ledger_gap_repair_plan_matches_sql(spark, data_dir):
+    assert_same(s.ledger_gap_repair_plan(spark, data_dir), duck_for(data_dir),
+                s.LEDGER_GAP_REPAIR_PLAN_SQL)
+
+
+def test_gap_repair_plan_on_made_up_ledger(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up ledger rows for the test: a hole before the first done range, a failed range
+    # never retried, a repeated row, and overlapping done ranges.
+    rows = [("j", "alerts", 50, 99, t, None, "done"), ("j", "alerts", 100, 199, t, None, "done"),
+            ("j", "alerts", 100, 199, t, None, "done"), ("j", "alerts", 200, 299, t, None, "failed"),
+            ("j", "alerts", 300, 399, t, None, "done"), ("j", "alerts", 350, 450, t, None, "done"),
+            ("j", "cases", 0, 99, t, None, "done"), ("j", "cases", 100, 199, t, None, "running")]
+    ledger = spark.createDataFrame(rows, "job_id string, object_name string, "
+                                         "batch_start_scn bigint, batch_end_scn bigint, "
+                                         "batch_dttm timestamp_ntz, stats string, status string")
+    got = sorted(map(tuple, s.gap_repair_plan_of(ledger).collect()))
+    assert got == [("alerts", 0, 49, 50), ("alerts", 200, 299, 100)]

@@ -265,3 +265,66 @@ def linked_account_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = component_sizes(connected_components(nodes, edges))
     return labels.select(F.col("node").alias("key_col"), F.col("component").alias("group_id"),
                          F.col("size").alias("group_size"))
+
+
+def alert_case_lag_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from an alert to the first case opened on its link key at or after it, per type.
+
+    Latest alert and case versions are merged into one time-ordered feed per link key; walking
+    it backwards in time, the earliest case seen so far is a running maximum of negated case
+    times (a skew-safe sequence, so a busy link key is split across tasks).  Per normalised alert
+    type: alerts with a link key, linked_alerts (a case followed), and the exact nearest-rank
+    median and 90th percentile of the lag in hours.
+    """
+    from tidemark.operators.sequence import sequence
+
+    alerts = latest_alerts(_alerts(spark, base_dir)).filter(
+        F.col("common_key_column").isNotNull())
+    cases = latest_cases(_cases(spark, base_dir)).filter(F.col("common_key_column").isNotNull())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    a = alerts.select("common_key_column", F.col("alert_id").alias("_id"),
+                      F.upper(F.trim("alert_type")).alias("alert_type"),
+                      F.timestamp_diff("MICROSECOND", epoch, F.col("alert_ts")).alias("_us"),
+                      F.lit(0).alias("_is_case"))
+    c = cases.select("common_key_column", F.col("case_id").alias("_id"),
+                     F.lit(None).cast("string").alias("alert_type"),
+                     F.timestamp_diff("MICROSECOND", epoch, F.col("case_ts")).alias("_us"),
+                     F.lit(1).alias("_is_case"))
+    feed = a.unionByName(c).withColumns({
+        "_neg_us": -F.col("_us"),
+        "_case_neg": F.when(F.col("_is_case") == 1, -F.col("_us")),
+        "_case_first": -F.col("_is_case"),
+    })
+    # Descending time; at equal times cases come first, so a case at the alert's time counts.
+    seq = sequence(feed, "common_key_column", ["_neg_us", "_case_first", "_id"],
+                   running_maxes={"_next_case_neg": "_case_neg"})
+    per_alert = seq.filter(F.col("_is_case") == 0).select(
+        "alert_type",
+        ((-F.col("_next_case_neg") - F.col("_us")) / F.lit(3_600_000_000.0)).alias("lag_h"))
+    counts = per_alert.groupBy("alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count("lag_h").alias("linked_alerts"))
+    ranks = nearest_rank(per_alert, ["alert_type"], "lag_h",
+                         {"median_lag_h": 0.5, "p90_lag_h": 0.9})
+    out = counts.join(ranks.drop("n"), "alert_type", "left")
+    return out.select("alert_type", "alerts", "linked_alerts", "median_lag_h", "p90_lag_h")
+
+
+ALERT_CASE_LAG_DISTRIBUTION_SQL = f"""WITH {_LATEST_CTES},
+a AS (SELECT alert_id, upper(trim(alert_type)) AS alert_type, common_key_column, alert_ts
+      FROM la WHERE common_key_column IS NOT NULL),
+l AS (SELECT a.alert_type, a.alert_id,
+             (epoch_us(MIN(c.case_ts)) - epoch_us(ANY_VALUE(a.alert_ts))) / 3600000000.0 AS lag_h
+      FROM a LEFT JOIN lc c ON c.common_key_column = a.common_key_column
+                          AND c.case_ts >= a.alert_ts
+      GROUP BY a.alert_type, a.alert_id),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY alert_type ORDER BY lag_h) AS rn,
+             COUNT(lag_h) OVER (PARTITION BY alert_type) AS n FROM l WHERE lag_h IS NOT NULL)
+SELECT t.alert_type, t.alerts, t.linked_alerts,
+       (SELECT lag_h FROM r WHERE r.alert_type = t.alert_type
+          AND rn = GREATEST(1, CEIL(0.5 * n))) AS median_lag_h,
+       (SELECT lag_h FROM r WHERE r.alert_type = t.alert_type
+          AND rn = GREATEST(1, CEIL(0.9 * n))) AS p90_lag_h
+FROM (SELECT alert_type, COUNT(*) AS alerts, COUNT(lag_h) AS linked_alerts FROM l
+      GROUP BY alert_type) t
+"""

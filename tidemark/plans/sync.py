@@ -29,6 +29,7 @@ from tidemark.operators.batches import (
     stamp_value,
     with_overlapping_batches,
 )
+from tidemark.operators.sequence import sequence
 from tidemark.plans.feeds import latest_alerts
 from tidemark.session import run_folder
 from tidemark.sources.jdbc import ParquetSource, high_water_mark, read_scn_range
@@ -670,3 +671,39 @@ FROM rg LEFT JOIN f ON f.object_name = rg.object_name
  AND f.scn BETWEEN rg.batch_start_scn AND rg.batch_end_scn
 GROUP BY rg.object_name, rg.batch_start_scn, rg.batch_end_scn, rg.ledger_rows
 """
+
+
+def ledger_gap_repair_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, the SCN ranges a repair run must process to close every hole in done coverage.
+
+    Done ranges are taken in start order with a skew-safe running maximum of their ends; a hole
+    is the run of SCNs between that maximum and the next start, and a hole before the first done
+    range starts at 0.  Holes after the last done range are not listed: that is where a resumed
+    run continues.  Output: ``object_name``, ``repair_start_scn``, ``repair_end_scn`` (both
+    included) and ``scn_values``.
+    """
+    return gap_repair_plan_of(read_table(spark, base_dir, "batch_ledger"))
+
+
+def gap_repair_plan_of(ledger: DataFrame) -> DataFrame:
+    """Holes in each feed's done coverage, from ledger rows."""
+    done = (ledger.filter(F.col("status") == "done")
+            .select("object_name", "batch_start_scn", "batch_end_scn").distinct())
+    seq = sequence(done, "object_name", ["batch_start_scn", "batch_end_scn"],
+                   maxes_before={"_reach": "batch_end_scn"})
+    reach = F.coalesce(F.col("_reach"), F.lit(-1))
+    holes = seq.filter(F.col("batch_start_scn") > reach + 1)
+    return holes.select("object_name", (reach + 1).alias("repair_start_scn"),
+                        (F.col("batch_start_scn") - 1).alias("repair_end_scn"),
+                        (F.col("batch_start_scn") - reach - 1).alias("scn_values"))
+
+
+LEDGER_GAP_REPAIR_PLAN_SQL = """
+WITH d AS (SELECT DISTINCT object_name, batch_start_scn AS s, batch_end_scn AS e FROM batch_ledger
+           WHERE status = 'done'),
+o AS (SELECT *, COALESCE(MAX(e) OVER (PARTITION BY object_name ORDER BY s, e
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS reach FROM d)
+SELECT object_name, reach + 1 AS repair_start_scn, s - 1 AS repair_end_scn,
+       s - reach - 1 AS scn_values
+FROM o WHERE s > reach + 1
+"""
