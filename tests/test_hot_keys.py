@@ -29,6 +29,7 @@ CASES = [
     (p.street_address_timeline, p.STREET_ADDRESS_TIMELINE_SQL),
     (p.normalized_address_changes, p.NORMALIZED_ADDRESS_CHANGES_SQL),
     (p.party_type_changes, p.PARTY_TYPE_CHANGES_SQL),
+    (p.address_moves, p.ADDRESS_MOVES_SQL),
     (periods.previous_values, periods.PREVIOUS_VALUES_SQL),
     (periods.address_change_log, periods.ADDRESS_CHANGE_LOG_SQL),
     (periods.address_gap_report, periods.ADDRESS_GAP_REPORT_SQL),

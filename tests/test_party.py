@@ -34,6 +34,7 @@ CASES = [
     (p.orphan_addresses, p.ORPHAN_ADDRESSES_SQL),
     (p.parties_without_addresses, p.PARTIES_WITHOUT_ADDRESSES_SQL),
     (p.temporal_party_address_join, p.TEMPORAL_PARTY_ADDRESS_JOIN_SQL),
+    (p.address_moves, p.ADDRESS_MOVES_SQL),
 ]
 
 

@@ -764,3 +764,57 @@ def approx_version_duration_quantiles(spark: SparkSession, base_dir: str) -> Dat
         F.percentile_approx("d", [0.5, 0.9, 0.99], 10_000).alias("q"))
     return out.select("party_type", "versions", F.col("q")[0].alias("q50"),
                       F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
+
+
+# --- moves ------------------------------------------------------------------------------------
+
+MOVE_COLUMNS = ["street_address_1", "street_postal_code", "street_city_name", "street_country_code"]
+
+
+def address_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each street-line change with how far it went: same postcode, same city, or further.
+
+    A move is a distinct version whose street_address_1 differs from the previous version's
+    (both non-NULL).  postal_changed, city_changed and country_changed compare the previous and
+    new values NULL-safely.  move_kind is ``country`` when both countries are known and differ,
+    else ``city`` when the city differs, else ``postcode`` when the postal code differs, else
+    ``line_only`` (a new line at the same postcode, for instance a new unit in a building).
+    """
+    seq = version_sequence(_versions(spark, base_dir), lags=MOVE_COLUMNS)
+    moved = seq.filter(F.col("street_address_1") != F.col("prev_street_address_1"))
+
+    def differs(c: str) -> Column:
+        return ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+
+    kind = (F.when(F.coalesce(F.col("street_country_code") != F.col("prev_street_country_code"),
+                              F.lit(False)), "country")
+            .when(differs("street_city_name"), "city")
+            .when(differs("street_postal_code"), "postcode")
+            .otherwise("line_only"))
+    return moved.select("customer_id", "change_scn", "record_start_ts",
+                        F.col("prev_street_address_1").alias("from_line"),
+                        F.col("street_address_1").alias("to_line"),
+                        differs("street_postal_code").alias("postal_changed"),
+                        differs("street_city_name").alias("city_changed"),
+                        differs("street_country_code").alias("country_changed"),
+                        kind.alias("move_kind"))
+
+
+ADDRESS_MOVES_SQL = f"""
+WITH s AS (
+  SELECT customer_id, change_scn, record_start_ts, street_address_1, street_postal_code,
+         street_city_name, street_country_code,
+         LAG(street_address_1) OVER w AS p_line, LAG(street_postal_code) OVER w AS p_post,
+         LAG(street_city_name) OVER w AS p_city, LAG(street_country_code) OVER w AS p_country
+  FROM (SELECT DISTINCT * FROM party_versions) v {VERSION_WINDOW_SQL}
+)
+SELECT customer_id, change_scn, record_start_ts, p_line AS from_line, street_address_1 AS to_line,
+       street_postal_code IS DISTINCT FROM p_post AS postal_changed,
+       street_city_name IS DISTINCT FROM p_city AS city_changed,
+       street_country_code IS DISTINCT FROM p_country AS country_changed,
+       CASE WHEN COALESCE(street_country_code <> p_country, FALSE) THEN 'country'
+            WHEN street_city_name IS DISTINCT FROM p_city THEN 'city'
+            WHEN street_postal_code IS DISTINCT FROM p_post THEN 'postcode'
+            ELSE 'line_only' END AS move_kind
+FROM s WHERE street_address_1 <> p_line
+"""
