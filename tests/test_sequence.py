@@ -29,13 +29,13 @@ def _made_up(spark, n_hot=400):
                                        "x int")
 
 
-@pytest.mark.parametrize("hot_rows", [5, 10_000])
-def test_sequence_equals_plain_windows(spark, hot_rows):
+@pytest.mark.parametrize("hot_rows,sample", [(5, None), (10_000, None), (100, 0.5)])
+def test_sequence_equals_plain_windows(spark, hot_rows, sample):
     df = _made_up(spark)
     got = sequence(df, "k", ["ts", "scn"], lags=["line", "scn"], leads=["line"],
                    running_sums={"rs": "x"}, running_maxes={"rm": "x"},
                    maxes_before={"mb": "x"}, dedupe_on=["scn"],
-                   hot_rows=hot_rows, grid=8)
+                   hot_rows=hot_rows, grid=8, sample_fraction=sample)
     d = df.dropDuplicates(["k", "scn"])
     w = Window.partitionBy("k").orderBy("ts", "scn")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,11 +4,12 @@ Previous and next rows, "is first/last" flags and running sums or maxima are win
 over a key's rows in order.  A plain window puts every row of a key in one task, so a key holding
 a third of the table becomes one enormous task.  Here each key is cut into consecutive segments:
 
-1. rows per key are counted (aggregated partially before the shuffle); keys above
+1. rows per key are counted in a fixed-seed sample (all rows for small thresholds); keys above
    ``hot_rows`` rows are hot (at most ``max_hot_keys`` of them, the largest, so the table of
    segment bounds broadcast below has a fixed size limit);
-2. for hot keys, approximate quantiles of the first ordering value give ``grid`` segment bounds,
-   so rows with the same first ordering value share a segment and segments follow the order;
+2. for hot keys, approximate quantiles of the first ordering value in the same sample give
+   ``grid`` segment bounds, written to the shared folder; rows with the same first ordering value
+   share a segment and segments follow the order;
 3. windows run per (key, segment); for every other key the single segment is the whole key;
 4. per hot (key, segment), the first and last rows and the segment totals are aggregated (a
    table of at most ``max_hot_keys * grid`` rows); a window over that small table finds, for
@@ -26,10 +27,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 HOT_ROWS_CONF = "spark.tidemark.sequence.hotKeyRows"
 DEFAULT_HOT_ROWS = 2_000_000
 MAX_HOT_KEYS = 2_000
 GRID = 256
+# Hot keys are found in a sample of this share of the rows when the threshold is at least
+# SAMPLE_ABOVE_ROWS; below that (small data, tests) every row is counted.
+SAMPLE_FRACTION = 0.01
+SAMPLE_ABOVE_ROWS = 200_000
+SAMPLE_SEED = 17
 
 
 def _hot_rows(df: DataFrame, hot_rows: int | None) -> int:
@@ -56,7 +64,8 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
              running_maxes: dict[str, str] | None = None,
              maxes_before: dict[str, str] | None = None, dedupe_on: list[str] | None = None,
              hot_rows: int | None = None, grid: int = GRID,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+             max_hot_keys: int = MAX_HOT_KEYS,
+             sample_fraction: float | None = None) -> DataFrame:
     """Add sequence columns over each key's rows in ``order`` (ascending, NULLs first).
 
     ``key`` is a column name or a list of them.  Adds ``_first`` / ``_last`` (no previous / next
@@ -65,7 +74,7 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     including the current one; ``maxes_before`` gives the maximum over the rows before it.
     ``dedupe_on`` drops rows equal on (key, *dedupe_on) first; those columns must identify
     copies, which always share the first ordering value.  They are appended to ``order`` as
-    tie-breakers.
+    tie-breakers.  ``sample_fraction`` overrides the share of rows sampled to find hot keys.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if len(keys) > 1:
@@ -73,7 +82,7 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
         out = sequence(packed, "_key", order, lags=lags, leads=leads, running_sums=running_sums,
                        running_maxes=running_maxes, maxes_before=maxes_before,
                        dedupe_on=dedupe_on, hot_rows=hot_rows, grid=grid,
-                       max_hot_keys=max_hot_keys)
+                       max_hot_keys=max_hot_keys, sample_fraction=sample_fraction)
         return out.drop("_key")
     key = keys[0]
     running_sums = running_sums or {}
@@ -83,15 +92,24 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     value = order_value(F.col(order[0]), first_kind)
     threshold = _hot_rows(df, hot_rows)
 
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > threshold).orderBy(F.desc("_n")).limit(max_hot_keys)
+    # Hot keys and their segment bounds come from a sample when the threshold is large: a key
+    # above it appears thousands of times in a 1% sample.  The bounds are written to the shared
+    # folder, so every task (and every retry) assigns rows to the same segments.
+    fraction = sample_fraction or (1.0 if threshold < SAMPLE_ABOVE_ROWS else SAMPLE_FRACTION)
+    probe = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
+    probe = probe.select(key, value.alias("_v"))
+    counts = probe.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (counts.filter(F.col("_n") / F.lit(fraction) > threshold)
+           .orderBy(F.desc("_n")).limit(max_hot_keys))
     if hot.limit(1).count() == 0:
         return _plain(df, key, order, lags, leads, running_sums, running_maxes, maxes_before,
                       dedupe_on)
     fractions = [i / grid for i in range(1, grid)]
-    bounds = (df.join(hot.select(key), key, "left_semi")
-              .groupBy(key).agg(F.percentile_approx(value, fractions, 10 * grid).alias("_b")))
-    # At most max_hot_keys rows of grid numbers each: a fixed size limit.
+    # At most max_hot_keys rows of grid numbers each: a fixed size limit for the broadcast.
+    bounds = materialize(
+        probe.join(F.broadcast(hot.select(key)), key, "left_semi")
+        .groupBy(key).agg(F.percentile_approx("_v", fractions, 10 * grid).alias("_b")),
+        "sequence_bounds")
     seg = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_b", lambda b: b < F.col("_v"))))
     tagged = (df.withColumn("_v", value).join(F.broadcast(bounds), key, "left")
