@@ -62,3 +62,30 @@ def test_gap_repair_plan_on_made_up_ledger(spark):
                                          "batch_dttm timestamp_ntz, stats string, status string")
     got = sorted(map(tuple, s.gap_repair_plan_of(ledger).collect()))
     assert got == [("alerts", 0, 49, 50), ("alerts", 200, 299, 100)]
+
+
+def _sorted_rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_upsert_twice_changes_nothing(spark, data_dir):
+    from tidemark.sources.tables import read_table
+
+    target = read_table(spark, data_dir, "sync_target")
+    alerts = read_table(spark, data_dir, "alerts")
+    once = s.upsert_latest_alerts(target, alerts)
+    twice = s.upsert_latest_alerts(once, alerts)
+    assert _sorted_rows(once) == _sorted_rows(twice)
+
+
+def test_merge_keeps_rows_and_is_idempotent(spark, data_dir):
+    from tidemark.sources.tables import read_table
+
+    target = read_table(spark, data_dir, "sync_target")
+    hwm = s.alert_hwm(spark, data_dir)
+    alerts, cases = s._read_ranges(spark, data_dir, 0, s.SIZE, hwm)
+    winners = s.sync_winners(alerts, cases)
+    once = s.merge_matched(target, winners)
+    twice = s.merge_matched(once.select(*target.columns), winners)
+    assert once.count() == target.count()
+    assert _sorted_rows(once.select(*target.columns)) == _sorted_rows(twice.select(*target.columns))
