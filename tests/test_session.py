@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 import textwrap
@@ -22,5 +23,5 @@ def test_local_session_without_checkpoint_setting_gets_a_folder():
     """)
     root = Path(__file__).resolve().parents[1]
     out = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True,
-                         timeout=300, env={**__import__("os").environ, "PYTHONPATH": str(root)})
+                         timeout=300, env={**os.environ, "PYTHONPATH": str(root)})
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]

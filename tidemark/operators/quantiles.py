@@ -13,7 +13,6 @@ so the partition numbers stay fixed if a task is retried.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +71,3 @@ def nearest_rank_of_column(df: DataFrame, value: str, fraction: float) -> object
     row = nearest_rank(df.withColumn("_all", F.lit(0)), ["_all"], value, {"q": fraction}).first()
     return None if row is None else row["q"]
 
-
-def rank_of(fraction: float, n: int) -> int:
-    """The 1-based nearest rank ``ceil(fraction * n)``, at least 1."""
-    return max(1, math.ceil(fraction * n))
