@@ -13,7 +13,6 @@ so the partition numbers stay fixed if a task is retried.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import distinct_rows
 from tidemark.operators.sequence import sequence
-from tidemark.schemas import OPEN_END
+from tidemark.schemas import OPEN_END, ntz_literal
 
 # Version order inside a customer: start time, then load number (unique per distinct version).
 VERSION_ORDER = ["record_start_ts", "change_scn"]
@@ -36,12 +36,12 @@ def version_sequence(versions: DataFrame, lags: list[str] = (), leads: list[str]
 
 def is_closed(end: str = "record_end_ts") -> Column:
     """A version is closed when its end is neither NULL nor the open-end sentinel."""
-    return F.col(end).isNotNull() & (F.col(end) != F.lit(OPEN_END).cast("timestamp_ntz"))
+    return F.col(end).isNotNull() & (F.col(end) != ntz_literal(OPEN_END))
 
 
 def is_open(end: str = "record_end_ts") -> Column:
     """A version is open when its end is the sentinel."""
-    return F.col(end) == F.lit(OPEN_END).cast("timestamp_ntz")
+    return F.col(end) == ntz_literal(OPEN_END)
 
 
 def matched_parties(versions: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ from tidemark.plans.common import (
     is_open,
     version_sequence,
 )
-from tidemark.schemas import ADDRESS_LINES, OPEN_END, PARTY_DESCRIPTIVE
+from tidemark.schemas import ADDRESS_LINES, OPEN_END, PARTY_DESCRIPTIVE, ntz_literal
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_latest_version, read_table, write_table_version
 
@@ -54,7 +54,7 @@ def _addresses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ntz_literal(OPEN_END)
 
 
 # --- change flags -----------------------------------------------------------------------------
@@ -254,7 +254,7 @@ def address_as_of_of(versions: DataFrame, as_of: dt.datetime = AS_OF) -> DataFra
     Valid means started at or before ``as_of`` and ending after it (a NULL end is open).  The
     choice is a partial ``max`` per customer, so repeats and hot customers cost nothing extra.
     """
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     valid = versions.filter((F.col("record_start_ts") <= at)
                             & (F.col("record_end_ts").isNull() | (at < F.col("record_end_ts"))))
     best = valid.groupBy("customer_id").agg(F.max(F.struct(

@@ -112,3 +112,14 @@ GAP_COLUMNS = ["address1", "area", "pincode", "state_code", "state_name", "count
 def column_names(ddl: str) -> list[str]:
     """Column names of a flat ``name type, ...`` schema string, in order."""
     return [part.strip().split()[0] for part in ddl.split(",")]
+
+
+def ntz_literal(value: _dt.datetime):
+    """A timestamp-without-time-zone literal of ``value``.
+
+    Built from text, so no session or machine time zone shifts it (a Python ``datetime`` literal
+    would pass through a zone-aware timestamp first).
+    """
+    from pyspark.sql import functions as F
+
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
