@@ -184,9 +184,11 @@ WITH p AS (
   FROM party_versions v JOIN party_addresses a ON v.customer_id = a.party_entity_number
   WHERE {CLOSED_SQL.replace('record_end_ts', 'v.record_end_ts')}
 )
-SELECT customer_id, CASE kind WHEN 'INDIVIDUAL' THEN 'HOM' ELSE 'ROA' END,
-       CASE kind WHEN 'INDIVIDUAL' THEN 'Home' ELSE 'Registered office address' END,
-       street_address_1, record_start_ts, record_end_ts
+SELECT customer_id,
+       CASE kind WHEN 'INDIVIDUAL' THEN 'HOM' ELSE 'ROA' END AS address_type_code,
+       CASE kind WHEN 'INDIVIDUAL' THEN 'Home' ELSE 'Registered office address' END
+         AS address_type,
+       street_address_1 AS address_line_1_text, record_start_ts, record_end_ts
 FROM p WHERE kind IN ('INDIVIDUAL', 'ORGANIZATION') AND street_address_1 IS NOT NULL
 UNION ALL
 SELECT customer_id, 'COM', 'Communication Address', mailing_address_1, record_start_ts,
@@ -232,7 +234,8 @@ WITH p AS (
   FROM (SELECT DISTINCT * FROM party_versions) v
   JOIN (SELECT DISTINCT * FROM party_addresses) a ON v.customer_id = a.party_entity_number
 )
-SELECT customer_id, change_scn, 'HOM', 'Home', street_address_1, record_start_ts, record_end_ts,
+SELECT customer_id, change_scn, 'HOM' AS address_type_code, 'Home' AS address_type,
+       street_address_1 AS address_line_1_text, record_start_ts, record_end_ts,
        address_start_date, address_end_date
 FROM p WHERE kind = 'INDIVIDUAL' AND street_address_1 IS NOT NULL
 UNION ALL
@@ -326,14 +329,13 @@ def typed_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 TYPED_ADDRESS_HISTORY_SQL = f"""
-WITH e AS ({REGISTERED_OFFICE_FANOUT_SQL.replace("SELECT customer_id, change_scn, 'HOM', 'Home',",
-  "SELECT customer_id, change_scn, 'HOM' AS address_type_code, 'Home' AS address_type,")}),
+WITH e AS ({REGISTERED_OFFICE_FANOUT_SQL}),
 p AS (SELECT DISTINCT customer_id FROM party_versions
       WHERE customer_id IN (SELECT party_entity_number FROM party_addresses))
 SELECT p.customer_id,
        COALESCE((SELECT list({{'address_type_code': e.address_type_code,
                                'address_type': e.address_type,
-                               'address_line_1_text': e.street_address_1,
+                               'address_line_1_text': e.address_line_1_text,
                                'record_start_ts': e.record_start_ts,
                                'record_end_ts': e.record_end_ts,
                                'address_start_date': e.address_start_date,
@@ -341,7 +343,7 @@ SELECT p.customer_id,
                              ORDER BY e.record_start_ts, e.change_scn, e.address_type_code,
                                       e.address_start_date NULLS FIRST,
                                       e.address_end_date NULLS FIRST,
-                                      e.street_address_1 NULLS FIRST)
+                                      e.address_line_1_text NULLS FIRST)
                  FROM e WHERE e.customer_id = p.customer_id), []) AS addresses
 FROM p
 """

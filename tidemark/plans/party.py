@@ -418,9 +418,11 @@ f AS (
   FROM v {VERSION_WINDOW_SQL}
 ),
 a AS (
-  SELECT f.customer_id, COUNT(*) AS versions, SUM(COALESCE(open, 0)) AS open_versions,
-         SUM(null_end) AS null_ends, SUM(overlap) AS "overlaps", SUM(gap) AS gaps,
-         SUM(zero) AS zero_length, SUM(tied) AS tied_starts, SUM(late) AS late_loads,
+  SELECT f.customer_id, COUNT(*) AS versions,
+         CAST(SUM(COALESCE(open, 0)) AS BIGINT) AS open_versions,
+         CAST(SUM(null_end) AS BIGINT) AS null_ends, CAST(SUM(overlap) AS BIGINT) AS "overlaps",
+         CAST(SUM(gap) AS BIGINT) AS gaps, CAST(SUM(zero) AS BIGINT) AS zero_length,
+         CAST(SUM(tied) AS BIGINT) AS tied_starts, CAST(SUM(late) AS BIGINT) AS late_loads,
          ANY_VALUE(raw.n) - COUNT(*) AS repeated_rows
   FROM f JOIN raw USING (customer_id) GROUP BY f.customer_id
 )

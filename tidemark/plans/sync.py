@@ -110,7 +110,9 @@ FROM r
 
 
 def _derived_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.withColumn("processed_column_alert", F.col("original_column_alert") * 2)
+    # An integer factor is a decimal(10,0): amount decimal(18,2) times it is decimal(29,2).
+    factor = F.lit(2).cast("decimal(10,0)")
+    return alerts.withColumn("processed_column_alert", F.col("original_column_alert") * factor)
 
 
 def _derived_cases(cases: DataFrame) -> DataFrame:
@@ -146,7 +148,8 @@ a AS (SELECT b.batch_start_scn, x.* FROM alerts x JOIN b
 c AS (SELECT b.batch_start_scn, y.* FROM cases y JOIN b
       ON y.scn BETWEEN b.batch_start_scn AND b.batch_end_scn)
 SELECT a.batch_start_scn, a.common_key_column, a.alert_id, a.scn AS alert_scn, c.case_id,
-       c.scn AS case_scn, a.original_column_alert * 2 AS processed_column_alert,
+       c.scn AS case_scn,
+       CAST(a.original_column_alert * 2 AS DECIMAL(29,2)) AS processed_column_alert,
        c.original_column_case + 10 AS processed_column_case
 FROM a JOIN c ON a.batch_start_scn = c.batch_start_scn
  AND a.common_key_column = c.common_key_column
@@ -325,7 +328,7 @@ SELECT t.key_col,
        CASE WHEN w.key_col IS NOT NULL THEN w.new_column2 ELSE t.column2 END AS column2,
        t.scn,
        CASE WHEN t.scn BETWEEN 0 AND {_HWM}
-            THEN LEAST((FLOOR(t.scn / 100000) + 1) * 100000, {_HWM})
+            THEN CAST(LEAST((FLOOR(t.scn / 100000) + 1) * 100000, {_HWM}) AS BIGINT)
             ELSE t.processed_scn END AS processed_scn,
        t.account_name, t.updated_ts
 FROM sync_target t LEFT JOIN w ON t.key_col = w.key_col
@@ -587,7 +590,8 @@ rw AS (SELECT object_name, COUNT(*) AS n, MAX(batch_dttm) AS last_dttm FROM batc
 dr AS (SELECT object_name, COUNT(*) AS n FROM (SELECT DISTINCT * FROM batch_ledger) x
        GROUP BY object_name)
 SELECT rg.object_name, CAST(done_ranges AS BIGINT) AS done_ranges, cov.covered_end,
-       COALESCE(cov.covered_end + 1, 0) AS resume_scn, CAST(failed_ranges AS BIGINT),
+       COALESCE(cov.covered_end + 1, 0) AS resume_scn,
+       CAST(failed_ranges AS BIGINT) AS failed_ranges,
        retried_ranges, running_ranges, rw.n - dr.n AS repeated_rows, rw.last_dttm
 FROM rg JOIN rw USING (object_name) JOIN dr USING (object_name)
 LEFT JOIN cov USING (object_name)
