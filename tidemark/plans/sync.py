@@ -369,12 +369,20 @@ def upsert_latest_alerts(target: DataFrame, alerts: DataFrame) -> DataFrame:
     return apply_upsert(target, latest)
 
 
-def apply_upsert(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Apply alert rows (key_col, scn, alert_id, column1) to the target with upsert rules."""
+def upsert_winners(rows: DataFrame) -> DataFrame:
+    """Per key, the newest alert row (highest SCN, then alert id): ``w_scn``, ``w_column1``.
+
+    A partial ``max`` per key, so a hot key is reduced on every executor before the shuffle.
+    """
     win = rows.groupBy("key_col").agg(
         F.max(F.struct("scn", "alert_id", "column1")).alias("w"))
-    win = win.select("key_col", F.col("w.scn").alias("w_scn"),
-                     F.col("w.column1").alias("w_column1"), F.lit(True).alias("_w"))
+    return win.select("key_col", F.col("w.scn").alias("w_scn"),
+                      F.col("w.column1").alias("w_column1"))
+
+
+def apply_upsert(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Apply alert rows (key_col, scn, alert_id, column1) to the target with upsert rules."""
+    win = upsert_winners(rows).withColumn("_w", F.lit(True))
     t = target.withColumn("_t", F.lit(True))
     j = t.join(win, "key_col", "full_outer")
     take = F.col("_w").isNotNull() & (F.col("_t").isNull() | F.col("scn").isNull()
@@ -387,6 +395,24 @@ def apply_upsert(target: DataFrame, rows: DataFrame) -> DataFrame:
         "processed_scn", "account_name", "updated_ts")
 
 
+def upsert_into_table(rows: DataFrame, table: str) -> None:
+    """Apply alert rows to a catalog table that supports row-level MERGE (Delta, Iceberg...).
+
+    Same rules as ``apply_upsert``, but only matched keys with an older (or NULL) SCN are
+    updated and unknown keys inserted, in one MERGE commit, instead of writing a new snapshot
+    of the whole target.
+    """
+    target = table.split(".")[-1]
+    src = upsert_winners(rows).alias("src")
+    (src.mergeInto(table, F.expr(f"{target}.key_col = src.key_col"))
+        .whenMatched(F.expr(f"{target}.scn IS NULL OR {target}.scn < src.w_scn"))
+        .update({"column1": F.col("src.w_column1"), "scn": F.col("src.w_scn")})
+        .whenNotMatched()
+        .insert({"key_col": F.col("src.key_col"), "column1": F.col("src.w_column1"),
+                 "scn": F.col("src.w_scn")})
+        .merge())
+
+
 def target_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the upserted target as one new table version and return it."""
     folder = f"{run_folder(spark, 'target_upsert')}/target"

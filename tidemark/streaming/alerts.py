@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.plans.sync import apply_upsert
+from tidemark.plans.sync import apply_upsert, upsert_into_table
 from tidemark.sources.tables import read_latest_version, table_versions, write_table_version
 from tidemark.streaming.runner import file_stream, run_foreach_batch
 
@@ -28,6 +28,26 @@ def upsert_batch(target_folder: str):
     return handle
 
 
+def merge_batch_into_table(table: str):
+    """``foreachBatch`` handler merging each micro-batch into a catalog table (one MERGE each).
+
+    For targets in a table format with row-level MERGE; only changed and new keys are written.
+    """
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = batch.filter(F.col("key_col").isNotNull() & F.col("scn").isNotNull())
+        upsert_into_table(rows.select("key_col", "scn", "alert_id", "column1"), table)
+
+    return handle
+
+
+def run_alerts_merge_stream(spark: SparkSession, alerts_folder: str, table: str,
+                            checkpoint: str) -> None:
+    """Upsert alerts arriving in ``alerts_folder`` into catalog table ``table`` with MERGE."""
+    stream = file_stream(spark, alerts_folder, schemas.ALERTS)
+    run_foreach_batch(stream, merge_batch_into_table(table), checkpoint,
+                      "alerts_merge_stream").awaitTermination()
+
+
 def run_alerts_upsert_stream(spark: SparkSession, alerts_folder: str, target: DataFrame,
                              out_dir: str) -> DataFrame:
     """Upsert alerts arriving in ``alerts_folder`` into a target seeded from ``target``.
