@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -513,23 +513,21 @@ FROM st
 def covered_end(ledger: DataFrame) -> DataFrame:
     """Per object, the end of contiguous 'done' coverage from SCN 0 (NULL when none).
 
-    Done ranges are ordered by start; coverage is contiguous while a range starts no later than
-    one past the running maximum end before it.  The ledger holds one row per range, so each
-    object's ranges form a small, bounded window partition.
+    Done ranges are taken in start order with a running maximum of the ends before each (the
+    segmented sequence, so a long ledger is not one task); the first range that starts more than
+    one past that maximum (or after 0, for the first range) is the first hole, and coverage is
+    the furthest end among the ranges before it.
     """
     done = (ledger.filter(F.col("status") == "done")
             .select("object_name", "batch_start_scn", "batch_end_scn").distinct())
-    w = Window.partitionBy("object_name").orderBy("batch_start_scn", "batch_end_scn")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max("batch_end_scn").over(before)
-    tagged = done.withColumn("_reach", reach).withColumn(
-        "_hole", F.when(F.col("_reach").isNull(), F.col("batch_start_scn") > 0)
-        .otherwise(F.col("batch_start_scn") > F.col("_reach") + 1))
-    first_hole = F.min(F.when(F.col("_hole"), F.col("batch_start_scn"))).over(
-        Window.partitionBy("object_name"))
-    tagged = tagged.withColumn("_first_hole", first_hole)
-    covered = tagged.filter(F.col("_first_hole").isNull()
-                            | (F.col("batch_start_scn") < F.col("_first_hole")))
+    seq = sequence(done, "object_name", ["batch_start_scn", "batch_end_scn"],
+                   maxes_before={"_reach": "batch_end_scn"})
+    hole = (F.when(F.col("_reach").isNull(), F.col("batch_start_scn") > 0)
+            .otherwise(F.col("batch_start_scn") > F.col("_reach") + 1))
+    first_hole = seq.groupBy("object_name").agg(
+        F.min(F.when(hole, F.col("batch_start_scn"))).alias("_first_hole"))
+    covered = seq.join(first_hole, "object_name").filter(
+        F.col("_first_hole").isNull() | (F.col("batch_start_scn") < F.col("_first_hole")))
     return covered.groupBy("object_name").agg(F.max("batch_end_scn").alias("covered_end"))
 
 
