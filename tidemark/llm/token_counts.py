@@ -14,6 +14,7 @@ NULL and blank texts have no tokens.
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 from collections.abc import Iterable, Iterator
@@ -99,6 +100,12 @@ class UnigramCounter:
         return [(len(ws), sum(map(self.known.__getitem__, ws))) for ws in split]
 
 
+@functools.cache
+def _counter(path: str) -> UnigramCounter:
+    """One counter per Python worker, which serves many tasks with what it has learnt."""
+    return UnigramCounter(load_pieces(path))
+
+
 def count_tokens(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``id``, ``n_words`` and ``n_tokens`` of every row.
@@ -107,8 +114,8 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, id_col: str = "
     ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``).
     """
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-        counter = UnigramCounter(load_pieces(path))
+        counter = _counter(model_path or os.path.join(os.environ["TOKENIZER_DIR"],
+                                                      "piece_bpe_32k.model"))
         for texts in batches:
             yield pd.DataFrame(counter.count(texts.tolist()), columns=["n_words", "n_tokens"])
 

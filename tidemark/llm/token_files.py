@@ -18,6 +18,8 @@ Spark knows will do.  NULL texts are empty and consist of the end token.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -34,6 +36,8 @@ BLOCK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
 #: Ids of text units kept between batches: about 150 MB.
 KNOWN_UNITS = 1_000_000
+#: Characters that never share a token with a letter before them.
+PUNCTUATION = ".,!$%&*#|:;?)\"\n"
 
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<int>, n_tokens long, "
             "blocks array<struct<n:int, planes:array<binary>>>")
@@ -94,13 +98,30 @@ class Encoder:
         if len(self.known) > KNOWN_UNITS:
             self.known.clear()
         split = [self.units(t) for t in texts]
-        new = list({u for us in split for u in us} - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for unit, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[unit] = np.array(e.ids, "<u4").tobytes()
+        new = {u for us in split for u in us} - self.known.keys()
+        # A word and the punctuation after it are apart too; most new units are known words.
+        parts = {}
+        for unit in new:
+            word = unit.rstrip(PUNCTUATION)
+            if word and word != unit and word[-1] < "\u0250" and word[-1].isalpha():
+                parts[unit] = word, unit[len(word):]
+        self._learn(new - parts.keys())
+        self._learn({p for pair in parts.values() for p in pair} - self.known.keys())
+        for unit, (word, end) in parts.items():
+            self.known[unit] = self.known[word] + self.known[end]
         return [b"".join(map(self.known.__getitem__, us)) for us in split]
 
+    def _learn(self, units: set[str]) -> None:
+        for some in itertools.batched(units, 10_000):
+            for unit, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[unit] = np.array(e.ids, "<u4").tobytes()
+
+
+@functools.cache
+def _encoder(path: str) -> Encoder:
+    """One encoder per Python worker, which serves many tasks with what it has learnt."""
+    return Encoder(path)
+
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None,
                       end_id: int = 2, bits: bool = False, id_col: str = "doc_id",
@@ -114,8 +135,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"],
-                                                         "byte_bpe_50k.json"))
+        encoder = _encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"],
+                                                          "byte_bpe_50k.json"))
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def segment() -> pd.DataFrame:
