@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +40,9 @@ KNOWN_UNITS = 1_000_000
 #: Characters that never share a token with a letter before them.
 PUNCTUATION = ".,!$%&*#|:;?)\"\n"
 
+#: White space before a blank: the two may share a token.
+_WIDE_GAP = re.compile(r"\s ")
+
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<int>, n_tokens long, "
             "blocks array<struct<n:int, planes:array<binary>>>")
 
@@ -83,6 +87,8 @@ class Encoder:
     @staticmethod
     def units(text: str) -> list[str]:
         first, *rest = text.split(" ")
+        if not _WIDE_GAP.search(text):
+            return [first, *[" " + part for part in rest]] if first else [" " + p for p in rest]
         out = [first] if first else []
         for part in rest:
             if out and not out[-1][-1].isspace():
@@ -112,7 +118,14 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, us)) for us in split]
 
     def _learn(self, units: set[str]) -> None:
-        for some in itertools.batched(units, 10_000):
+        # Words that are one pre-token each go in one call, which tells each token's word.
+        plain = {u for u in units if u[0] == " " and u[1:].isalpha() and max(u) < "\u0250"}
+        for some in itertools.batched(plain, 1_000):
+            e = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            ids = np.array(e.ids, "<u4").tobytes()
+            cuts = (4 * np.searchsorted(np.array(e.word_ids), np.arange(len(some) + 1))).tolist()
+            self.known.update((u, ids[a:b]) for u, a, b in zip(some, cuts, cuts[1:]))
+        for some in itertools.batched(units - plain, 10_000):
             for unit, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[unit] = np.array(e.ids, "<u4").tobytes()
 
