@@ -6,21 +6,22 @@ node-node pairs, so a hub shared by millions of nodes costs millions of edges, n
 
 Each round sends labels node -> hub -> node as two grouped minimums (partially aggregated before
 their shuffles), then jumps every label to its own label's label, which roughly halves the
-remaining distance.  Every few rounds the labels are written to the shared folder to cut the
+remaining distance.  The labels of each round are written to the shared folder, which cuts the
 lineage; the loop ends when a round changes no label.  The final label of a node is the smallest node id in its
 component.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a ``node`` column (every node, linked or not); ``edges`` has ``node`` and
@@ -32,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "graph_edges")
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
                          "graph_labels")
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         hub_min = (edges.join(labels, "node").groupBy("hub")
                    .agg(F.min("label").alias("hub_label")))
         via_hub = (edges.join(hub_min, "hub").groupBy("node")
@@ -48,10 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
             f"graph_labels_{rnd}")
         labels = jumped.drop("changed")
         if jumped.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

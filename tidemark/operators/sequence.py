@@ -5,18 +5,17 @@ over a key's rows in order.  A plain window puts every row of a key in one task,
 a third of the table becomes one enormous task.  Here each key is cut into consecutive segments:
 
 1. rows per key are counted in a fixed-seed sample (all rows for small thresholds); keys above
-   ``hot_rows`` rows are hot (at most ``max_hot_keys`` of them, the largest, so the table of
-   segment bounds broadcast below has a fixed size limit);
+   ``hot_rows`` rows are hot, however many there are;
 2. for hot keys, approximate quantiles of the first ordering value in the same sample give
    ``grid`` segment bounds, written to the shared folder; rows with the same first ordering value
    share a segment and segments follow the order;
 3. windows run per (key, segment); for every other key the single segment is the whole key;
-4. per hot (key, segment), the first and last rows and the segment totals are aggregated (a
-   table of at most ``max_hot_keys * grid`` rows); a window over that small table finds, for
+4. per hot (key, segment), the first and last rows and the segment totals are aggregated; a
+   window over that small table finds, for
    each segment, the last row before it, the first row after it and the running totals before
    it, which patch the segment's edge rows.
 
-Step 1 runs as a small job of its own (it reads only the key column).  When no key is hot, the
+Step 1 runs as a small job of its own.  When no key is hot, the
 plain per-key window is used: one exchange and one sort.  Copies (``dedupe_on``) are dropped
 inside that same sort, as neighbours equal to their predecessor.  The
 result equals the plain window result either way.
@@ -31,7 +30,6 @@ from tidemark.session import materialize
 
 HOT_ROWS_CONF = "spark.tidemark.sequence.hotKeyRows"
 DEFAULT_HOT_ROWS = 2_000_000
-MAX_HOT_KEYS = 2_000
 GRID = 256
 # Hot keys are found in a sample of this share of the rows when the threshold is at least
 # SAMPLE_ABOVE_ROWS; below that (small data, tests) every row is counted.
@@ -64,7 +62,6 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
              running_maxes: dict[str, str] | None = None,
              maxes_before: dict[str, str] | None = None, dedupe_on: list[str] | None = None,
              hot_rows: int | None = None, grid: int = GRID,
-             max_hot_keys: int = MAX_HOT_KEYS,
              sample_fraction: float | None = None) -> DataFrame:
     """Add sequence columns over each key's rows in ``order`` (ascending, NULLs first).
 
@@ -82,7 +79,7 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
         out = sequence(packed, "_key", order, lags=lags, leads=leads, running_sums=running_sums,
                        running_maxes=running_maxes, maxes_before=maxes_before,
                        dedupe_on=dedupe_on, hot_rows=hot_rows, grid=grid,
-                       max_hot_keys=max_hot_keys, sample_fraction=sample_fraction)
+                       sample_fraction=sample_fraction)
         return out.drop("_key")
     key = keys[0]
     running_sums = running_sums or {}
@@ -99,20 +96,19 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     probe = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
     probe = probe.select(key, value.alias("_v"))
     counts = probe.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.filter(F.col("_n") / F.lit(fraction) > threshold)
-           .orderBy(F.desc("_n")).limit(max_hot_keys))
+    hot = counts.filter(F.col("_n") / F.lit(fraction) > threshold)
     if hot.limit(1).count() == 0:
         return _plain(df, key, order, lags, leads, running_sums, running_maxes, maxes_before,
                       dedupe_on)
     fractions = [i / grid for i in range(1, grid)]
-    # At most max_hot_keys rows of grid numbers each: a fixed size limit for the broadcast.
+    # One row of grid numbers per hot key; the planner broadcasts it when it is small.
     bounds = materialize(
-        probe.join(F.broadcast(hot.select(key)), key, "left_semi")
+        probe.join(hot.select(key), key, "left_semi")
         .groupBy(key).agg(F.percentile_approx("_v", fractions, 10 * grid).alias("_b")),
         "sequence_bounds")
     seg = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_b", lambda b: b < F.col("_v"))))
-    tagged = (df.withColumn("_v", value).join(F.broadcast(bounds), key, "left")
+    tagged = (df.withColumn("_v", value).join(bounds, key, "left")
               .withColumn("_seg", seg.cast("int"))
               .withColumn("_hot", F.col("_b").isNotNull()).drop("_b", "_v"))
     if dedupe_on is not None:
@@ -149,8 +145,9 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
         *[F.sum(f"_tot_{o}").over(before).alias(f"_carry_{o}") for o in running_sums],
         *[F.max(f"_tmax_{o}").over(before).alias(f"_cmax_{o}") for o in running_maxes],
         *[F.max(f"_tmb_{o}").over(before).alias(f"_cmb_{o}") for o in maxes_before])
-    # One row per hot (key, segment): at most max_hot_keys * grid rows.
-    seq = seq.join(F.broadcast(edges), [key, "_seg"], "left")
+    # One row per hot (key, segment), which hold text: only the planner may broadcast them.  The
+    # windows have already dealt the rows out by these columns.
+    seq = seq.join(edges, [key, "_seg"], "left")
 
     at_start = F.col("_rn") == 1
     at_end = F.col("_is_last_in_seg")

@@ -8,7 +8,6 @@ temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,11 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark itself uses for ``path``, and the path as it knows it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def materialize(df, label: str):
     """Write ``df`` as a Parquet table in the shared folder and return it read back.
 

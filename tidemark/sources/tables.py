@@ -7,12 +7,12 @@ job that dies half way leaves the previous version intact, and a rerun is safe.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.session import file_system
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -40,37 +40,19 @@ def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def table_versions(spark: SparkSession, folder: str) -> list[int]:
     """Committed version numbers in a table folder, ascending.
 
     A version counts as committed once Spark has written its ``_SUCCESS`` marker.
     """
-    local = _local(folder)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        found = []
-        for entry in os.listdir(local):
-            m = _VERSION.match(entry)
-            if m and os.path.exists(os.path.join(local, entry, "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, path = file_system(spark, folder)
+    if not fs.exists(path):
         return []
     found = []
-    for status in fs.listStatus(hpath):
+    for status in fs.listStatus(path):
         name = status.getPath().getName()
         m = _VERSION.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and fs.exists(file_system(spark, f"{status.getPath()}/_SUCCESS")[1]):
             found.append(int(m.group(1)))
     return sorted(found)
 

@@ -69,6 +69,10 @@ HOURLY_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, alert_ty
                  "rows bigint, alerts bigint, amount decimal(28,2)")
 
 
+SEEN_SCHEMA = ("alert_id bigint, scn bigint, window_start timestamp_ntz, alert_type string, "
+               "amount decimal(18,2), window_day date")
+
+
 def hourly_counts_batch(seen_folder: str, updates_folder: str):
     """``foreachBatch`` handler that keeps exact hourly counts of distinct alert rows.
 
@@ -90,12 +94,14 @@ def hourly_counts_batch(seen_folder: str, updates_folder: str):
         # not depend on the seen table, so a replayed batch recounts the same windows.
         touched = rows.select("window_day", "window_start", "alert_type").distinct()
         if has_data(spark, seen_folder):
-            seen = spark.read.parquet(seen_folder)
-            seen_keys = seen.join(touched.select("window_day").distinct(), "window_day")
-            rows = rows.join(seen_keys.select("alert_id", "scn"), ["alert_id", "scn"],
-                             "left_anti")
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_folder)
+            seen_keys = (seen.join(touched.select("window_day").distinct(), "window_day")
+                         .select(F.col("alert_id").alias("_id"), F.col("scn").alias("_scn")))
+            # A row without an SCN is one row too, in whichever batch it comes again.
+            rows = rows.join(seen_keys, (F.col("alert_id") == F.col("_id"))
+                             & F.col("scn").eqNullSafe(F.col("_scn")), "left_anti")
         rows.write.mode("append").partitionBy("window_day").parquet(seen_folder)
-        seen = spark.read.parquet(seen_folder)
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_folder)
         recount = (seen.join(touched, ["window_day", "window_start", "alert_type"])
                    .groupBy("window_start", "alert_type").agg(
                        F.count(F.lit(1)).alias("rows"),
