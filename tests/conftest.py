@@ -15,7 +15,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = [
     "party_versions", "party_addresses", "party_contacts", "address_periods", "alerts", "cases",
-    "sync_target", "batch_ledger",
+    "sync_target", "batch_ledger", "party_updates", "alert_updates",
 ]
 
 

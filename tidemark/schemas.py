@@ -10,11 +10,9 @@ import datetime as _dt
 
 # An open (still current) version or address ends at this instant.
 OPEN_END = _dt.datetime(5999, 1, 1, 0, 0, 0)
-OPEN_END_SQL = "TIMESTAMP_NTZ '5999-01-01 00:00:00'"
 
-PARTY_VERSIONS = (
-    "customer_id string, change_scn bigint, record_start_ts timestamp_ntz, "
-    "record_end_ts timestamp_ntz, customer_type_desc string, "
+_PARTY_RECORD = (
+    "customer_type_desc string, "
     "street_address_1 string, street_address_2 string, street_city_name string, "
     "street_state_code string, street_state_name string, street_postal_code string, "
     "street_country_code string, street_country_name string, "
@@ -24,6 +22,14 @@ PARTY_VERSIONS = (
     "residence_country_code string, residence_country_name string"
 )
 
+PARTY_VERSIONS = (
+    "customer_id string, change_scn bigint, record_start_ts timestamp_ntz, "
+    f"record_end_ts timestamp_ntz, {_PARTY_RECORD}"
+)
+
+# Customer records of the next delivery, each with the time from which it holds.
+PARTY_UPDATES = f"customer_id string, change_scn bigint, effective_ts timestamp_ntz, {_PARTY_RECORD}"
+
 PARTY_ADDRESSES = (
     "party_entity_number string, address_line_1_text string, address_line2_text string, "
     "city_name string, state_code string, state_name string, postal_code string, "
@@ -66,35 +72,23 @@ BATCH_LEDGER = (
     "batch_dttm timestamp_ntz, stats string, status string"
 )
 
-# Ledger rows this library appends: the run time is a real instant, and the statistics are
-# also kept as typed columns next to the JSON text.
-AUDIT_LEDGER = (
-    "job_id string, object_name string, batch_start_scn bigint, batch_end_scn bigint, "
-    "batch_dttm timestamp, rows bigint, min_scn bigint, max_scn bigint, stats string, "
-    "status string"
-)
+# Ledger rows that this library appends hold the statistics as typed columns too, and the run that
+# wrote them.
+RUN_LEDGER = f"{BATCH_LEDGER}, rows bigint, min_scn bigint, max_scn bigint, run_id string"
 
 SCHEMAS = {
     "party_versions": PARTY_VERSIONS,
+    "party_updates": PARTY_UPDATES,
     "party_addresses": PARTY_ADDRESSES,
     "party_contacts": PARTY_CONTACTS,
     "address_periods": ADDRESS_PERIODS,
     "alerts": ALERTS,
+    "alert_updates": ALERTS,
     "cases": CASES,
     "sync_target": SYNC_TARGET,
     "batch_ledger": BATCH_LEDGER,
 }
 
-# Descriptive columns of a party version: everything except the key, load number and validity.
-PARTY_DESCRIPTIVE = [
-    "customer_type_desc",
-    "street_address_1", "street_address_2", "street_city_name", "street_state_code",
-    "street_state_name", "street_postal_code", "street_country_code", "street_country_name",
-    "mailing_address_1", "mailing_address_2", "mailing_city_name", "mailing_state_code",
-    "mailing_state_name", "mailing_postal_code", "mailing_country_code", "mailing_country_name",
-    "residence_country_code", "residence_country_name",
-]
-
 # The four address lines whose change marks an address change of a party version.
 ADDRESS_LINES = ["street_address_1", "street_address_2", "mailing_address_1", "mailing_address_2"]
 
@@ -123,3 +117,7 @@ def ntz_literal(value: _dt.datetime):
     from pyspark.sql import functions as F
 
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+# Descriptive columns of a party version: everything except the key, load number and validity.
+PARTY_DESCRIPTIVE = column_names(_PARTY_RECORD)
