@@ -32,7 +32,7 @@ def test_flagship_shuffles_versions_once(spark, small_dir):
 
 def test_range_reads_push_scn_bounds_into_the_scan(spark, small_dir):
     hwm = sync.alert_hwm(spark, small_dir)
-    alerts, _ = sync._read_ranges(spark, small_dir, 0, 100_000, hwm)
+    alerts, _ = sync.read_feeds(spark, *sync.feeds_of(small_dir), 0, 100_000, hwm)
     plan = _plan(alerts)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(scn,0\)", plan)
     assert re.search(rf"PushedFilters: \[[^\]]*LessThanOrEqual\(scn,{hwm}\)", plan)

@@ -6,7 +6,10 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import duck_for
+from tidemark import schemas
 from tidemark.plans import sync as s
+from tidemark.sources.jdbc import JdbcSource, ParquetSource, high_water_mark
+from tidemark.sources.tables import read_latest_version, read_table, table_path
 
 CASES = [
     (s.alert_range_extract, s.ALERT_RANGE_EXTRACT_SQL),
@@ -15,6 +18,7 @@ CASES = [
     (s.same_batch_feed_join, s.SAME_BATCH_FEED_JOIN_SQL),
     (s.split_batch_pairs, s.SPLIT_BATCH_PAIRS_SQL),
     (s.alert_case_sync, s.ALERT_CASE_SYNC_SQL),
+    (s.alert_case_sync_per_batch, s.ALERT_CASE_SYNC_PER_BATCH_SQL),
     (s.target_merge_audit, s.TARGET_MERGE_AUDIT_SQL),
     (s.target_upsert, s.TARGET_UPSERT_SQL),
     (s.ledger_coverage_audit, s.LEDGER_COVERAGE_AUDIT_SQL),
@@ -32,14 +36,76 @@ AUDIT_COLUMNS = ["job_id", "object_name", "batch_start_scn", "batch_end_scn", "r
                  "max_scn", "status"]
 
 
-@pytest.mark.parametrize("job,sql", [
-    (s.audited_alert_batches, s.AUDITED_ALERT_BATCHES_SQL),
-    (s.sync_restart_from_ledger, s.SYNC_RESTART_FROM_LEDGER_SQL),
-], ids=["audited_alert_batches", "sync_restart_from_ledger"])
-def test_ledger_rows_match_sql(spark, data_dir, job, sql):
-    got = job(spark, data_dir)
+def test_audited_ledger_rows_match_sql(spark, data_dir):
+    got = s.audited_alert_batches(spark, data_dir)
     assert dict(got.dtypes)["batch_dttm"] == "timestamp"
-    assert_same(got.select(*AUDIT_COLUMNS), duck_for(data_dir), sql)
+    assert_same(got.select(*AUDIT_COLUMNS), duck_for(data_dir), s.AUDITED_ALERT_BATCHES_SQL)
+
+
+def test_restarts_continue_the_ledger_they_read(spark, data_dir, tmp_path):
+    ledger, out = str(tmp_path / "ledger"), str(tmp_path / "out")
+    earlier = read_table(spark, data_dir, "batch_ledger")
+    earlier.write.parquet(ledger)
+    alerts = read_table(spark, data_dir, "alerts")
+    got = s.resume_audited_batches(spark, alerts, ledger, out, "audited-alerts-resume")
+    added = assert_same(got.select(*AUDIT_COLUMNS), duck_for(data_dir),
+                        s.SYNC_RESTART_FROM_LEDGER_SQL)
+    assert s.read_ledger(spark, ledger).count() == earlier.count() + added
+    assert s.resume_audited_batches(spark, alerts, ledger, out, "again").count() == 0
+
+    more = alerts.unionByName(read_table(spark, data_dir, "alert_updates"))
+    first = s.resume_audited_batches(spark, more, ledger, out, "next").orderBy("batch_start_scn")
+    assert first.first()["batch_start_scn"] == s.alert_hwm(spark, data_dir) + 1
+
+
+def test_transform_works_on_each_range(spark, tmp_path):
+    # Made-up feed for the test: two ranges of 10 SCNs with rows, an empty one between them.
+    feed = spark.createDataFrame([(1, 5), (9, 6), (25, 7)], "scn bigint, amount bigint")
+
+    def totals(rows, batch):
+        return rows.groupBy(batch).sum("amount")
+
+    out = str(tmp_path)
+    ledger = s.run_audited_batches(spark, feed, out, "j", size=9, transform=totals)
+    assert [r.status for r in ledger.orderBy("batch_start_scn").collect()] == [
+        "done", "empty", "done"]
+    written = spark.read.parquet(f"{out}/data").drop("run_id")
+    assert sorted(map(tuple, written.collect())) == [(0, 11), (20, 7)]
+    with pytest.raises(ValueError, match="batch_start_scn"):
+        s.run_audited_batches(spark, feed, out, "j", transform=lambda rows, _: rows.select("scn"))
+
+
+def test_next_run_merges_like_one_run_over_everything(spark, data_dir, tmp_path):
+    alerts, cases = s.feeds_of(data_dir)
+    both = [*alerts, ParquetSource(table_path(data_dir, "alert_updates"), schemas.ALERTS)]
+    target = read_table(spark, data_dir, "sync_target")
+    s.run_alert_case_sync(spark, alerts, cases, target, str(tmp_path / "two"))
+    s.continue_alert_case_sync(spark, both, cases, str(tmp_path / "two"))
+    s.run_alert_case_sync(spark, both, cases, target, str(tmp_path / "one"))
+    two, one = (read_latest_version(spark, str(tmp_path / run / "target")).select(
+        "key_col", "column1", "column2") for run in ("two", "one"))
+    assert _sorted_rows(two) == _sorted_rows(one)
+    ledger = s.read_ledger(spark, str(tmp_path / "two" / "ledger"))
+    assert ledger.select("object_name", "batch_start_scn").distinct().count() == ledger.count()
+
+
+def test_database_gets_the_range_predicates(spark, data_dir, monkeypatch):
+    """A stand-in for the JDBC reader records what a database would be asked."""
+    asked = []
+    feeds = {name: read_table(spark, data_dir, name) for name in ("alerts", "cases")}
+
+    def jdbc(self, url, table, predicates=None, properties=None):
+        asked.append((table, predicates))
+        return feeds[table] if predicates else spark.sql("SELECT 5250000 AS hwm")
+
+    monkeypatch.setattr(type(spark.read), "jdbc", jdbc)
+    source = {name: JdbcSource("jdbc:none", name) for name in feeds}
+    alerts, _ = s.read_feeds(spark, [source["alerts"]], [source["cases"]], 5_000_000, 100_000,
+                             high_water_mark(spark, source["alerts"]))
+    assert asked == [("(SELECT MAX(scn) FROM alerts) hwm", None)] + [
+        (name, ["scn >= 5000000 AND scn < 5100000", "scn >= 5100000 AND scn < 5200000",
+                "scn >= 5200000 AND scn <= 5250000"]) for name in ("alerts", "cases")]
+    assert "processed_column_alert" in alerts.columns
 
 
 def test_ledger_gap_repair_plan_matches_sql(spark, data_dir):
@@ -69,8 +135,6 @@ def _sorted_rows(df):
 
 
 def test_upsert_twice_changes_nothing(spark, data_dir):
-    from tidemark.sources.tables import read_table
-
     target = read_table(spark, data_dir, "sync_target")
     alerts = read_table(spark, data_dir, "alerts")
     once = s.upsert_latest_alerts(target, alerts)
@@ -79,11 +143,9 @@ def test_upsert_twice_changes_nothing(spark, data_dir):
 
 
 def test_merge_keeps_rows_and_is_idempotent(spark, data_dir):
-    from tidemark.sources.tables import read_table
-
     target = read_table(spark, data_dir, "sync_target")
     hwm = s.alert_hwm(spark, data_dir)
-    alerts, cases = s._read_ranges(spark, data_dir, 0, s.SIZE, hwm)
+    alerts, cases = s.read_feeds(spark, *s.feeds_of(data_dir), 0, s.SIZE, hwm)
     winners = s.sync_winners(alerts, cases)
     once = s.merge_matched(target, winners)
     twice = s.merge_matched(once.select(*target.columns), winners)

@@ -18,9 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def whole_quotient(value: Column, size: int) -> Column:
+    """``value / size`` without its fraction, in whole numbers: exact for every SCN."""
+    return F.call_function("div", value, F.lit(size))
+
+
 def overlapping_batch_ids(scn: Column, size: int, hwm: int) -> Column:
     """Array of the overlapping batch numbers holding ``scn`` (empty when none)."""
-    k = F.floor(scn / F.lit(size)).cast("long")
+    k = whole_quotient(scn, size)
     on_boundary = (scn > 0) & (scn % F.lit(size) == 0)
     cands = F.array(k, F.when(on_boundary, k - 1))
 
@@ -62,18 +67,18 @@ def disjoint_ranges(spark: SparkSession, start: int, size: int, hwm: int | None)
 def disjoint_batch_id(scn: Column, start: int, size: int, hwm: int | None) -> Column:
     """Disjoint range number of ``scn``; NULL outside ``[start, hwm]``."""
     inside = scn.isNotNull() & (scn >= F.lit(start)) & (scn <= F.lit(hwm))
-    return F.when(inside, F.floor((scn - F.lit(start)) / F.lit(size + 1)).cast("long"))
+    return F.when(inside, whole_quotient(scn - F.lit(start), size + 1))
 
 
 def aligned_batch_start(scn: Column, start: int, size: int) -> Column:
     """``start + floor((scn - start) / size) * size``: the start of the read range of ``scn``."""
-    return (F.lit(start) + F.floor((scn - F.lit(start)) / F.lit(size)) * F.lit(size)).cast("long")
+    return F.lit(start) + whole_quotient(scn - F.lit(start), size) * F.lit(size)
 
 
 def stamp_value(scn: Column, start: int, size: int, hwm: int) -> Column:
     """Progress stamp of a row: end of the overlapping batch that last covered its SCN."""
     inside = scn.isNotNull() & (scn >= F.lit(start)) & (scn <= F.lit(hwm))
-    end = F.lit(start) + (F.floor((scn - F.lit(start)) / F.lit(size)) + 1) * F.lit(size)
+    end = F.lit(start) + (whole_quotient(scn - F.lit(start), size) + 1) * F.lit(size)
     return F.when(inside, F.least(end, F.lit(hwm)).cast("long"))
 
 
@@ -87,8 +92,8 @@ def range_join(points: DataFrame, point: str, ranges: DataFrame, start: str, end
     """
     keys = keys or []
     r = ranges.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.col(start) / bucket_width).cast("long"),
-        F.floor(F.col(end) / bucket_width).cast("long"))))
-    p = points.withColumn("_bucket", F.floor(F.col(point) / bucket_width).cast("long"))
+        whole_quotient(F.col(start), bucket_width),
+        whole_quotient(F.col(end), bucket_width))))
+    p = points.withColumn("_bucket", whole_quotient(F.col(point), bucket_width))
     j = p.join(r, [*keys, "_bucket"])
     return j.filter((F.col(point) >= F.col(start)) & (F.col(point) <= F.col(end))).drop("_bucket")

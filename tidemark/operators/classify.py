@@ -42,10 +42,15 @@ def _with_type(df: DataFrame, code: Column, street: str, mailing: str,
 
 
 def classify_strict(df: DataFrame, party_type: str = "customer_type_desc",
-                    street: str = "street_address_1",
-                    mailing: str = "mailing_address_1") -> DataFrame:
-    """One code per row; street beats mailing; unknown party types and empty rows get UNKNOWN."""
+                    street: str = "street_address_1", mailing: str = "mailing_address_1",
+                    exact_types: bool = False) -> DataFrame:
+    """One code per row; street beats mailing; unknown party types and empty rows get UNKNOWN.
+
+    With ``exact_types`` only ``individual`` and ``organization``, spelt like this, are known.
+    """
     kind = party_kind(party_type)
+    if exact_types:
+        kind = F.when(F.col(party_type).isin(INDIVIDUAL.lower(), ORGANIZATION.lower()), kind)
     s, m = F.col(street).isNotNull(), F.col(mailing).isNotNull()
     known = kind.isin(INDIVIDUAL, ORGANIZATION)
     code = (F.when((kind == INDIVIDUAL) & s, HOME)

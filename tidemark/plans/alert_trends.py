@@ -5,12 +5,11 @@ Both follow the versions of every alert over several deliveries of the feed.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import sequence
+from tidemark.plans.feeds import union_deliveries
 from tidemark.sources.tables import read_table
 
 
@@ -18,12 +17,6 @@ def _deliveries(spark: SparkSession, base_dir: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, name) for name in ("alerts", "alert_updates")]
 
 
-def union_deliveries(deliveries: list[DataFrame]) -> DataFrame:
-    """All rows of the deliveries, with their number in ``delivery`` (later ones are higher)."""
-    numbered = [df.withColumn("delivery", F.lit(i)) for i, df in enumerate(deliveries)]
-    return reduce(DataFrame.unionByName, numbered)
-
-
 def reopened_alerts(deliveries: list[DataFrame]) -> DataFrame:
     """Alerts that went back to OPEN after CLOSED or SUPPRESSED, per alert type and month.
 

@@ -8,6 +8,8 @@ partially before the shuffle, never a per-key window or list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def _cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cases")
 
 
+def union_deliveries(deliveries: list[DataFrame]) -> DataFrame:
+    """All rows of a feed's deliveries, with their number in ``delivery`` (later ones are higher)."""
+    numbered = [df.withColumn("delivery", F.lit(i)) for i, df in enumerate(deliveries)]
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def latest_alerts(alerts: DataFrame) -> DataFrame:
     """The version with the highest SCN of each alert (NULL SCN lowest)."""
     return latest_per_key(alerts, "alert_id", "scn")

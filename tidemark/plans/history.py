@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.operators.changes import flag_changes
 from tidemark.operators.classify import classify_strict
 from tidemark.operators.history import (
@@ -32,13 +33,16 @@ from tidemark.plans.common import (
     is_closed,
     matched_parties,
 )
+from tidemark.plans.ingest import cast_to_schema
 from tidemark.schemas import ADDRESS_LINES
 from tidemark.session import run_folder
+from tidemark.sources.csv import read_csv_with_header
 from tidemark.sources.messages import publish, read_messages
 from tidemark.sources.tables import read_table, table_path
 
 
-def change_history(versions: DataFrame, addresses: DataFrame) -> DataFrame:
+def change_history(versions: DataFrame, addresses: DataFrame,
+                   exact_types: bool = False) -> DataFrame:
     """Nested history of closed versions whose address changed, per matched customer.
 
     Changes are flagged over all of a customer's versions before the closed filter, so the first
@@ -47,19 +51,40 @@ def change_history(versions: DataFrame, addresses: DataFrame) -> DataFrame:
     flagged = flag_changes(matched_parties(versions, addresses), CUSTOMER, VERSION_ORDER,
                            ADDRESS_LINES, dedupe_on=["change_scn"])
     kept = flagged.filter((F.col("address_changed") == 1) & is_closed())
-    return collect_history(classify_strict(kept))
+    return collect_history(classify_strict(kept, exact_types=exact_types))
 
 
 def run_change_history(spark: SparkSession, versions_path: str, addresses_path: str,
                        sink: str) -> str:
     """Read both tables with their declared schemas, build the histories, publish messages."""
-    from tidemark import schemas
-
     versions = spark.read.schema(schemas.PARTY_VERSIONS).parquet(versions_path)
     addresses = spark.read.schema(schemas.PARTY_ADDRESSES).parquet(addresses_path)
     return publish(encode_messages(change_history(versions, addresses)), sink)
 
 
+#: Columns of delivered customer files that are named differently from the customer table's.
+FILE_COLUMNS = {"customer_id": "party_number", "record_start_ts": "change_begin_date",
+                "record_end_ts": "change_end_date"}
+
+
+def run_change_history_from_csv(spark: SparkSession, versions_csv: str, addresses_csv: str,
+                                sink: str, names: dict[str, str] | None = None,
+                                exact_types: bool = True) -> str:
+    """Build the histories from CSV files with a header row, and publish them as messages.
+
+    ``names`` maps columns of the customer table to the customer file's (``FILE_COLUMNS`` by
+    default).  Empty text counts as NULL.
+    """
+    names = FILE_COLUMNS if names is None else names
+    text = read_csv_with_header(spark, versions_csv)
+    versions = cast_to_schema(
+        text.select(*[F.col(names.get(c, c)).alias(c)
+                      for c in schemas.column_names(schemas.PARTY_VERSIONS)]),
+        schemas.PARTY_VERSIONS)
+    addresses = cast_to_schema(read_csv_with_header(spark, addresses_csv), schemas.PARTY_ADDRESSES)
+    return publish(encode_messages(change_history(versions, addresses, exact_types)), sink)
+
+
 def address_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the publishing job into a fresh folder and return the histories it published."""
     sink = f"{run_folder(spark, 'address_change_history')}/messages"

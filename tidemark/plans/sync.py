@@ -6,8 +6,8 @@ range.  All ranges are read, joined and merged in one distributed job, and the n
 written once as a new table version; ledger rows are appended only after the data they describe
 is committed.  A stopped run resumes from the ledger.
 
-Known limit: an alert and its case whose SCNs fall in different runs (a run resumed with
-``start > 0``) are not paired, because each run joins only what it read.
+An alert and its case may arrive in different runs.  ``continue_alert_case_sync`` therefore pairs all
+rows up to the new high-water mark, and stamps and records only the new ranges.
 """
 
 from __future__ import annotations
@@ -30,13 +30,16 @@ from tidemark.operators.batches import (
     with_overlapping_batches,
 )
 from tidemark.operators.sequence import sequence
-from tidemark.plans.feeds import latest_alerts
+from tidemark.plans.feeds import latest_alerts, union_deliveries
 from tidemark.session import run_folder
-from tidemark.sources.jdbc import ParquetSource, high_water_mark, read_scn_range
+from tidemark.sources.jdbc import JdbcSource, ParquetSource, high_water_mark, read_scn_range
 from tidemark.sources.tables import read_latest_version, read_table, table_path, write_table_version
 
 SIZE = 100_000
 
+#: A feed is read from one source per delivery, the oldest first.
+Feed = list[JdbcSource | ParquetSource]
+
 
 def _source(base_dir: str, name: str) -> ParquetSource:
     return ParquetSource(table_path(base_dir, name), schemas.SCHEMAS[name])
@@ -47,6 +50,11 @@ def alert_hwm(spark: SparkSession, base_dir: str) -> int | None:
     return high_water_mark(spark, _source(base_dir, "alerts"), "scn")
 
 
+def feeds_of(base_dir: str) -> tuple[Feed, Feed]:
+    """The alert and the case feed of a folder of Parquet tables."""
+    return [_source(base_dir, "alerts")], [_source(base_dir, "cases")]
+
+
 # --- range extraction and batches ---------------------------------------------------------------
 
 def alert_range_extract(spark: SparkSession, base_dir: str, start: int = 0,
@@ -201,24 +209,30 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.scn BETWEEN b.batch_start_scn AND b.ba
 
 # --- the incremental sync ---------------------------------------------------------------------
 
-def sync_winners(alerts: DataFrame, cases: DataFrame) -> DataFrame:
+def sync_winners(alerts: DataFrame, cases: DataFrame, batch: str | None = None) -> DataFrame:
     """Per target key, the joined alert/case pair that wins the merge.
 
-    The winner is the pair with the highest alert SCN, then case SCN, then alert id, then case
-    id.  Because that order is lexicographic with the alert's fields first, the best pair of a
-    (target key, link key) is its best alert with its link key's best case.  Both are reduced
-    first (partial aggregates), so the join is one row to one row per link key and a hot key or
-    link key never multiplies rows; the final per-key choice is again a partial ``max``.
+    The winner is the pair with the highest alert SCN, then case SCN, then alert id, then case id,
+    then ``delivery`` of the alert, if there is such a column.  With ``batch``, only rows of the same
+    batch are joined, and a later batch beats an earlier one.
+
+    Because that order is lexicographic with the alert's fields first, the best pair of a (target
+    key, link key) is its best alert with its link key's best case.  Both are reduced first (partial
+    aggregates), so the join is one row to one row per link key and a hot key or link key never
+    multiplies rows; the final per-key choice is again a partial ``max``.
     """
+    by = [batch] if batch else []
+    if "delivery" not in alerts.columns:
+        alerts = alerts.withColumn("delivery", F.lit(0))
     a = alerts.filter(F.col("common_key_column").isNotNull() & F.col("key_col").isNotNull())
-    best_alert = a.groupBy("key_col", "common_key_column").agg(
-        F.max(F.struct(F.col("scn").alias("a_scn"), "alert_id", "column1")).alias("a"))
+    best_alert = a.groupBy("key_col", "common_key_column", *by).agg(
+        F.max(F.struct(F.col("scn").alias("a_scn"), "alert_id", "delivery", "column1")).alias("a"))
     c = cases.filter(F.col("common_key_column").isNotNull())
-    best_case = c.groupBy("common_key_column").agg(
+    best_case = c.groupBy("common_key_column", *by).agg(
         F.max(F.struct(F.col("scn").alias("c_scn"), "case_id", "column2")).alias("c"))
-    pairs = best_alert.join(best_case, "common_key_column")
-    ranked = F.struct(F.col("a.a_scn"), F.col("c.c_scn"), F.col("a.alert_id"),
-                      F.col("c.case_id"), F.col("a.column1").alias("column1"),
+    pairs = best_alert.join(best_case, ["common_key_column", *by])
+    ranked = F.struct(*by, F.col("a.a_scn"), F.col("c.c_scn"), F.col("a.alert_id"),
+                      F.col("c.case_id"), F.col("a.delivery"), F.col("a.column1").alias("column1"),
                       F.col("c.column2").alias("column2"))
     best = pairs.groupBy("key_col").agg(F.max(ranked).alias("w"))
     return best.select("key_col", F.col("w.column1").alias("new_column1"),
@@ -248,72 +262,114 @@ def stamp_processed(target: DataFrame, start: int, size: int, hwm: int | None) -
     return target.withColumn("processed_scn", F.coalesce(stamp, F.col("processed_scn")))
 
 
-def _read_ranges(spark: SparkSession, base_dir: str, start: int, size: int,
-                 hwm: int | None) -> tuple[DataFrame, DataFrame]:
-    alerts = read_scn_range(spark, _source(base_dir, "alerts"), "scn", start, hwm, size)
-    cases = read_scn_range(spark, _source(base_dir, "cases"), "scn", start, hwm, size)
-    return transform_feeds(alerts, cases)
+def read_feeds(spark: SparkSession, alerts: Feed, cases: Feed, start: int, size: int,
+               hwm: int | None) -> tuple[DataFrame, DataFrame]:
+    """Both feeds in ``[start, hwm]``, read by SCN range, with their derived measures."""
+    def rows(feed: Feed) -> DataFrame:
+        return union_deliveries([read_scn_range(spark, source, "scn", start, hwm, size)
+                                 for source in feed])
+
+    return transform_feeds(rows(alerts), rows(cases))
 
 
 def read_ledger_ranges(spark: SparkSession, start: int, size: int, hwm: int | None) -> DataFrame:
     """The read ranges of a run, ``[start + k*size, min(start + (k+1)*size - 1, hwm)]``."""
-    if hwm is None or hwm < start:
-        return spark.range(0).select(F.lit(0).cast("long").alias("batch_start_scn"),
-                                     F.lit(0).cast("long").alias("batch_end_scn"))
-    n = (hwm - start) // size + 1
+    n = 0 if hwm is None or hwm < start else (hwm - start) // size + 1
     lo = F.lit(start) + F.col("id") * F.lit(size)
-    return spark.range(0, n).select(lo.alias("batch_start_scn"),
-                                    F.least(lo + F.lit(size - 1), F.lit(hwm)).alias("batch_end_scn"))
-
-
-def _range_stats(rows: DataFrame, ranges: DataFrame, job_id: str, object_name: str,
-                 when: Column) -> DataFrame:
-    """Ledger rows for ``ranges``: counts, min and max SCN of ``rows`` inside each range."""
-    counted = range_join(rows.select("scn"), "scn", ranges, "batch_start_scn", "batch_end_scn")
-    stats = counted.groupBy("batch_start_scn").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("scn").alias("min_scn"),
-        F.max("scn").alias("max_scn"))
-    out = ranges.join(stats, "batch_start_scn", "left")
-    n = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    return out.select(
+    return spark.range(0, n).select(
+        lo.alias("batch_start_scn"),
+        F.least(lo + F.lit(size - 1), F.lit(hwm or 0)).alias("batch_end_scn"))
+
+
+def ledger_rows(ranges: DataFrame, rows: DataFrame, job_id: str, object_name: str, run_id: str,
+                when: Column) -> DataFrame:
+    """One ledger row per range, from feed ``rows`` tagged with their range's ``batch_start_scn``."""
+    stats = rows.groupBy("batch_start_scn").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("scn").alias("min_scn"), F.max("scn").alias("max_scn"))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    return ranges.join(stats, "batch_start_scn", "left").select(
         F.lit(job_id).alias("job_id"), F.lit(object_name).alias("object_name"),
-        "batch_start_scn", "batch_end_scn", when.alias("batch_dttm"), n.alias("rows"),
-        "min_scn", "max_scn",
+        "batch_start_scn", "batch_end_scn", when.cast("timestamp_ntz").alias("batch_dttm"),
         F.to_json(F.struct(n.alias("rows"), "min_scn", "max_scn"),
                   {"ignoreNullFields": "false"}).alias("stats"),
-        F.when(n > 0, "done").otherwise("empty").alias("status"))
+        F.when(n > 0, "done").otherwise("empty").alias("status"),
+        n.alias("rows"), "min_scn", "max_scn", F.lit(run_id).alias("run_id"))
+
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger, rows of earlier jobs without typed statistics included."""
+    return spark.read.schema(schemas.RUN_LEDGER).parquet(path)
 
-def run_alert_case_sync(spark: SparkSession, base_dir: str, target: DataFrame, out_dir: str,
-                        start: int = 0, size: int = SIZE, job_id: str | None = None) -> str:
+
+def run_alert_case_sync(spark: SparkSession, alerts: Feed, cases: Feed, target: DataFrame,
+                        out_dir: str, start: int = 0, size: int = SIZE, *,
+                        pairs_from: int | None = None, per_batch: bool = False,
+                        hwm_query: str | None = None, job_id: str | None = None) -> str:
     """One sync run: merge the feeds into ``target`` and write a new target version.
 
+    The run covers SCNs from ``start`` to the high-water mark: the largest alert SCN, or the value of
+    ``hwm_query`` in the alerts' database.  It also pairs older rows from ``pairs_from`` on.
+    ``per_batch`` pairs only rows that share a batch of ``size`` SCNs counted from 0, with the result
+    of merging one batch after the other.  Later sources of a feed win a full tie.
+
     The new target goes to ``out_dir/target``; afterwards one ledger row per read range and feed
     is appended to ``out_dir/ledger``.
     """
-    hwm = alert_hwm(spark, base_dir)
-    alerts, cases = _read_ranges(spark, base_dir, start, size, hwm)
-    merged = merge_matched(target, sync_winners(alerts, cases))
-    stamped = stamp_processed(merged, start, size, hwm).select(*target.columns)
-    write_table_version(stamped, f"{out_dir}/target", spark)
+    marks = [high_water_mark(spark, source, "scn", hwm_query) for source in alerts]
+    hwm = max((m for m in marks if m is not None), default=None)
+    read_from = start if pairs_from is None else pairs_from
+    alert_rows, case_rows = read_feeds(spark, alerts, cases, read_from, size, hwm)
+    if per_batch:
+        winners = sync_winners(with_overlapping_batches(alert_rows, "scn", size, hwm or 0),
+                               with_overlapping_batches(case_rows, "scn", size, hwm or 0),
+                               "batch_start_scn")
+    else:
+        winners = sync_winners(alert_rows, case_rows)
+    stamped = stamp_processed(merge_matched(target, winners), start, size, hwm)
+    write_table_version(stamped.select(*target.columns), f"{out_dir}/target", spark)
+
     ranges = read_ledger_ranges(spark, start, size, hwm)
-    job = job_id or f"sync-{uuid.uuid4().hex[:12]}"
-    when = F.current_timestamp()
-    ledger = _range_stats(alerts, ranges, job, "alerts", when).unionByName(
-        _range_stats(cases, ranges, job, "cases", when))
-    ledger.write.mode("append").parquet(f"{out_dir}/ledger")
+    run_id = uuid.uuid4().hex
+    job = job_id or f"sync-{run_id[:12]}"
+
+    def ledger(rows: DataFrame, name: str) -> DataFrame:
+        tagged = rows.filter(F.col("scn") >= start).select(
+            "scn", aligned_batch_start(F.col("scn"), start, size).alias("batch_start_scn"))
+        return ledger_rows(ranges, tagged, job, name, run_id, F.current_timestamp())
+
+    (ledger(alert_rows, "alerts").unionByName(ledger(case_rows, "cases"))
+     .write.mode("append").parquet(f"{out_dir}/ledger"))
     return out_dir
 
 
-def alert_case_sync(spark: SparkSession, base_dir: str, start: int = 0,
-                    size: int = SIZE) -> DataFrame:
+def continue_alert_case_sync(spark: SparkSession, alerts: Feed, cases: Feed, out_dir: str,
+                             size: int = SIZE, **options) -> str:
+    """The next run after ``run_alert_case_sync`` into ``out_dir``, on its target and its ledger.
+
+    It starts where the ledger's coverage ends.  Pairs are sought among all rows, since an alert and
+    its case may have come in different runs: the merged columns end as one run over everything
+    would leave them.
+    """
+    start = resume_point(spark, read_ledger(spark, f"{out_dir}/ledger"), "alerts")
+    target = read_latest_version(spark, f"{out_dir}/target", schemas.SYNC_TARGET)
+    return run_alert_case_sync(spark, alerts, cases, target, out_dir, start, size, pairs_from=0,
+                               **options)
+
+
+def alert_case_sync(spark: SparkSession, base_dir: str, start: int = 0, size: int = SIZE,
+                    per_batch: bool = False) -> DataFrame:
     """Run the incremental sync into a fresh folder and return the new target."""
     out = run_folder(spark, "alert_case_sync")
     target = read_table(spark, base_dir, "sync_target")
-    run_alert_case_sync(spark, base_dir, target, out, start, size)
+    run_alert_case_sync(spark, *feeds_of(base_dir), target, out, start, size, per_batch=per_batch)
     return read_latest_version(spark, f"{out}/target")
 
 
+def alert_case_sync_per_batch(spark: SparkSession, base_dir: str, size: int = SIZE) -> DataFrame:
+    """The sync with pairs inside each SCN batch only, as if batches were merged one by one."""
+    return alert_case_sync(spark, base_dir, size=size, per_batch=True)
+
+
 _SYNC_WINNERS_CTE = f"""
 a AS (SELECT * FROM alerts WHERE scn BETWEEN 0 AND {_HWM}),
 c AS (SELECT * FROM cases WHERE scn BETWEEN 0 AND {_HWM}),
@@ -334,12 +390,32 @@ SELECT t.key_col,
 FROM sync_target t LEFT JOIN w ON t.key_col = w.key_col
 """
 
+ALERT_CASE_SYNC_PER_BATCH_SQL = f"""WITH {_OVERLAP_CTE},
+w AS (SELECT a.key_col,
+             arg_max_null(a.column1, (b.batch_start_scn, a.scn, c.scn, a.alert_id, c.case_id))
+               AS new_column1,
+             arg_max_null(c.column2, (b.batch_start_scn, a.scn, c.scn, a.alert_id, c.case_id))
+               AS new_column2
+      FROM b JOIN alerts a ON a.scn BETWEEN b.batch_start_scn AND b.batch_end_scn
+             JOIN cases c ON c.scn BETWEEN b.batch_start_scn AND b.batch_end_scn
+                         AND a.common_key_column = c.common_key_column
+      WHERE a.key_col IS NOT NULL GROUP BY a.key_col),
+p AS (SELECT t.key_col, MAX(b.batch_end_scn) AS batch_end_scn
+      FROM sync_target t JOIN b ON t.scn BETWEEN b.batch_start_scn AND b.batch_end_scn GROUP BY 1)
+SELECT t.key_col,
+       CASE WHEN w.key_col IS NOT NULL THEN w.new_column1 ELSE t.column1 END AS column1,
+       CASE WHEN w.key_col IS NOT NULL THEN w.new_column2 ELSE t.column2 END AS column2,
+       t.scn, COALESCE(p.batch_end_scn, t.processed_scn) AS processed_scn,
+       t.account_name, t.updated_ts
+FROM sync_target t LEFT JOIN w ON t.key_col = w.key_col LEFT JOIN p ON t.key_col = p.key_col
+"""
+
 
 def target_merge_audit(spark: SparkSession, base_dir: str, start: int = 0,
                        size: int = SIZE) -> DataFrame:
     """Before and after values of every target row the sync's merge touches."""
     hwm = alert_hwm(spark, base_dir)
-    alerts, cases = _read_ranges(spark, base_dir, start, size, hwm)
+    alerts, cases = read_feeds(spark, *feeds_of(base_dir), start, size, hwm)
     target = read_table(spark, base_dir, "sync_target")
     j = target.join(sync_winners(alerts, cases), "key_col")
     changed = (~F.col("column1").eqNullSafe(F.col("new_column1"))
@@ -444,43 +520,36 @@ FROM sync_target t FULL OUTER JOIN w ON t.key_col = w.key_col
 def run_audited_batches(spark: SparkSession, feed: DataFrame, out_dir: str, job_id: str,
                         object_name: str = "alerts", start: int = 0, size: int = SIZE,
                         hwm: int | None = None,
-                        transform: Callable[[DataFrame], DataFrame] | None = None,
-                        batch_time: dt.datetime | None = None) -> DataFrame:
+                        transform: Callable[[DataFrame, str], DataFrame] | None = None,
+                        batch_time: dt.datetime | None = None,
+                        ledger: str | None = None) -> DataFrame:
     """Process ``feed`` in disjoint SCN ranges and append one ledger row per range.
 
-    The caller's ``transform`` runs over the rows of all ranges at once; its result is written
-    to ``out_dir/data`` partitioned by range, in one job.  Only after that write commits are the
-    ledger rows appended to ``out_dir/ledger``.  Returns the ledger rows of this run.
+    One job processes all ranges: ``transform(rows, range_column)`` gets their rows and the name of
+    the column that tells the ranges apart.  It groups or partitions by that column what it
+    aggregates, and keeps it in its result, which goes to ``out_dir/data/run_id=<run>``.  Only after
+    that write commits are the ledger rows appended to ``ledger`` (``out_dir/ledger`` by default), so
+    results of a run that the ledger does not name are leftovers of a failure.  Returns the ledger
+    rows of this run.
     """
     if hwm is None:
-        row = feed.agg(F.max("scn")).first()
-        hwm = None if row is None else row[0]
-    ranges = disjoint_ranges(spark, start, size, hwm)
-    rid = disjoint_batch_id(F.col("scn"), start, size, hwm)
-    rows = feed.withColumn("batch_id", rid).filter(F.col("batch_id").isNotNull())
-    rows = rows.withColumn("batch_start_scn",
-                           F.lit(start) + F.col("batch_id") * F.lit(size + 1)).drop("batch_id")
-    # Range-partitioning on the SCN gives each task a run of consecutive ranges (few files per
-    # range folder) and spreads a range that holds many rows over several tasks.
-    result = (transform or (lambda df: df))(rows.repartitionByRange("scn"))
-    result.write.mode("append").partitionBy("batch_start_scn").parquet(f"{out_dir}/data")
-    stats = rows.groupBy("batch_start_scn").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("scn").alias("min_scn"),
-        F.max("scn").alias("max_scn"))
-    when = F.lit(batch_time).cast("timestamp") if batch_time else F.current_timestamp()
-    joined = ranges.join(stats, "batch_start_scn", "left")
-    n = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    ledger = joined.select(
-        F.lit(job_id).alias("job_id"), F.lit(object_name).alias("object_name"),
-        "batch_start_scn", "batch_end_scn", when.alias("batch_dttm"), n.alias("rows"),
-        "min_scn", "max_scn",
-        F.to_json(F.struct(n.alias("rows"), "min_scn", "max_scn"),
-                  {"ignoreNullFields": "false"}).alias("stats"),
-        F.when(n > 0, "done").otherwise("empty").alias("status"))
+        hwm = feed.agg(F.max("scn")).first()[0]
+    by = "batch_start_scn"
+    number = disjoint_batch_id(F.col("scn"), start, size, hwm)
+    rows = feed.withColumn(by, F.lit(start) + number * F.lit(size + 1)).filter(F.col(by).isNotNull())
+    result = transform(rows, by) if transform else rows
+    if by not in result.columns:
+        raise ValueError(f"the transform must keep the column {by}")
     run_id = uuid.uuid4().hex
-    ledger.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out_dir}/ledger")
-    written = spark.read.parquet(f"{out_dir}/ledger")
-    return written.filter(F.col("run_id") == run_id).drop("run_id")
+    result.write.parquet(f"{out_dir}/data/run_id={run_id}")
+    when = F.lit(batch_time).cast("timestamp") if batch_time else F.current_timestamp()
+    path = ledger or f"{out_dir}/ledger"
+    ledger_rows(disjoint_ranges(spark, start, size, hwm), rows, job_id, object_name, run_id,
+                when).write.mode("append").parquet(path)
+    return read_ledger(spark, path).filter(F.col("run_id") == run_id).select(
+        "job_id", "object_name", "batch_start_scn", "batch_end_scn",
+        F.col("batch_dttm").cast("timestamp").alias("batch_dttm"), "rows", "min_scn", "max_scn",
+        "stats", "status")
 
 
 def audited_alert_batches(spark: SparkSession, base_dir: str, job_id: str = "audited-alerts",
@@ -511,14 +580,14 @@ FROM st
 
 
 def covered_end(ledger: DataFrame) -> DataFrame:
-    """Per object, the end of contiguous 'done' coverage from SCN 0 (NULL when none).
+    """Per object, the end of contiguous coverage from SCN 0 (NULL when none).
 
-    Done ranges are taken in start order with a running maximum of the ends before each (the
+    Ranges that are done, or were found empty, are taken in start order with a running maximum of the ends before each (the
     segmented sequence, so a long ledger is not one task); the first range that starts more than
     one past that maximum (or after 0, for the first range) is the first hole, and coverage is
     the furthest end among the ranges before it.
     """
-    done = (ledger.filter(F.col("status") == "done")
+    done = (ledger.filter(F.col("status").isin("done", "empty"))
             .select("object_name", "batch_start_scn", "batch_end_scn").distinct())
     seq = sequence(done, "object_name", ["batch_start_scn", "batch_end_scn"],
                    maxes_before={"_reach": "batch_end_scn"})
@@ -537,19 +606,16 @@ def resume_point(spark: SparkSession, ledger: DataFrame, object_name: str) -> in
     return 0 if row is None or row["covered_end"] is None else int(row["covered_end"]) + 1
 
 
-def sync_restart_from_ledger(spark: SparkSession, base_dir: str,
-                             job_id: str = "audited-alerts-resume",
-                             size: int = SIZE) -> DataFrame:
-    """Resume the audited alert run after the last contiguous completed range of the ledger.
+def resume_audited_batches(spark: SparkSession, feed: DataFrame, ledger: str, out_dir: str,
+                           job_id: str, object_name: str = "alerts", size: int = SIZE,
+                           **options) -> DataFrame:
+    """Process the ranges after the coverage of the ledger at ``ledger``, and append them to it.
 
-    The earlier ledger is only read; this run's rows are appended to a new ledger folder.
+    Without new rows in ``feed`` nothing is appended, so it can be run after every delivery.
     """
-    ledger = read_table(spark, base_dir, "batch_ledger")
-    start = resume_point(spark, ledger, "alerts")
-    out = run_folder(spark, "sync_restart_from_ledger")
-    feed = read_table(spark, base_dir, "alerts")
-    return run_audited_batches(spark, feed, out, job_id, "alerts", start, size,
-                               hwm=alert_hwm(spark, base_dir))
+    start = resume_point(spark, read_ledger(spark, ledger), object_name)
+    return run_audited_batches(spark, feed, out_dir, job_id, object_name, start, size,
+                               ledger=ledger, **options)
 
 
 _COVER_CTE = """
@@ -667,7 +733,7 @@ FROM h WHERE rn = 1 AND extract_ts > processed_at
 def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger row counts of completed ranges against the rows the feeds hold for them now."""
     ledger = read_table(spark, base_dir, "batch_ledger").filter(F.col("status") == "done")
-    recorded = F.get_json_object("stats", "$.rows").cast("long")
+    recorded = F.get_json_object("stats", "$.rows").try_cast("long")
     ranges = ledger.groupBy("object_name", "batch_start_scn", "batch_end_scn").agg(
         F.max(F.struct("batch_dttm", recorded.alias("n"))).alias("_latest"))
     ranges = ranges.select("object_name", "batch_start_scn", "batch_end_scn",

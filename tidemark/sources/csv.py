@@ -28,7 +28,12 @@ def write_csv(df: DataFrame, folder: str) -> str:
     return folder
 
 
+def read_csv_with_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a CSV folder with the column names of its header, every column as a string."""
+    return spark.read.options(**CSV_OPTIONS).csv(folder)
+
+
 def read_csv_as_text(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read a CSV folder by its header with every column as a string."""
+    """Read a CSV folder that holds exactly ``columns``, in order, every one as a string."""
     ddl = ", ".join(f"`{c}` string" for c in columns)
     return spark.read.options(**CSV_OPTIONS).schema(ddl).csv(folder)

@@ -2,7 +2,7 @@
 
 The range predicate always runs at the source.  Over JDBC, every range becomes one ``WHERE``
 predicate of a single partitioned read (ranges are merged so that no more than
-``max_partitions`` connections are opened).  Over Parquet, the bounds reach the scan as pushed
+``max_partitions`` queries are sent; no more run at once than there are free cores).  Over Parquet, the bounds reach the scan as pushed
 filters, so row groups outside the range are skipped.
 """
 
@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_PARTITIONS = 10_000
+
 
 @dataclass(frozen=True)
 class JdbcSource:
@@ -41,8 +43,12 @@ def read_all(spark: SparkSession, source) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, source, col: str = "scn",
                     query: str | None = None) -> int | None:
-    """The run's upper SCN bound, read once: ``query``'s single value, or ``max(col)``."""
-    if isinstance(source, JdbcSource) and query:
+    """The run's upper SCN bound, read once: ``query``'s single value, or ``max(col)``.
+
+    A database computes it itself, so that only one value is transferred.
+    """
+    if isinstance(source, JdbcSource):
+        query = query or f"SELECT MAX({col}) FROM {source.table}"
         df = spark.read.jdbc(source.url, f"({query}) hwm", properties=source.properties)
         row = df.first()
         return None if row is None or row[0] is None else int(row[0])
@@ -51,7 +57,7 @@ def high_water_mark(spark: SparkSession, source, col: str = "scn",
 
 
 def range_predicates(col: str, start: int, hwm: int, size: int,
-                     max_partitions: int = 64) -> list[str]:
+                     max_partitions: int = MAX_PARTITIONS) -> list[str]:
     """Half-open SCN predicates covering ``[start, hwm]`` (the last one closed), merged so that
     there are at most ``max_partitions`` of them; each row matches exactly one."""
     if hwm < start:
@@ -71,7 +77,7 @@ def range_predicates(col: str, start: int, hwm: int, size: int,
 
 
 def read_scn_range(spark: SparkSession, source, col: str, start: int, hwm: int | None,
-                   size: int, max_partitions: int = 64) -> DataFrame:
+                   size: int, max_partitions: int = MAX_PARTITIONS) -> DataFrame:
     """Rows with ``start <= col <= hwm``, each once, filtered at the source."""
     if isinstance(source, JdbcSource):
         if hwm is None or hwm < start:
