@@ -89,6 +89,9 @@ def _grams(s):
 def test_near_duplicates_match_all_pairs(spark, data_dir):
     rows = pq.read_table(f"{data_dir}/party_addresses.parquet",
                          columns=["postal_code", "address_line_1_text"]).to_pylist()
+    rows += pq.read_table(f"{data_dir}/party_updates.parquet",
+                          columns=["street_postal_code", "street_address_1"]).rename_columns(
+        ["postal_code", "address_line_1_text"]).to_pylist()
     blocks = defaultdict(set)
     for r in rows:
         line = _norm(r["address_line_1_text"])

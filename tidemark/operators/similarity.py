@@ -38,32 +38,34 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float = 0.
     ``texts`` holds ``block`` and ``text`` columns; NULLs and texts without any gram are skipped.
     Output: ``block``, ``line_a``, ``line_b``, ``similarity``.
     """
-    # The texts are normalised once and written to the shared folder, since every later step
-    # reads them.
+    # The texts are normalised and numbered once, and written to the shared folder, since every
+    # later step reads them.  Only numbers travel with the grams.
     items = materialize(
         texts.select(F.col(block).alias("_blk"), F.col(text).alias("_t"))
         .filter(F.col("_blk").isNotNull() & F.col("_t").isNotNull()).distinct()
-        .withColumn("_g", char_grams(F.col("_t"), n))
-        .filter(F.size("_g") > 0), "similarity_items")
-    exploded = items.select("_blk", "_t", "_g", F.size("_g").alias("_n"),
-                            F.explode("_g").alias("_gram"))
+        .withColumn("_g", char_grams(F.col("_t"), n)).filter(F.size("_g") > 0)
+        .withColumn("_id", F.monotonically_increasing_id()), "similarity_items")
+    exploded = items.select("_blk", "_id", F.size("_g").alias("_n"), F.explode("_g").alias("_gram"))
     freq = exploded.groupBy("_blk", "_gram").agg(F.count(F.lit(1)).alias("_df"))
+    # A gram that one text alone has finds no partner, but still takes its place in the order.
     ranked = exploded.join(freq, ["_blk", "_gram"])
-    w = Window.partitionBy("_blk", "_t").orderBy("_df", "_gram")
+    w = Window.partitionBy("_id").orderBy("_df", "_gram")
     prefix_len = F.col("_n") - F.ceil(F.lit(threshold) * F.col("_n")) + 1
     prefixes = (ranked.withColumn("_pos", F.row_number().over(w))
-                .filter(F.col("_pos") <= prefix_len).select("_blk", "_gram", "_t", "_n", "_g"))
-    a = prefixes.select("_blk", "_gram", F.col("_t").alias("line_a"), F.col("_n").alias("_na"),
-                        F.col("_g").alias("_ga"))
-    b = prefixes.select("_blk", "_gram", F.col("_t").alias("line_b"), F.col("_n").alias("_nb"),
-                        F.col("_g").alias("_gb"))
+                .filter((F.col("_pos") <= prefix_len) & (F.col("_df") > 1))
+                .select("_blk", "_gram", "_id", "_n"))
+    a, b = (prefixes.select("_blk", "_gram", F.col("_id").alias(f"_{s}"),
+                            F.col("_n").alias(f"_n{s}")) for s in "ab")
     # Size filter: Jaccard >= t needs t * |larger| <= |smaller|.
-    cand = a.join(b, ["_blk", "_gram"]).filter(
-        (F.col("line_a") < F.col("line_b"))
-        & (F.least("_na", "_nb") >= F.lit(threshold) * F.greatest("_na", "_nb")))
-    # Each gram set rides along with its text, so verification needs no join back.
-    scored = (cand.select("_blk", "line_a", "line_b", "_ga", "_gb")
-              .dropDuplicates(["_blk", "line_a", "line_b"])
-              .withColumn("similarity", jaccard(F.col("_ga"), F.col("_gb"))))
+    pairs = a.join(b, ["_blk", "_gram"]).filter(
+        (F.col("_a") < F.col("_b"))
+        & (F.least("_na", "_nb") >= F.lit(threshold) * F.greatest("_na", "_nb"))
+    ).select("_a", "_b").distinct()
+    first, second = (items.select(F.col("_id").alias(f"_{s}"), F.col("_blk").alias(f"_blk{s}"),
+                                  F.col("_t").alias(f"_t{s}"), F.col("_g").alias(f"_g{s}"))
+                     for s in "ab")
+    scored = pairs.join(first, "_a").join(second, "_b").withColumn(
+        "similarity", jaccard(F.col("_ga"), F.col("_gb")))
     return scored.filter(F.col("similarity") >= threshold).select(
-        F.col("_blk").alias(block), "line_a", "line_b", "similarity")
+        F.col("_blka").alias(block), F.least("_ta", "_tb").alias("line_a"),
+        F.greatest("_ta", "_tb").alias("line_b"), "similarity")

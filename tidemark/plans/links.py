@@ -35,5 +35,9 @@ def near_duplicate_addresses_of(addresses: DataFrame, threshold: float = 0.8) ->
 
 
 def near_duplicate_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs of address lines with 3-gram Jaccard similarity of at least 0.8."""
-    return near_duplicate_addresses_of(read_table(spark, base_dir, "party_addresses"))
+    """Pairs of address lines, of address rows or delivered customer records, that are alike."""
+    delivered = read_table(spark, base_dir, "party_updates").select(
+        F.col("street_postal_code").alias("postal_code"),
+        F.col("street_address_1").alias("address_line_1_text"))
+    addresses = read_table(spark, base_dir, "party_addresses").select(*delivered.columns)
+    return near_duplicate_addresses_of(addresses.unionByName(delivered))

@@ -67,9 +67,15 @@ def write_table_version(df: DataFrame, folder: str, spark: SparkSession | None =
     return path
 
 
+def read_version(spark: SparkSession, folder: str, number: int,
+                 schema: str | None = None) -> DataFrame:
+    """Read one version of a table folder."""
+    return scan_parquet(spark, f"{folder.rstrip('/')}/v{number:06d}", schema)
+
+
 def read_latest_version(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Read the newest committed version of a table folder."""
     versions = table_versions(spark, folder)
     if not versions:
         raise FileNotFoundError(f"no committed version in {folder}")
-    return scan_parquet(spark, f"{folder.rstrip('/')}/v{versions[-1]:06d}", schema)
+    return read_version(spark, folder, versions[-1], schema)

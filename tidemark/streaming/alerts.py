@@ -7,23 +7,38 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.plans.sync import apply_upsert, upsert_into_table
-from tidemark.sources.tables import read_latest_version, table_versions, write_table_version
-from tidemark.streaming.runner import file_stream, run_foreach_batch
+from tidemark.sources.tables import (
+    read_latest_version,
+    read_version,
+    table_versions,
+    write_table_version,
+)
+from tidemark.streaming.runner import FILES_PER_BATCH, file_stream, run_foreach_batch
 
 
-def upsert_batch(target_folder: str):
-    """``foreachBatch`` handler applying one micro-batch of alerts to the target table folder.
+#: What the upsert remembers of each alert: its latest version.
+LATEST_SCHEMA = "alert_id bigint, scn bigint, delivery int, key_col bigint, column1 bigint"
 
-    Per target key the newest row of the batch (by SCN, then alert id) is applied if it is newer
-    than the target's row, and unknown keys are inserted; each batch is one new table version.
-    Because only newer rows win, replaying a batch changes nothing.
+
+def upsert_batch(start: DataFrame, latest_folder: str, target_folder: str):
+    """``foreachBatch`` handler that keeps the target equal to one upsert of all alerts so far.
+
+    An alert counts only in its latest version, so a version that moves it to another key takes it
+    from its old one.  The latest versions are kept as a table with one row per alert; the target is
+    the upsert of that table into ``start``, written as one new table version per batch.  Replaying
+    a batch changes neither.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        rows = batch.filter(F.col("key_col").isNotNull() & F.col("scn").isNotNull())
-        rows = rows.select("key_col", "scn", "alert_id", "column1")
-        target = read_latest_version(spark, target_folder, schemas.SYNC_TARGET)
-        write_table_version(apply_upsert(target, rows), target_folder, spark)
+        rows = batch.select(*schemas.column_names(LATEST_SCHEMA))
+        if table_versions(spark, latest_folder):
+            rows = rows.unionByName(read_latest_version(spark, latest_folder, LATEST_SCHEMA))
+        version = F.struct("scn", "delivery", "key_col", "column1")
+        latest = rows.groupBy("alert_id").agg(F.max(version).alias("v")).select("alert_id", "v.*")
+        write_table_version(latest, latest_folder, spark)
+        latest = read_latest_version(spark, latest_folder, LATEST_SCHEMA).filter(
+            F.col("key_col").isNotNull() & F.col("scn").isNotNull())
+        write_table_version(apply_upsert(start, latest), target_folder, spark)
 
     return handle
 
@@ -49,18 +64,20 @@ def run_alerts_merge_stream(spark: SparkSession, alerts_folder: str, table: str,
 
 
 def run_alerts_upsert_stream(spark: SparkSession, alerts_folder: str, target: DataFrame,
-                             out_dir: str) -> DataFrame:
-    """Upsert alerts arriving in ``alerts_folder`` into a target seeded from ``target``.
+                             out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Upsert alerts arriving in ``alerts_folder`` into a target that starts as ``target``.
 
+    Alerts may carry a number in ``delivery``; of rows equal in id and SCN, the highest counts.
     Returns the target after all available alerts are applied.
     """
     folder = f"{out_dir}/target"
     if not table_versions(spark, folder):
         write_table_version(target.select(*schemas.column_names(schemas.SYNC_TARGET)), folder,
                             spark)
-    stream = file_stream(spark, alerts_folder, schemas.ALERTS)
-    query = run_foreach_batch(stream, upsert_batch(folder), f"{out_dir}/checkpoint",
-                              "alerts_stream_upsert")
+    start = read_version(spark, folder, 1, schemas.SYNC_TARGET)
+    stream = file_stream(spark, alerts_folder, f"{schemas.ALERTS}, delivery int", files_per_batch)
+    query = run_foreach_batch(stream, upsert_batch(start, f"{out_dir}/latest_alerts", folder),
+                              f"{out_dir}/checkpoint", "alerts_stream_upsert")
     query.awaitTermination()
     return read_latest_version(spark, folder, schemas.SYNC_TARGET)
 
@@ -134,9 +151,10 @@ def latest_counts(spark: SparkSession, updates_folder: str) -> DataFrame:
                        "u.amount")
 
 
-def run_hourly_counts_stream(spark: SparkSession, alerts_folder: str, out_dir: str) -> DataFrame:
+def run_hourly_counts_stream(spark: SparkSession, alerts_folder: str, out_dir: str,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly alert counts per alert type over the stream; returns the latest counts."""
-    stream = file_stream(spark, alerts_folder, schemas.ALERTS)
+    stream = file_stream(spark, alerts_folder, schemas.ALERTS, files_per_batch)
     query = run_foreach_batch(
         stream, hourly_counts_batch(f"{out_dir}/seen", f"{out_dir}/updates"),
         f"{out_dir}/checkpoint", "alert_hourly_counts_stream")
@@ -170,10 +188,10 @@ def alert_case_pairs(alerts: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def run_alert_case_stream_join(spark: SparkSession, alerts_folder: str, cases_folder: str,
-                               out_dir: str) -> DataFrame:
+                               out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream-stream join of the two feeds into a Parquet sink; returns all pairs found."""
-    alerts = file_stream(spark, alerts_folder, schemas.ALERTS)
-    cases = file_stream(spark, cases_folder, schemas.CASES)
+    alerts = file_stream(spark, alerts_folder, schemas.ALERTS, files_per_batch)
+    cases = file_stream(spark, cases_folder, schemas.CASES, files_per_batch)
     query = (alert_case_pairs(alerts, cases).writeStream.queryName("alert_case_stream_join")
              .format("parquet").option("path", f"{out_dir}/pairs")
              .option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -9,7 +9,7 @@ from tidemark import schemas
 from tidemark.operators.history import HISTORY_ENTRY, history_messages, parse_history_messages
 from tidemark.plans.history import change_history
 from tidemark.streaming.alerts import has_data
-from tidemark.streaming.runner import file_stream, run_foreach_batch
+from tidemark.streaming.runner import FILES_PER_BATCH, file_stream, run_foreach_batch
 
 # Versions seen so far are kept in this many hash buckets of the customer id, so each
 # micro-batch reads back only the buckets of the customers it touches.
@@ -36,7 +36,7 @@ def republish_batch(addresses: DataFrame, seen_folder: str, messages_folder: str
                    .withColumn("_bucket", _bucket("customer_id")))
         batch.withColumn("_bucket", _bucket("customer_id")).write.mode("append") \
             .partitionBy("_bucket").parquet(seen_folder)
-        seen = spark.read.parquet(seen_folder)
+        seen = spark.read.schema(f"{schemas.PARTY_VERSIONS}, _bucket int").parquet(seen_folder)
         scoped = seen.join(touched, ["_bucket", "customer_id"], "left_semi").drop("_bucket")
         hist = change_history(scoped, addresses)
         empty = F.array().cast(f"array<{HISTORY_ENTRY}>")
@@ -56,9 +56,10 @@ def latest_messages(spark: SparkSession, messages_folder: str) -> DataFrame:
 
 
 def run_history_republish_stream(spark: SparkSession, versions_folder: str,
-                                 addresses: DataFrame, out_dir: str) -> DataFrame:
+                                 addresses: DataFrame, out_dir: str,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Republish histories as party versions stream in; return the latest history per customer."""
-    stream = file_stream(spark, versions_folder, schemas.PARTY_VERSIONS)
+    stream = file_stream(spark, versions_folder, schemas.PARTY_VERSIONS, files_per_batch)
     handler = republish_batch(addresses, f"{out_dir}/seen", f"{out_dir}/messages")
     query = run_foreach_batch(stream, handler, f"{out_dir}/checkpoint",
                               "history_stream_republish")

@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+#: Files that one micro-batch takes at most, so that the first one after a pause stays bounded.
+FILES_PER_BATCH = 1000
+
 
 def file_stream(spark: SparkSession, folder: str, schema: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder``, oldest first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
