@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tidemark.plans import history, party, sync
+from tidemark.plans import feeds, history, party, sync
 from tidemark.sources.tables import read_table
 
 
@@ -55,3 +55,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_typed_scan_uses_declared_schema(spark, small_dir):
     df = read_table(spark, small_dir, "party_versions")
     assert dict(df.dtypes)["record_end_ts"] == "timestamp_ntz"
+
+
+def test_latest_versions_take_one_shuffle_and_read_only_used_columns(spark, small_dir):
+    latest = _plan(feeds.alert_latest_state(spark, small_dir))
+    assert _shuffles(latest) == 1 and latest.count("Sort [") == 1
+    upserted = sync.upsert_latest_alerts(read_table(spark, small_dir, "sync_target"),
+                                         read_table(spark, small_dir, "alerts"))
+    for df in (feeds.alert_case_rollup(spark, small_dir), upserted,
+               feeds.case_disposition_summary(spark, small_dir)):
+        assert "alert_text" not in _plan(df)

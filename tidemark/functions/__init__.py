@@ -10,10 +10,10 @@ from tidemark.functions.labels import (
     address_label,
 )
 from tidemark.functions.party_type import INDIVIDUAL, ORGANIZATION, OTHER, party_kind
-from tidemark.functions.text import clean_party_number, nfc, normalize_text
+from tidemark.functions.text import clean_party_number, normalize_text
 
 __all__ = [
     "ADDRESS_TYPE_LABELS", "COMMUNICATION", "HOME", "INDIVIDUAL", "ORGANIZATION", "OTHER",
-    "REGISTERED_OFFICE", "UNKNOWN", "address_label", "clean_party_number", "nfc",
+    "REGISTERED_OFFICE", "UNKNOWN", "address_label", "clean_party_number",
     "normalize_text", "parse_iso_date", "party_kind", "strict_iso_date_valid",
 ]

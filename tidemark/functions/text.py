@@ -17,42 +17,19 @@ from pyspark.sql.types import StringType
 _SPACE_RUN = r"[ \t\n\x0b\f\r]+"
 
 
-def _normalize_series(values: pd.Series, empty_as_null: bool) -> pd.Series:
-    out = (values.str.normalize("NFC").str.replace(_SPACE_RUN, " ", regex=True)
-           .str.strip(" ").str.lower())
-    if empty_as_null:
-        out = out.mask(out == "", None)
-    return out
-
-
 @F.pandas_udf(StringType())
 def _normalize_batch(values: pd.Series) -> pd.Series:
-    return _normalize_series(values, True)
-
-
-@F.pandas_udf(StringType())
-def _normalize_keep_empty_batch(values: pd.Series) -> pd.Series:
-    return _normalize_series(values, False)
-
-
-@F.pandas_udf(StringType())
-def _nfc_batch(values: pd.Series) -> pd.Series:
-    return values.str.normalize("NFC")
-
-
-def nfc(col: Column | str) -> Column:
-    """Unicode NFC form of a string column."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _nfc_batch(c)
+    out = (values.str.normalize("NFC").str.replace(_SPACE_RUN, " ", regex=True)
+           .str.strip(" ").str.lower())
+    return out.mask(out == "", None)
 
 
-def normalize_text(col: Column | str, empty_as_null: bool = True) -> Column:
+def normalize_text(col: Column | str) -> Column:
     """NFC, white-space runs collapsed to one space, trimmed, lower-cased.
 
-    With ``empty_as_null`` an empty result becomes NULL, so blank text never matches anything.
+    An empty result becomes NULL, so blank text never matches anything.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return _normalize_batch(c) if empty_as_null else _normalize_keep_empty_batch(c)
+    return _normalize_batch(F.col(col) if isinstance(col, str) else col)
 
 
 def clean_party_number(col: Column | str) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tidemark.operators.sequence import sequence
 
 
 def distinct_rows(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
@@ -17,20 +18,11 @@ def distinct_rows(df: DataFrame, identity: list[str] | None = None) -> DataFrame
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, tie: list[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row with the highest ``order`` (NULL ranks lowest).
+    """One row per ``key``: the row with the highest ``order`` (NULL ranks lowest), then ``tie``.
 
-    Implemented as ``max`` over a struct (rank first, then the whole row), an aggregate that
-    Spark computes partially before the shuffle, so a hot key does not gather all of its rows in
-    one task.
-    Rows tied on ``order`` are broken by the ``tie`` columns and then by the whole row, so the
-    result never depends on input order.
+    Rows that tie must be copies.  This is the last row of the key's sequence: one shuffle and one
+    sort, with a hot key split over several tasks.  Columns that the caller does not use are not
+    read.
     """
-    cols = list(df.columns)
-    ranked = F.struct(
-        F.col(order).isNotNull().alias("_has_order"),
-        F.col(order).alias("_order"),
-        *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie or [])],
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
-    )
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col("_best._row")[c].alias(c) for c in cols])
+    last = sequence(df, key, [order, *(tie or [])]).filter("_last")
+    return last.select(*df.columns)

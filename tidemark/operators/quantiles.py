@@ -26,20 +26,21 @@ def nearest_rank(df: DataFrame, groups: list[str], value: str, fractions: dict[s
     NULL values are ignored.  Also returns ``n``, the number of non-NULL values.
     """
     spark = df.sparkSession
-    vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    # As one struct, groups with NULLs join like any other.
+    vals = df.select(F.struct(*groups).alias("_grp"), F.col(value).alias("_v")).filter(
+        F.col("_v").isNotNull())
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(vals.repartitionByRange(parts, *groups, "_v")
+    ranged = materialize(vals.repartitionByRange(parts, "_grp", "_v")
                          .withColumn("_pid", F.spark_partition_id()), "ranked_values")
-    cells = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+    cells = ranged.groupBy("_pid", "_grp").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
     cells = cells.withColumns({
         "_before": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
-        "n": F.sum("_cnt").over(whole),
+        "n": F.sum("_cnt").over(Window.partitionBy("_grp")),
     })
     wanted = cells.select(
-        "_pid", *groups, "_cnt", "_before", "n",
+        "_pid", "_grp", "_cnt", "_before", "n",
         F.explode(F.array(*[
             F.struct(F.lit(name).alias("_name"),
                      F.greatest(F.lit(1), F.ceil(F.lit(frac) * F.col("n")))
@@ -47,22 +48,14 @@ def nearest_rank(df: DataFrame, groups: list[str], value: str, fractions: dict[s
             for name, frac in fractions.items()])).alias("_t"))
     wanted = wanted.filter((F.col("_t._k") > F.col("_before"))
                            & (F.col("_t._k") <= F.col("_before") + F.col("_cnt")))
-    wanted = wanted.select("_pid", *groups, "n", F.col("_t._name").alias("_name"),
+    wanted = wanted.select("_pid", "_grp", "n", F.col("_t._name").alias("_name"),
                            (F.col("_t._k") - F.col("_before")).alias("_local"))
-    # One target row per (group, fraction): at most groups x fractions rows.
-    cells_needed = wanted.select("_pid", *groups).distinct()
-    rows = ranged.join(F.broadcast(cells_needed) if _small(cells_needed) else cells_needed,
-                       ["_pid", *groups])
-    local = Window.partitionBy("_pid", *groups).orderBy("_v")
+    rows = ranged.join(wanted.select("_pid", "_grp").distinct(), ["_pid", "_grp"])
+    local = Window.partitionBy("_pid", "_grp").orderBy("_v")
     ranked = rows.withColumn("_local", F.row_number().over(local))
-    picked = ranked.join(wanted, ["_pid", *groups, "_local"]).select(*groups, "n", "_name", "_v")
-    out = picked.groupBy(*groups, "n").pivot("_name", list(fractions)).agg(F.first("_v"))
-    return out
-
-
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    """True when the cell list is small enough to broadcast (counted, not estimated)."""
-    return df.limit(limit + 1).count() <= limit
+    picked = ranked.join(wanted, ["_pid", "_grp", "_local"])
+    out = picked.groupBy("_grp", "n").pivot("_name", list(fractions)).agg(F.first("_v"))
+    return out.select("_grp.*", "n", *fractions)
 
 
 def nearest_rank_of_column(df: DataFrame, value: str, fraction: float) -> object:

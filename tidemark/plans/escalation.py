@@ -1,8 +1,9 @@
 """Alert triage model: learn which alerts end up linked to a case, score the open ones.
 
-Training data are the latest versions of alerts that are no longer open; the label is whether a
-case with the alert's link key exists.  Features are known when the alert is raised: its type,
-amount, score, text length, whether it carries a link key, and when it was raised and extracted.
+Training data are alerts that are no longer open; the label is whether a case with the alert's link
+key exists.  Features come from each alert's first version, so the model sees only what was known when
+the alert was raised: its type, amount, score, text length, whether it carries a link key, and when it
+was raised and extracted.
 The model is an MLlib logistic regression, fitted and applied on the executors; open alerts get
 the predicted probability of escalation as their triage score.
 """
@@ -17,7 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.sequence import sequence
 from tidemark.plans.feeds import latest_alerts
+from tidemark.session import materialize
 from tidemark.sources.tables import read_table
 
 NUMERIC = ["amount", "amount_missing", "log_amount", "score", "score_missing", "text_len",
@@ -25,16 +28,19 @@ NUMERIC = ["amount", "amount_missing", "log_amount", "score", "score_missing", "
 
 
 def alert_features(alerts: DataFrame, cases: DataFrame) -> DataFrame:
-    """Latest alerts with model features, the normalised status and the case-link label."""
-    latest = latest_alerts(alerts)
+    """Alerts with the features of their first version, today's status and the case-link label."""
+    today = latest_alerts(alerts).select(
+        "alert_id", F.upper(F.trim("alert_status")).alias("status"),
+        F.col("common_key_column").alias("_link"))
+    first = sequence(alerts, "alert_id", ["scn"]).filter("_first").join(today, "alert_id")
     linked = (cases.filter(F.col("common_key_column").isNotNull())
-              .select("common_key_column").distinct().withColumn("_linked", F.lit(1.0)))
+              .select(F.col("common_key_column").alias("_link")).distinct()
+              .withColumn("_linked", F.lit(1.0)))
     amount = F.col("original_column_alert").cast("double")
     lag = F.timestamp_diff("SECOND", F.col("alert_ts"), F.col("extract_ts")) / F.lit(3600.0)
-    rows = latest.join(linked, "common_key_column", "left").select(
-        "alert_id", "key_col",
+    rows = first.join(linked, "_link", "left").select(
+        "alert_id", "key_col", "alert_ts", "status",
         F.upper(F.trim("alert_type")).alias("alert_type"),
-        F.upper(F.trim("alert_status")).alias("status"),
         F.coalesce(amount, F.lit(0.0)).alias("amount"),
         amount.isNull().cast("double").alias("amount_missing"),
         F.log1p(F.abs(F.coalesce(amount, F.lit(0.0)))).alias("log_amount"),
@@ -71,10 +77,12 @@ def score_open_alerts(model: PipelineModel, features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("escalation_score"))
 
 
-def held_out_auc(features: DataFrame, test_fraction: float = 0.25, seed: int = 7) -> float:
-    """Area under the ROC curve on a random held-out share of the past alerts."""
-    past = features.filter(F.col("status") != "OPEN")
-    train, test = past.randomSplit([1 - test_fraction, test_fraction], seed)
+def held_out_auc(features: DataFrame, test_fraction: float = 0.25) -> float:
+    """Area under the ROC curve on the newest share of the past alerts, trained on the older ones."""
+    past = features.filter(F.col("status") != "OPEN").withColumn(
+        "_day", F.datediff("alert_ts", F.lit("1970-01-01").cast("date")))
+    [cut] = past.approxQuantile("_day", [1 - test_fraction], 0.001)
+    train, test = past.filter(F.col("_day") < cut), past.filter(F.col("_day") >= cut)
     model = escalation_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label",
                                               rawPredictionCol="rawPrediction")
@@ -83,6 +91,6 @@ def held_out_auc(features: DataFrame, test_fraction: float = 0.25, seed: int = 7
 
 def alert_escalation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the triage model on past alerts and return the scored open alerts."""
-    features = alert_features(read_table(spark, base_dir, "alerts"),
-                              read_table(spark, base_dir, "cases")).cache()
+    features = materialize(alert_features(read_table(spark, base_dir, "alerts"),
+                                          read_table(spark, base_dir, "cases")), "alert_features")
     return score_open_alerts(fit_escalation_model(features), features)

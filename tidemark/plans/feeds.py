@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.graph import component_sizes, connected_components
 from tidemark.operators.quantiles import nearest_rank
+from tidemark.session import materialize
 from tidemark.sources.tables import read_table
 
 
@@ -193,10 +194,12 @@ def hot_key_report(spark: SparkSession, base_dir: str, top: int = 20) -> DataFra
     alerts = _alerts(spark, base_dir)
     total = alerts.agg(F.count(F.lit(1)).alias("_n"))
     leaders = key_counts(alerts).orderBy(F.desc("alert_rows"), F.asc("key_col")).limit(top)
-    target = read_table(spark, base_dir, "sync_target").select(
-        "key_col", F.lit(True).alias("_in"))
-    # Both broadcast sides are bounded: one total row, and ``top`` leader rows.
-    ranked = F.broadcast(leaders).join(total, how="cross").join(target, "key_col", "left")
+    # Every broadcast side is bounded: one total row, or at most ``top`` keys.
+    target = (read_table(spark, base_dir, "sync_target").select("key_col")
+              .join(F.broadcast(leaders.select("key_col")), "key_col", "left_semi")
+              .withColumn("_in", F.lit(True)))
+    ranked = leaders.join(F.broadcast(total), how="cross").join(F.broadcast(target), "key_col",
+                                                                "left")
     w = F.row_number().over(Window.orderBy(F.desc("alert_rows"), F.asc("key_col")))
     return ranked.select(
         w.cast("int").alias("rank"), "key_col", "alert_rows",
@@ -236,12 +239,13 @@ HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM alerts)
 
 def extraction_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds from alert time to extraction per alert type and month: median, p95, max."""
-    alerts = _alerts(spark, base_dir).dropDuplicates()
+    alerts = _alerts(spark, base_dir).select(
+        "alert_id", "scn", "alert_type", "alert_ts", "extract_ts").distinct()
     # Difference of the wall-clock values, independent of the session time zone.
     lag = F.timestamp_diff("MICROSECOND", F.col("alert_ts"), F.col("extract_ts")) / F.lit(1e6)
-    rows = alerts.select(F.upper(F.trim("alert_type")).alias("alert_type"),
-                         F.trunc(F.to_date("alert_ts"), "month").alias("month"),
-                         lag.alias("lag_s"))
+    rows = materialize(alerts.select(F.upper(F.trim("alert_type")).alias("alert_type"),
+                                     F.trunc(F.to_date("alert_ts"), "month").alias("month"),
+                                     lag.alias("lag_s")), "extraction_lags")
     maxes = rows.groupBy("alert_type", "month").agg(F.count(F.lit(1)).alias("rows"),
                                                     F.max("lag_s").alias("max_lag_s"))
     ranks = nearest_rank(rows, ["alert_type", "month"], "lag_s",
