@@ -35,8 +35,8 @@ from tidemark.session import materialize
 HASHES, BANDS, ROWS, BITS = 256, 40, 6, 2
 _PER_WORD = 64 // BITS
 _WORDS = HASHES // _PER_WORD
-#: Shingles of one block of a loose group: 32 MB as hashes.
-BLOCK_SHINGLES = 4_000_000
+#: Shingles of one block of a loose group: 8 MB as hashes, some ten times that while two are compared.
+BLOCK_SHINGLES = 1_000_000
 #: Texts of one block, which bounds the matrix of their intersections to 64 MB.
 BLOCK_TEXTS = 2_000
 #: Classes this like their bucket's smallest id join its loose group without further comparison.
