@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import sequence
+from tidemark.operators.sequence import in_segments, segment_bounds, sequence
 
 
 def _made_up(spark, n_hot=400):
@@ -60,3 +60,31 @@ def test_sequence_with_two_key_columns(spark):
     a = sorted(map(tuple, got.select("k", "g", "scn", "ts", "prev_line").collect()), key=repr)
     b = sorted(map(tuple, want.collect()), key=repr)
     assert a == b
+
+
+def test_segments_follow_the_rows_of_a_key(spark):
+    # Made-up order values: a NULL key with 5,000 rows, a third of them tied, and a small key.
+    rows = [(None, float(i if i % 3 else 600)) for i in range(5000)] + [("small", 1.0)] * 20
+    probe = spark.createDataFrame(rows, "k string, _v double").select(
+        F.struct("k").alias("_key"), "_v")
+    levels = segment_bounds(probe, 50, grid=8)
+    assert len(levels) > 1
+    cut = probe.withColumn("_seg", F.lit(0).cast("long"))
+    for bounds in levels:
+        cut = in_segments(cut.join(bounds, ["_key", "_seg"], "left"), grid=8)
+    parts = sorted(map(tuple, cut.groupBy("_key.k", "_seg").agg(
+        F.count(F.lit(1)), F.min("_v"), F.max("_v")).filter("k is null").drop("k").collect()))
+    assert sum(n for _, n, _, _ in parts) == 5000
+    assert all(n <= 50 or low == high for _, n, low, high in parts)
+    assert all(a[3] < b[2] for a, b in zip(parts, parts[1:]))
+    assert cut.filter("_key.k = 'small'").select("_seg").distinct().count() == 1
+
+
+def test_null_key_is_split_like_any_other(spark):
+    df = _made_up(spark).withColumn("k", F.nullif("k", F.lit("hot")))
+    got = sequence(df, "k", ["ts", "scn"], lags=["line"], hot_rows=5, grid=8)
+    w = Window.partitionBy("k").orderBy("ts", "scn")
+    want = df.select("k", "scn", "ts", F.lag("line").over(w).alias("prev_line"))
+    a = sorted(map(tuple, got.select("k", "scn", "ts", "prev_line").collect()), key=repr)
+    b = sorted(map(tuple, want.collect()), key=repr)
+    assert a == b

@@ -6,9 +6,10 @@ a third of the table becomes one enormous task.  Here each key is cut into conse
 
 1. rows per key are counted in a fixed-seed sample (all rows for small thresholds); keys above
    ``hot_rows`` rows are hot, however many there are;
-2. for hot keys, approximate quantiles of the first ordering value in the same sample give
-   ``grid`` segment bounds, written to the shared folder; rows with the same first ordering value
-   share a segment and segments follow the order;
+2. approximate quantiles of the first ordering value in the same sample cut each hot key into
+   segments, as many as its row count asks for; segments that are still too large are cut again.
+   The bounds are written to the shared folder.  Rows with the same first ordering value share a
+   segment, and segments follow the order;
 3. windows run per (key, segment); for every other key the single segment is the whole key;
 4. per hot (key, segment), the first and last rows and the segment totals are aggregated; a
    window over that small table finds, for
@@ -30,6 +31,7 @@ from tidemark.session import materialize
 
 HOT_ROWS_CONF = "spark.tidemark.sequence.hotKeyRows"
 DEFAULT_HOT_ROWS = 2_000_000
+# Quantiles taken in one pass over a key or segment; larger keys take further passes.
 GRID = 256
 # Hot keys are found in a sample of this share of the rows when the threshold is at least
 # SAMPLE_ABOVE_ROWS; below that (small data, tests) every row is counted.
@@ -57,6 +59,46 @@ def order_value(col: Column, kind: str) -> Column:
     return F.coalesce(v.cast("double"), F.lit(float("-inf")))
 
 
+def segment_bounds(probe: DataFrame, hot_rows: int, fraction: float = 1.0,
+                   grid: int = GRID) -> list[DataFrame]:
+    """Bounds that cut every key above ``hot_rows`` rows into segments of at most that many.
+
+    ``probe`` is a ``fraction`` of the rows, as ``_key`` and ``_v`` (see ``order_value``).  Each
+    table of the result cuts the segments that the one before it left too large, up to ``grid``
+    ways, so their number grows with the logarithm of the largest key.  Rows with equal ``_v``
+    are never parted.  The list is empty when no key is hot.
+    """
+    probe = probe.withColumn("_seg", F.lit(0).cast("long"))
+    part = ["_key", "_seg"]
+    fractions = [i / grid for i in range(1, grid)]
+    levels = []
+    while True:
+        large = probe.groupBy(*part).agg(
+            (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
+            (F.min("_v") < F.max("_v")).alias("_divisible"),
+        ).filter((F.col("_n") > hot_rows) & F.col("_divisible"))
+        if large.limit(1).count() == 0:
+            return levels
+        # Every ``_step``-th quantile gives segments of about half the allowed size.
+        step = F.greatest(F.lit(1), F.floor(F.lit(grid * hot_rows / 2) / F.col("_n")))
+        quantiles = (probe.join(large.select(*part, step.alias("_step")), part)
+                     .groupBy(*part, "_step")
+                     .agg(F.percentile_approx("_v", fractions, 10 * grid).alias("_b")))
+        chosen = F.filter("_b", lambda b, i: (i + 1) % F.col("_step") == 0)
+        bounds = materialize(quantiles.select(*part, F.array_distinct(chosen).alias("_b")),
+                             "sequence_bounds")
+        levels.append(bounds)
+        probe = in_segments(probe.join(bounds, part), grid)
+
+
+def in_segments(rows: DataFrame, grid: int = GRID) -> DataFrame:
+    """Renumber ``_seg`` by the bounds ``_b``: a value that is a bound has a segment of its own."""
+    below = F.size(F.filter("_b", lambda b: b < F.col("_v")))
+    up_to = F.size(F.filter("_b", lambda b: b <= F.col("_v")))
+    inner = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(below + up_to)
+    return rows.withColumn("_seg", F.col("_seg") * (2 * grid) + inner).drop("_b")
+
+
 def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: list[str] = (),
              leads: list[str] = (), running_sums: dict[str, str] | None = None,
              running_maxes: dict[str, str] | None = None,
@@ -74,14 +116,6 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     tie-breakers.  ``sample_fraction`` overrides the share of rows sampled to find hot keys.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if len(keys) > 1:
-        packed = df.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
-        out = sequence(packed, "_key", order, lags=lags, leads=leads, running_sums=running_sums,
-                       running_maxes=running_maxes, maxes_before=maxes_before,
-                       dedupe_on=dedupe_on, hot_rows=hot_rows, grid=grid,
-                       sample_fraction=sample_fraction)
-        return out.drop("_key")
-    key = keys[0]
     running_sums = running_sums or {}
     running_maxes = running_maxes or {}
     maxes_before = maxes_before or {}
@@ -89,28 +123,25 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     value = order_value(F.col(order[0]), first_kind)
     threshold = _hot_rows(df, hot_rows)
 
-    # Hot keys and their segment bounds come from a sample when the threshold is large: a key
-    # above it appears thousands of times in a 1% sample.  The bounds are written to the shared
-    # folder, so every task (and every retry) assigns rows to the same segments.
+    # A key above a large threshold appears thousands of times in a 1% sample.  The bounds are
+    # written to the shared folder, so every task (and every retry) assigns rows to the same
+    # segments.
     fraction = sample_fraction or (1.0 if threshold < SAMPLE_ABOVE_ROWS else SAMPLE_FRACTION)
     probe = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
-    probe = probe.select(key, value.alias("_v"))
-    counts = probe.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") / F.lit(fraction) > threshold)
-    if hot.limit(1).count() == 0:
-        return _plain(df, key, order, lags, leads, running_sums, running_maxes, maxes_before,
+    # As a struct, keys with NULLs join like any other.
+    packed = F.struct(*[F.col(k) for k in keys]).alias("_key")
+    levels = segment_bounds(probe.select(packed, value.alias("_v")), threshold, fraction, grid)
+    if not levels:
+        return _plain(df, keys, order, lags, leads, running_sums, running_maxes, maxes_before,
                       dedupe_on)
-    fractions = [i / grid for i in range(1, grid)]
-    # One row of grid numbers per hot key; the planner broadcasts it when it is small.
-    bounds = materialize(
-        probe.join(hot.select(key), key, "left_semi")
-        .groupBy(key).agg(F.percentile_approx("_v", fractions, 10 * grid).alias("_b")),
-        "sequence_bounds")
-    seg = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_b", lambda b: b < F.col("_v"))))
-    tagged = (df.withColumn("_v", value).join(bounds, key, "left")
-              .withColumn("_seg", seg.cast("int"))
-              .withColumn("_hot", F.col("_b").isNotNull()).drop("_b", "_v"))
+    # One row of bounds per hot key or segment; the planner broadcasts them when they are few.
+    tagged = df.select("*", packed, value.alias("_v"), F.lit(0).cast("long").alias("_seg"))
+    for level, bounds in enumerate(levels):
+        tagged = tagged.join(bounds, ["_key", "_seg"], "left")
+        if level == 0:
+            tagged = tagged.withColumn("_hot", F.col("_b").isNotNull())
+        tagged = in_segments(tagged, grid)
+    tagged, key = tagged.drop("_v"), "_key"
     if dedupe_on is not None:
         tagged, order = _drop_adjacent_copies(tagged, [key, "_seg"], order, list(dedupe_on))
 
@@ -166,7 +197,7 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
         **{o: F.greatest(F.col(f"_mb_{o}"), F.col(f"_cmb_{o}")) for o in maxes_before},
     }
     seq = seq.withColumns(out)
-    drop = ["_seg", "_hot", "_rn", "_is_last_in_seg", "_before", "_after",
+    drop = ["_key", "_seg", "_hot", "_rn", "_is_last_in_seg", "_before", "_after",
             *[f"_lag_{c}" for c in lags], *[f"_lead_{c}" for c in leads],
             *[f"_rs_{o}" for o in running_sums], *[f"_rm_{o}" for o in running_maxes],
             *[f"_carry_{o}" for o in running_sums], *[f"_cmax_{o}" for o in running_maxes],
@@ -174,12 +205,12 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     return seq.drop(*drop)
 
 
-def _plain(df: DataFrame, key: str, order: list[str], lags, leads, running_sums, running_maxes,
+def _plain(df: DataFrame, keys: list[str], order: list[str], lags, leads, running_sums, running_maxes,
            maxes_before, dedupe_on) -> DataFrame:
     """The same columns from one window per key (no key is large enough to need splitting)."""
     if dedupe_on is not None:
-        df, order = _drop_adjacent_copies(df, [key], order, list(dedupe_on))
-    w = Window.partitionBy(key).orderBy(*order)
+        df, order = _drop_adjacent_copies(df, keys, order, list(dedupe_on))
+    w = Window.partitionBy(*keys).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumns({
