@@ -30,6 +30,11 @@ def test_flagship_shuffles_versions_once(spark, small_dir):
     assert "Python" not in plan
 
 
+def test_runs_of_versions_shuffle_and_sort_once(spark, small_dir):
+    plan = _plan(party.history_compaction(spark, small_dir))
+    assert _shuffles(plan) == 1
+
+
 def test_range_reads_push_scn_bounds_into_the_scan(spark, small_dir):
     hwm = sync.alert_hwm(spark, small_dir)
     alerts, _ = sync.read_feeds(spark, *sync.feeds_of(small_dir), 0, 100_000, hwm)

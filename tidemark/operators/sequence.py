@@ -99,12 +99,33 @@ def in_segments(rows: DataFrame, grid: int = GRID) -> DataFrame:
     return rows.withColumn("_seg", F.col("_seg") * (2 * grid) + inner).drop("_b")
 
 
+def find_segments(df: DataFrame, key: str | list[str], first_order: str,
+                  hot_rows: int | None = None, grid: int = GRID,
+                  sample_fraction: float | None = None) -> list[DataFrame]:
+    """``segment_bounds`` of the hot keys of ``df``, for ``segments`` of ``sequence``.
+
+    Jobs that order the same rows more than once find them once, on the table they read.
+    """
+    threshold = _hot_rows(df, hot_rows)
+    # A key above a large threshold appears thousands of times in a 1% sample.
+    fraction = sample_fraction or (1.0 if threshold < SAMPLE_ABOVE_ROWS else SAMPLE_FRACTION)
+    probe = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
+    value = order_value(F.col(first_order), dict(df.dtypes)[first_order])
+    return segment_bounds(probe.select(_packed(key), value.alias("_v")), threshold, fraction, grid)
+
+
+def _packed(key: str | list[str]) -> Column:
+    """The key columns as one struct: keys with NULLs join like any other."""
+    return F.struct(*([key] if isinstance(key, str) else key)).alias("_key")
+
+
 def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: list[str] = (),
              leads: list[str] = (), running_sums: dict[str, str] | None = None,
              running_maxes: dict[str, str] | None = None,
              maxes_before: dict[str, str] | None = None, dedupe_on: list[str] | None = None,
              hot_rows: int | None = None, grid: int = GRID,
-             sample_fraction: float | None = None) -> DataFrame:
+             sample_fraction: float | None = None,
+             segments: list[DataFrame] | None = None) -> DataFrame:
     """Add sequence columns over each key's rows in ``order`` (ascending, NULLs first).
 
     ``key`` is a column name or a list of them.  Adds ``_first`` / ``_last`` (no previous / next
@@ -113,7 +134,8 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     including the current one; ``maxes_before`` gives the maximum over the rows before it.
     ``dedupe_on`` drops rows equal on (key, *dedupe_on) first; those columns must identify
     copies, which always share the first ordering value.  They are appended to ``order`` as
-    tie-breakers.  ``sample_fraction`` overrides the share of rows sampled to find hot keys.
+    tie-breakers.  ``sample_fraction`` overrides the share of rows sampled to find hot keys;
+    ``segments`` gives them as ``find_segments`` found them with the same ``grid``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     running_sums = running_sums or {}
@@ -121,21 +143,15 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     maxes_before = maxes_before or {}
     first_kind = dict(df.dtypes)[order[0]]
     value = order_value(F.col(order[0]), first_kind)
-    threshold = _hot_rows(df, hot_rows)
-
-    # A key above a large threshold appears thousands of times in a 1% sample.  The bounds are
-    # written to the shared folder, so every task (and every retry) assigns rows to the same
-    # segments.
-    fraction = sample_fraction or (1.0 if threshold < SAMPLE_ABOVE_ROWS else SAMPLE_FRACTION)
-    probe = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
-    # As a struct, keys with NULLs join like any other.
-    packed = F.struct(*[F.col(k) for k in keys]).alias("_key")
-    levels = segment_bounds(probe.select(packed, value.alias("_v")), threshold, fraction, grid)
+    # The bounds are written to the shared folder, so every task (and every retry) assigns rows to
+    # the same segments.
+    levels = segments if segments is not None else find_segments(
+        df, keys, order[0], hot_rows, grid, sample_fraction)
     if not levels:
         return _plain(df, keys, order, lags, leads, running_sums, running_maxes, maxes_before,
                       dedupe_on)
     # One row of bounds per hot key or segment; the planner broadcasts them when they are few.
-    tagged = df.select("*", packed, value.alias("_v"), F.lit(0).cast("long").alias("_seg"))
+    tagged = df.select("*", _packed(keys), value.alias("_v"), F.lit(0).cast("long").alias("_seg"))
     for level, bounds in enumerate(levels):
         tagged = tagged.join(bounds, ["_key", "_seg"], "left")
         if level == 0:

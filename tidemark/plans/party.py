@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.party_type import party_kind
 from tidemark.functions.text import clean_party_number, normalize_text
 from tidemark.operators.changes import changed_vs_previous, flag_changes, flag_superseded
-from tidemark.operators.sequence import sequence
+from tidemark.operators.sequence import find_segments, sequence
 from tidemark.operators.classify import (
     classify_default_org,
     classify_mailing_fallback,
@@ -465,11 +465,13 @@ def _islands(versions: DataFrame, cols: list[str]) -> DataFrame:
     Equality is NULL-safe.  The run number is a running count of run starts in version order
     (a second ordered pass), and runs are then aggregated per (customer, run).
     """
-    seq = version_sequence(versions, lags=cols)
+    segments = find_segments(versions, CUSTOMER, VERSION_ORDER[0])
+    seq = version_sequence(versions, lags=cols, segments=segments)
     starts = F.col("_first") | changed_vs_previous(cols, null_safe=True)
     tagged = seq.withColumn("_start", starts.cast("int")).drop(
         "_first", "_last", *[f"prev_{c}" for c in cols])
-    runs = sequence(tagged, CUSTOMER, VERSION_ORDER, running_sums={"_run": "_start"})
+    runs = sequence(tagged, CUSTOMER, VERSION_ORDER, running_sums={"_run": "_start"},
+                    segments=segments)
     return runs.drop("_first", "_last")
 
 
