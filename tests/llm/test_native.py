@@ -101,6 +101,15 @@ def test_weak_parts_are_reported_only_together(spark):
     assert got == {0: [], 1: ["user", "token"], 2: [], 3: ["endpoint", "token"], 4: []}
 
 
+def test_access_id_is_linked_to_a_secret_written_as_an_assignment(spark):
+    # Both credentials are made up for the test.
+    access, secret = "AKIA" + "Q7" * 8, "wZx9Kq2Lm/8Np4Rt6Vw1Yb+c3Df5Gh7Jk9Mn2Pq4"
+    text = f"AWS_ACCESS_KEY_ID={access} AWS_SECRET_ACCESS_KEY={secret}"
+    row = secrets.find_secrets(docs(spark, [(1, text, None)])).first()
+    assert [text[s["start"]:s["end"]] for s in row.base] == [access]
+    assert [text[s["start"]:s["end"]] for s in row.linked] == [secret]
+
+
 def test_mix_meets_its_targets_and_smaller_budgets_are_contained(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "b", None, "tiny"][min(i % 16, 3)]) for i in range(4000)]
     rows += [(9000, None, "a"), (None, "x y", "b"), (9001, "", "empty")]

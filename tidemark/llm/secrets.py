@@ -29,8 +29,8 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
           r"""([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: 20 or more characters with a letter and a digit, not part of a longer word.
-TOKEN = (r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+#: 20 or more characters with a letter and a digit, not part of a longer word; ``NAME=`` may precede.
+TOKEN = (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
          r"[A-Za-z0-9+/_-]{20,}+={0,2}")
 USER = (r"""(?i)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?"""
         r"""[A-Za-z0-9._@+-]{3,}""")
