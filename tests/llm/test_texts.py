@@ -216,3 +216,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert surrogates._luhn(digits(got[None, 3])) == 0
     assert got[502, 0] is None and got[503, 0] == "nothing here"
     assert got[504, 2].split()[1].endswith("ва")
+
+
+def test_phones_in_any_grouping_and_people_of_many_names_are_found():
+    phones = ["+14155552671", "+44 7911 123456", "+49 170 1234567", "4155552671", "(415) 5552671",
+              "+33 6 12 34 56 78", "+1 (017) 555-7713", "0170/1234567"]
+    for phone in phones:
+        digits = "".join(c for c in phone if c.isdigit())
+        assert surrogates.find(f"Call {phone}, please") == [(5, 5 + len(phone), "phone", digits)]
+    assert len(surrogates.find("4155552671 4155552672")) == 2
+    for figures in ("3.14159265358", "0.12345678 0.23456789", "1 2 3 4 5 6 7 8 9", "0.123 0.456 0.789"):
+        assert surrogates.find(figures) == []
+    for name in ("Priya Raman", "Wolfgang Brandt", "Jose Ortega", "JOSÉ ORTEGA", "Семен Орлов",
+                 "Robin Keller", "İbrahim Demir"):
+        assert [k.split("-")[0] for _, _, k, _ in surrogates.find(f"Then {name} left")] == [
+            "given", "family"]
+    names = [surrogates._plain(n) for group in surrogates.GIVEN.values() for n in group]
+    assert len(names) == len(set(names)) > 1000

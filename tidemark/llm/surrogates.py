@@ -21,35 +21,47 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.given_names import GIVEN
 from tidemark.session import materialize
 
-#: Common given names by script and gender.
-GIVEN = {
-    ("latin", "f"): ("Alice", "Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucia", "Maria",
-                     "Marie", "Sarah", "Sofia"),
-    ("latin", "m"): ("Carlos", "Daniel", "David", "James", "John", "Louis", "Martin", "Michael",
-                     "Paul", "Peter", "Robert", "Thomas"),
-    ("cyrillic", "f"): ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана",
-                        "Татьяна"),
-    ("cyrillic", "m"): ("Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Пётр",
-                        "Сергей"),
-}
 #: Consonants and vowels that make up invented family names.
 SOUNDS = {"latin": ("bdfghjklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрстф", "аеиоу")}
 
-_PLACE = {n.lower(): (k, n) for k, names in GIVEN.items() for n in names}
-_GIVEN = "|".join(n for names in GIVEN.values() for n in names)
+
+def _plain(name: str) -> str:
+    """A Latin name in lower case without accents; a Cyrillic one with е for ё."""
+    name = name.lower().replace("ё", "е").replace("ı", "i").replace("ł", "l")
+    return name if "а" <= name[0] <= "я" else "".join(
+        c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
+
+
+def _any_of(words: set[str]) -> str:
+    """A pattern for any of the words that reads common beginnings once."""
+    rest: dict[str, set[str]] = {}
+    for w in words - {""}:
+        rest.setdefault(w[0], set()).add(w[1:])
+    options = "|".join(re.escape(c) + _any_of(r) for c, r in sorted(rest.items()))
+    return f"(?:{options}){'?' if '' in words else ''}" if options else ""
+
+
+_PLACE = {_plain(n): (k, n) for k, names in GIVEN.items() for n in names}
+_GIVEN = _any_of({n.lower() for names in GIVEN.values() for n in names} | _PLACE.keys())
+#: A phone number has 8 to 15 digits in any grouping.  Without a leading plus, groups after the first
+#: have two digits or more and decimal fractions don't count, so that lists of figures stay.
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<number>(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
-    r"|(?P<phone>(?<![\w.])\+?\(?\d{1,4}(?:[ .()/-]{1,2}\d{2,5}){2,5}(?!\w))"
+    r"|(?P<phone>(?<![\w.])(?:\+\(?\d(?:[ .()/-]{0,2}\d){7,14}"
+    r"|(?!\d+\.\d{6,}(?![\d.]))\(?\d(?:\d|[ .()/-]{1,2}\d(?=\d)){7,14})(?!\w))"
     rf"|(?P<name>\b(?i:{_GIVEN})\ [^\W\d_][^\W\d_]+\b)")
 
 
@@ -65,11 +77,11 @@ def find(text: str) -> list[tuple[int, int, str, str]]:
             given, family = value.split(" ")
             if not family[0].isupper():
                 continue
-            (script, gender), _ = _PLACE[given.lower()]
-            found.append((m.start(), m.start() + len(given), "given", given.lower()))
+            if _plain(given) not in _PLACE:
+                continue
+            (script, gender), name = _PLACE[_plain(given)]
+            found.append((m.start(), m.start() + len(given), "given", name.lower()))
             families.setdefault(family.lower(), f"family-{script}-{gender}")
-        elif kind == "phone" and not 8 <= sum(c.isdigit() for c in value) <= 15:
-            continue
         else:
             canonical = value.lower() if kind in ("email", "ip") else re.sub(r"\D", "", value)
             found.append((m.start(), m.end(), kind, canonical))
@@ -98,13 +110,18 @@ def _luhn(digits: str) -> int:
     return sum(p - 9 * (p > 9) for p in pairs) % 10
 
 
+@lru_cache
+def _successors(group: tuple[str, str], key: bytes) -> dict[str, str]:
+    """The key puts the group's names in a circle; each is replaced by the next."""
+    ring = sorted((n.lower() for n in GIVEN[group]),
+                  key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
+    return dict(zip(ring, ring[1:] + ring[:1]))
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The candidate that the key draws for a canonical value."""
     if kind == "given":
-        group, name = _PLACE[value]
-        # The key puts the group's names in a circle; each is replaced by the next.
-        ring = sorted(GIVEN[group], key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
-        return ring[(ring.index(name) + 1) % len(ring)].lower()
+        return _successors(_PLACE[_plain(value)][0], key)[value]
     draw = _draws(key, kind, value, attempt)
     if kind.startswith("family"):
         _, script, gender = kind.split("-")
