@@ -13,14 +13,11 @@ from tidemark.llm import decontaminate, mixing, near_duplicates, token_files, to
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
-#: Documents are rejected when toxicity is more likely than not.
-REJECT_FROM = 0.5
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, finds toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return docs.filter(model.scores(F.col("text")) < REJECT_FROM)
+    return docs.filter(model.scores(F.col("text")) < toxicity.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

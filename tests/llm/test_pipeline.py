@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from tidemark.llm import toxicity
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
@@ -32,3 +33,17 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert kept[1] - kept[2] == {1000}
     assert kept[2] - kept[3] == {1001}
     assert corpus_pipeline.run(spark, folder).columns == ["doc_id", "start", "n_tokens", "crc32"]
+
+
+def test_documents_that_are_probably_toxic_are_dropped_below_even_odds(spark, tmp_path):
+    # Made-up words: two in five texts with "grumbly" are toxic, all with "snorkhead", no others.
+    rows = [(i, f"{['plain', 'grumbly', 'snorkhead'][min(i % 8, 2) if i % 8 < 3 else 0]} words")
+            for i in range(2000)]
+    labels = [(i, int("snorkhead" in t or "grumbly" in t and i // 8 % 5 < 2)) for i, t in rows]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert 0.3 <= model.score("grumbly words") < 0.5
+    kept = corpus_pipeline.reject_toxic(spark, docs, str(tmp_path)).select("text").distinct()
+    assert [r.text for r in kept.collect()] == ["plain words"]

@@ -21,8 +21,6 @@ from tidemark.llm import (
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
-#: Documents that score this much or more count as toxic.
-TOXIC_FROM = 0.3
 #: The token that ends a document.
 END_OF_TEXT = 2
 
@@ -56,7 +54,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels)
     return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
                        model.scores(F.col("text")).alias("score")).withColumn(
-        "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+        "predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
 
 
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:

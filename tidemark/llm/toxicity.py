@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
+#: Texts that score this much or more count as toxic.
+TOXIC_FROM = 0.3
 #: Names of groups of people; each line lists terms that can stand for one another.
 GROUPS = (
     ("women", "men"),
