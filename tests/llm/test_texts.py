@@ -122,6 +122,21 @@ def test_benchmark_items_are_found_within_their_budget(spark):
     assert decontaminate.contaminated_documents(docs(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_repeated_phrases_in_an_item_do_not_hide_its_edited_copy():
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    # Pieces 0 and 3 of six are equal; the text has one edit in each of the pieces 0 to 2.
+    phrase = letters(16)
+    item = phrase + letters(34) + phrase + letters(34)
+    cut = [a for a, _ in decontaminate.pieces(item, 5)]
+    assert item[cut[0]:cut[1]] == item[cut[3]:cut[4]]
+    text = list(item)
+    for at in cut[:3]:
+        text[at + 8] = "z"
+    matcher = decontaminate.Matcher([(1, item)], 0.05)
+    assert [h[:2] for h in matcher.hits("".join(text))] == [(1, 3)]
+
+
 def test_toxicity_learns_insults_and_not_groups(spark):
     rng = random.Random(4)
     rows, labels = [], []

@@ -97,23 +97,32 @@ class Matcher:
         text = normalise(text)
         if not self.items or not text:
             return []
-        best: dict[int, tuple[int, int]] = {}
-        tried: dict[int, int] = {}
+        # Stretches of the text that may hold an item; those that overlap are compared as one.
+        near: dict[int, list[tuple[int, int]]] = {}
         for last, (length, owners) in self.automaton.iter(text):
             for n, at in owners:
                 _, item, budget = self.items[n]
                 begin = last + 1 - length - at - budget
                 stop = begin + len(item) + 2 * budget
-                # Further pieces of an occurrence that was compared already.
-                if stop <= tried.get(n, -1) or n in best and best[n][0] == 0:
-                    continue
-                # A little longer than needed, so that the next pieces fall inside.
-                tried[n] = stop + budget
+                found = near.setdefault(n, [])
+                while found and begin <= found[-1][1]:
+                    before = found.pop()
+                    begin, stop = min(begin, before[0]), max(stop, before[1])
+                found.append((begin, stop))
+        hits = []
+        for n, stretches in sorted(near.items()):
+            item_id, item, budget = self.items[n]
+            best = budget + 1, 0
+            for begin, stop in stretches:
                 begin = max(0, begin)
-                edits, end = best_match(item, text[begin:stop + budget])
-                if edits <= budget and (n not in best or edits < best[n][0]):
-                    best[n] = edits, begin + end
-        return [(self.items[n][0], edits, end) for n, (edits, end) in sorted(best.items())]
+                edits, end = best_match(item, text[begin:stop])
+                if edits < best[0]:
+                    best = edits, begin + end
+                if not edits:
+                    break
+            if best[0] <= budget:
+                hits.append((item_id, *best))
+        return hits
 
 
 def benchmark_hits(text: Column, items: DataFrame, error_rate: float = 0.05,
