@@ -35,16 +35,16 @@ def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
     live = materialize(tree.select("id", "parent", *values), "tree")
     while True:
         children = live.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
-            F.count(F.lit(1)).alias("_n"), F.max("id").alias("_child"))
+            F.count(F.lit(1)).alias("_degree"), F.max("id").alias("_child"))
         state = materialize(live.join(children, "id", "left"), "tree_children")
-        inner, single = state.agg(F.count("_n"), F.count_if(F.col("_n") == 1)).first()
+        inner, single = state.agg(F.count("_degree"), F.count_if(F.col("_degree") == 1)).first()
         if inner == 0:
             raked.append(state.select("id", *values))
             break
-        rest = state.filter(F.coalesce(F.col("_n"), F.lit(0)) != 1)
-        gains = rest.filter(F.col("_n").isNull())
+        rest = state.filter(F.coalesce(F.col("_degree"), F.lit(0)) != 1)
+        gains = rest.filter(F.col("_degree").isNull())
         if single:
-            links = _follow_chains(state.filter(F.col("_n") == 1), values)
+            links = _follow_chains(state.filter(F.col("_degree") == 1), values)
             chains.append(links.select("id", "_end", *values))
             # The lower end of a chain moves up to where the chain hung, and the chain's values go
             # there as well.
@@ -54,20 +54,20 @@ def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
             rest = rest.join(moved, "id", "left").withColumn(
                 "parent", F.when(F.col("_moved"), F.col("_up")).otherwise(F.col("parent")))
             rest = materialize(rest.drop("_up", "_moved"), "tree_compressed")
-            gains = rest.filter(F.col("_n").isNull()).select("parent", *values).unionByName(
+            gains = rest.filter(F.col("_degree").isNull()).select("parent", *values).unionByName(
                 tops.select("parent", *values))
-        raked.append(rest.filter(F.col("_n").isNull()).select("id", *values))
+        raked.append(rest.filter(F.col("_degree").isNull()).select("id", *values))
         gained = gains.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
-            *[F.sum(v).alias(f"_{v}") for v in values])
-        live = rest.filter(F.col("_n").isNotNull()).join(gained, "id", "left").select(
-            "id", "parent", *[(F.col(v) + F.coalesce(F.col(f"_{v}"), F.lit(0))).alias(v)
+            *[F.sum(v).alias(f"_sum_{v}") for v in values])
+        live = rest.filter(F.col("_degree").isNotNull()).join(gained, "id", "left").select(
+            "id", "parent", *[(F.col(v) + F.coalesce(F.col(f"_sum_{v}"), F.lit(0))).alias(v)
                               for v in values])
     totals = raked
     for links in reversed(chains):
         below = reduce(DataFrame.unionByName, totals).select(
-            F.col("id").alias("_end"), *[F.col(v).alias(f"_{v}") for v in values])
+            F.col("id").alias("_end"), *[F.col(v).alias(f"_sum_{v}") for v in values])
         totals = [*totals, materialize(links.join(below, "_end").select(
-            "id", *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values]), "tree_chains")]
+            "id", *[(F.col(v) + F.col(f"_sum_{v}")).alias(v) for v in values]), "tree_chains")]
     return reduce(DataFrame.unionByName, totals)
 
 
@@ -83,10 +83,10 @@ def _follow_chains(single: DataFrame, values: list[str]) -> DataFrame:
         F.col("_inside").isNull().alias("_top"), F.lit(True).alias("_open")), "tree_links")
     while True:
         onward = links.select(F.col("id").alias("_end"), F.col("_end").alias("_next"),
-                              F.col("_open").alias("_more"), *[F.col(v).alias(f"_{v}") for v in values])
+                              F.col("_open").alias("_more"), *[F.col(v).alias(f"_sum_{v}") for v in values])
         links = materialize(links.join(onward, "_end", "left").select(
             "id", "parent", F.coalesce("_next", "_end").alias("_end"),
-            *[(F.col(v) + F.coalesce(F.col(f"_{v}"), F.lit(0))).alias(v) for v in values],
+            *[(F.col(v) + F.coalesce(F.col(f"_sum_{v}"), F.lit(0))).alias(v) for v in values],
             "_top", F.coalesce("_more", F.lit(False)).alias("_open")), "tree_links")
         if links.filter("_open").isEmpty():
             return links.drop("_open")
