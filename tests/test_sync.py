@@ -8,7 +8,7 @@ from tests.compare import assert_same
 from tests.conftest import duck_for
 from tidemark import schemas
 from tidemark.plans import sync as s
-from tidemark.sources.jdbc import JdbcSource, ParquetSource, high_water_mark
+from tidemark.sources.jdbc import JdbcSource, ParquetSource, high_water_mark, read_scn_range
 from tidemark.sources.tables import read_latest_version, read_table, table_path
 
 CASES = [
@@ -51,13 +51,25 @@ def test_restarts_continue_the_ledger_they_read(spark, data_dir, tmp_path):
     added = assert_same(got.select(*AUDIT_COLUMNS), duck_for(data_dir),
                         s.SYNC_RESTART_FROM_LEDGER_SQL)
     assert s.read_ledger(spark, ledger).count() == earlier.count() + added
-    assert s.resume_audited_batches(spark, alerts, ledger, out, "again").count() == 0
+    again = lambda feed, job: s.resume_audited_batches(spark, feed, ledger, out, job,
+                                                       statuses=s.FINISHED)
+    assert again(alerts, "again").count() == 0
 
     more = alerts.unionByName(read_table(spark, data_dir, "alert_updates"))
-    first = s.resume_audited_batches(spark, more, ledger, out, "next").orderBy("batch_start_scn")
+    first = again(more, "next").orderBy("batch_start_scn")
     assert first.first()["batch_start_scn"] == s.alert_hwm(spark, data_dir) + 1
 
 
+def test_empty_ranges_cover_only_where_asked(spark):
+    # Made-up ledger for the test.
+    ledger = spark.createDataFrame(
+        [("alerts", 0, 100, "done"), ("alerts", 101, 200, "empty"), ("alerts", 201, 300, "done")],
+        "object_name string, batch_start_scn bigint, batch_end_scn bigint, status string")
+    assert s.covered_end(ledger).collect() == [("alerts", 100)]
+    assert s.resume_point(spark, ledger, "alerts") == 101
+    assert s.resume_point(spark, ledger, "alerts", s.FINISHED) == 301
+
+
 def test_transform_works_on_each_range(spark, tmp_path):
     # Made-up feed for the test: two ranges of 10 SCNs with rows, an empty one between them.
     feed = spark.createDataFrame([(1, 5), (9, 6), (25, 7)], "scn bigint, amount bigint")
@@ -75,13 +87,18 @@ def test_transform_works_on_each_range(spark, tmp_path):
         s.run_audited_batches(spark, feed, out, "j", transform=lambda rows, _: rows.select("scn"))
 
 
-def test_next_run_merges_like_one_run_over_everything(spark, data_dir, tmp_path):
+def test_next_run_reads_new_rows_and_merges_like_one_run(spark, data_dir, tmp_path, monkeypatch):
     alerts, cases = s.feeds_of(data_dir)
-    both = [*alerts, ParquetSource(table_path(data_dir, "alert_updates"), schemas.ALERTS)]
+    delivery = ParquetSource(table_path(data_dir, "alert_updates"), schemas.ALERTS)
     target = read_table(spark, data_dir, "sync_target")
-    s.run_alert_case_sync(spark, alerts, cases, target, str(tmp_path / "two"))
-    s.continue_alert_case_sync(spark, both, cases, str(tmp_path / "two"))
-    s.run_alert_case_sync(spark, both, cases, target, str(tmp_path / "one"))
+    s.run_alert_case_sync(spark, alerts, cases, target, str(tmp_path / "two"), continued=True)
+    read = []
+    monkeypatch.setattr(s, "read_scn_range", lambda spark, source, col, start, *rest: (
+        read.append((source, start)), read_scn_range(spark, source, col, start, *rest))[1])
+    s.continue_alert_case_sync(spark, alerts, cases, str(tmp_path / "two"), deliveries=[delivery])
+    after = s.alert_hwm(spark, data_dir) + 1
+    assert read == [(alerts[0], after), (cases[0], after), (delivery, 0)]
+    s.run_alert_case_sync(spark, [*alerts, delivery], cases, target, str(tmp_path / "one"))
     two, one = (read_latest_version(spark, str(tmp_path / run / "target")).select(
         "key_col", "column1", "column2") for run in ("two", "one"))
     assert _sorted_rows(two) == _sorted_rows(one)

@@ -6,8 +6,10 @@ range.  All ranges are read, joined and merged in one distributed job, and the n
 written once as a new table version; ledger rows are appended only after the data they describe
 is committed.  A stopped run resumes from the ledger.
 
-An alert and its case may arrive in different runs.  ``continue_alert_case_sync`` therefore pairs all
-rows up to the new high-water mark, and stamps and records only the new ranges.
+An alert and its case may arrive in different runs.  Runs that are to be continued therefore save the
+few columns of alerts and cases that can still win a pair; ``continue_alert_case_sync`` reads only rows
+above the last high-water mark and pairs them with those.  ``sync_runs`` does so for rows that arrive in
+any order, and rewrites only the parts of the target that change.
 """
 
 from __future__ import annotations
@@ -209,8 +211,8 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.scn BETWEEN b.batch_start_scn AND b.ba
 
 # --- the incremental sync ---------------------------------------------------------------------
 
-def sync_winners(alerts: DataFrame, cases: DataFrame, batch: str | None = None) -> DataFrame:
-    """Per target key, the joined alert/case pair that wins the merge.
+def ranked_winners(alerts: DataFrame, cases: DataFrame, batch: str | None = None) -> DataFrame:
+    """Per target key, the joined alert/case pair that wins the merge, as ``w``: larger wins.
 
     The winner is the pair with the highest alert SCN, then case SCN, then alert id, then case id,
     then ``delivery`` of the alert, if there is such a column.  With ``batch``, only rows of the same
@@ -234,9 +236,18 @@ def sync_winners(alerts: DataFrame, cases: DataFrame, batch: str | None = None)
     ranked = F.struct(*by, F.col("a.a_scn"), F.col("c.c_scn"), F.col("a.alert_id"),
                       F.col("c.case_id"), F.col("a.delivery"), F.col("a.column1").alias("column1"),
                       F.col("c.column2").alias("column2"))
-    best = pairs.groupBy("key_col").agg(F.max(ranked).alias("w"))
-    return best.select("key_col", F.col("w.column1").alias("new_column1"),
-                       F.col("w.column2").alias("new_column2"))
+    return pairs.groupBy("key_col").agg(F.max(ranked).alias("w"))
+
+
+def winner_values(winners: DataFrame) -> DataFrame:
+    """What the winning pairs write into the target."""
+    return winners.select("key_col", F.col("w.column1").alias("new_column1"),
+                          F.col("w.column2").alias("new_column2"))
+
+
+def sync_winners(alerts: DataFrame, cases: DataFrame, batch: str | None = None) -> DataFrame:
+    """The values of ``ranked_winners``."""
+    return winner_values(ranked_winners(alerts, cases, batch))
 
 
 def merge_matched(target: DataFrame, winners: DataFrame) -> DataFrame:
@@ -301,28 +312,56 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RUN_LEDGER).parquet(path)
 
 
+def best_alerts(alerts: DataFrame) -> DataFrame:
+    """Per target key and link key, the alert that any winning pair of the two would have."""
+    rows = alerts.filter("key_col IS NOT NULL AND common_key_column IS NOT NULL AND scn >= 0")
+    return rows.groupBy("key_col", "common_key_column").agg(
+        F.max(F.struct("scn", "alert_id", "delivery", "column1")).alias("a")).select(
+        "key_col", "common_key_column", "a.*")
+
+
+def best_cases(cases: DataFrame, hwm: int | None) -> DataFrame:
+    """Per link key, the best case up to ``hwm``, and all later ones: they may pair in a later run."""
+    mark = F.lit(-1 if hwm is None else hwm)
+    rows = cases.filter("common_key_column IS NOT NULL AND scn >= 0")
+    return rows.groupBy("common_key_column", F.greatest("scn", mark).alias("_from")).agg(
+        F.max(F.struct("scn", "case_id", "column2")).alias("c")).select("common_key_column", "c.*")
+
+
 def run_alert_case_sync(spark: SparkSession, alerts: Feed, cases: Feed, target: DataFrame,
-                        out_dir: str, start: int = 0, size: int = SIZE, *,
-                        pairs_from: int | None = None, per_batch: bool = False,
+                        out_dir: str, start: int = 0, size: int = SIZE, *, deliveries: Feed = (),
+                        per_batch: bool = False, continued: bool = False,
                         hwm_query: str | None = None, job_id: str | None = None) -> str:
     """One sync run: merge the feeds into ``target`` and write a new target version.
 
-    The run covers SCNs from ``start`` to the high-water mark: the largest alert SCN, or the value of
-    ``hwm_query`` in the alerts' database.  It also pairs older rows from ``pairs_from`` on.
-    ``per_batch`` pairs only rows that share a batch of ``size`` SCNs counted from 0, with the result
-    of merging one batch after the other.  Later sources of a feed win a full tie.
+    The run reads SCNs from ``start`` to the high-water mark: the largest alert SCN, or the value of
+    ``hwm_query`` in the alerts' database.  ``deliveries`` are further alert sources that no run has
+    read yet; they are read from 0 on, and win a full tie.  ``per_batch`` pairs only rows that share a
+    batch of ``size`` SCNs counted from 0, with the result of merging one batch after the other.
+
+    A ``continued`` run saves the alerts and cases that can still win a pair in ``out_dir/saved``, and
+    pairs the new rows with what earlier runs saved there.
 
     The new target goes to ``out_dir/target``; afterwards one ledger row per read range and feed
     is appended to ``out_dir/ledger``.
     """
-    marks = [high_water_mark(spark, source, "scn", hwm_query) for source in alerts]
+    marks = [high_water_mark(spark, source, "scn", hwm_query) for source in [*alerts, *deliveries]]
     hwm = max((m for m in marks if m is not None), default=None)
-    read_from = start if pairs_from is None else pairs_from
-    alert_rows, case_rows = read_feeds(spark, alerts, cases, read_from, size, hwm)
+    alert_rows, case_rows = read_feeds(spark, alerts, cases, start, size, hwm)
+    if deliveries:
+        number = F.col("delivery") + F.lit(len(alerts))
+        late = _derived_alerts(union_deliveries(
+            [read_scn_range(spark, source, "scn", 0, hwm, size) for source in deliveries]))
+        alert_rows = alert_rows.unionByName(late.withColumn("delivery", number))
     if per_batch:
         winners = sync_winners(with_overlapping_batches(alert_rows, "scn", size, hwm or 0),
                                with_overlapping_batches(case_rows, "scn", size, hwm or 0),
                                "batch_start_scn")
+    elif continued:
+        best_alerts(alert_rows).write.mode("append").parquet(f"{out_dir}/saved/alerts")
+        best_cases(case_rows, hwm).write.mode("append").parquet(f"{out_dir}/saved/cases")
+        winners = sync_winners(spark.read.parquet(f"{out_dir}/saved/alerts"),
+                               spark.read.parquet(f"{out_dir}/saved/cases"))
     else:
         winners = sync_winners(alert_rows, case_rows)
     stamped = stamp_processed(merge_matched(target, winners), start, size, hwm)
@@ -344,15 +383,15 @@ def run_alert_case_sync(spark: SparkSession, alerts: Feed, cases: Feed, target:
 
 def continue_alert_case_sync(spark: SparkSession, alerts: Feed, cases: Feed, out_dir: str,
                              size: int = SIZE, **options) -> str:
-    """The next run after ``run_alert_case_sync`` into ``out_dir``, on its target and its ledger.
+    """The next run after a ``continued`` one into ``out_dir``, on its target and its ledger.
 
-    It starts where the ledger's coverage ends.  Pairs are sought among all rows, since an alert and
-    its case may have come in different runs: the merged columns end as one run over everything
+    It reads the feeds from where the ledger's coverage ends, and new ``deliveries`` whole.  An alert
+    and its case may have come in different runs: the merged columns end as one run over everything
     would leave them.
     """
-    start = resume_point(spark, read_ledger(spark, f"{out_dir}/ledger"), "alerts")
+    start = resume_point(spark, read_ledger(spark, f"{out_dir}/ledger"), "alerts", FINISHED)
     target = read_latest_version(spark, f"{out_dir}/target", schemas.SYNC_TARGET)
-    return run_alert_case_sync(spark, alerts, cases, target, out_dir, start, size, pairs_from=0,
+    return run_alert_case_sync(spark, alerts, cases, target, out_dir, start, size, continued=True,
                                **options)
 
 
@@ -579,15 +618,15 @@ FROM st
 """
 
 
-def covered_end(ledger: DataFrame) -> DataFrame:
+def covered_end(ledger: DataFrame, statuses: tuple[str, ...] = ("done",)) -> DataFrame:
     """Per object, the end of contiguous coverage from SCN 0 (NULL when none).
 
-    Ranges that are done, or were found empty, are taken in start order with a running maximum of the ends before each (the
-    segmented sequence, so a long ledger is not one task); the first range that starts more than
+    Ranges with one of ``statuses`` are taken in start order with a running maximum of the ends
+    before each (the segmented sequence, so a long ledger is not one task); the first range that starts more than
     one past that maximum (or after 0, for the first range) is the first hole, and coverage is
     the furthest end among the ranges before it.
     """
-    done = (ledger.filter(F.col("status").isin("done", "empty"))
+    done = (ledger.filter(F.col("status").isin(*statuses))
             .select("object_name", "batch_start_scn", "batch_end_scn").distinct())
     seq = sequence(done, "object_name", ["batch_start_scn", "batch_end_scn"],
                    maxes_before={"_reach": "batch_end_scn"})
@@ -600,20 +639,26 @@ def covered_end(ledger: DataFrame) -> DataFrame:
     return covered.groupBy("object_name").agg(F.max("batch_end_scn").alias("covered_end"))
 
 
-def resume_point(spark: SparkSession, ledger: DataFrame, object_name: str) -> int:
+#: Runs that continue a ledger needn't repeat ranges that a run found empty.
+FINISHED = ("done", "empty")
+
+
+def resume_point(spark: SparkSession, ledger: DataFrame, object_name: str,
+                 statuses: tuple[str, ...] = ("done",)) -> int:
     """Where a stopped run resumes: one past the covered end, or 0."""
-    row = covered_end(ledger.filter(F.col("object_name") == object_name)).first()
+    row = covered_end(ledger.filter(F.col("object_name") == object_name), statuses).first()
     return 0 if row is None or row["covered_end"] is None else int(row["covered_end"]) + 1
 
 
 def resume_audited_batches(spark: SparkSession, feed: DataFrame, ledger: str, out_dir: str,
                            job_id: str, object_name: str = "alerts", size: int = SIZE,
-                           **options) -> DataFrame:
+                           statuses: tuple[str, ...] = ("done",), **options) -> DataFrame:
     """Process the ranges after the coverage of the ledger at ``ledger``, and append them to it.
 
-    Without new rows in ``feed`` nothing is appended, so it can be run after every delivery.
+    ``statuses`` tells which ranges count as covered.  With ``FINISHED``, nothing is appended without
+    new rows in ``feed``, so it can be run after every delivery.
     """
-    start = resume_point(spark, read_ledger(spark, ledger), object_name)
+    start = resume_point(spark, read_ledger(spark, ledger), object_name, statuses)
     return run_audited_batches(spark, feed, out_dir, job_id, object_name, start, size,
                                ledger=ledger, **options)
 
