@@ -54,14 +54,21 @@ def _any_of(words: set[str]) -> str:
 
 _PLACE = {_plain(n): (k, n) for k, names in GIVEN.items() for n in names}
 _GIVEN = _any_of({n.lower() for names in GIVEN.values() for n in names} | _PLACE.keys())
+#: Dates, years one after the other, and figures in groups of three look like phone numbers.
+_DATE = "(?:" + "|".join(rf"\d{{4}}{x}\d\d?{x}\d\d?|\d\d?{x}\d\d?{x}(?:\d{{4}}|\d\d)" for x in (
+    "-", r"\.", "/")) + r"|(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01]))(?![-./]?\d)"
+_YEARS = r"(?:(?:1[0-9]|20)\d\d(?:[ ./-]{1,3}|(?!\d)))+(?!\d)"
+_FIGURE = r"[1-9]\d{0,2}(?:(?: \d{3})+|(?:\.\d{3})+|(?:,\d{3})+)(?![ .()/-]{0,2}\d)"
 #: A phone number has 8 to 15 digits in any grouping.  Without a leading plus, groups after the first
-#: have two digits or more and decimal fractions don't count, so that lists of figures stay.
+#: have two digits or more, and decimal fractions don't count, so that lists of figures stay.  Numbers
+#: that could as well be figures in groups of three count only with a plus or a leading zero.
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
-    r"|(?P<number>(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
+    rf"|(?P<number>(?<![\w.])(?!{_YEARS})" r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
     r"|(?P<phone>(?<![\w.])(?:\+\(?\d(?:[ .()/-]{0,2}\d){7,14}"
-    r"|(?!\d+\.\d{6,}(?![\d.]))\(?\d(?:\d|[ .()/-]{1,2}\d(?=\d)){7,14})(?!\w))"
+    rf"|(?<!\d[-/])(?!{_DATE}|{_YEARS}|{_FIGURE})"
+    r"(?!\d+\.\d{6,}(?![\d.]))\(?\d(?:\d|[ .()/-]{1,2}\d(?=\d)){7,14})(?!\w))"
     rf"|(?P<name>\b(?i:{_GIVEN})\ [^\W\d_][^\W\d_]+\b)")
 
 
@@ -139,8 +146,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
                           letters[next(draw) % 26] if c.isalpha() else c for c in local)
         extra = "".join(letters[next(draw) % 26] for _ in range(max(0, 6 + attempt - len(changed))))
         return f"{changed}{extra}@example.{domain.rpartition('.')[2]}"
-    # The first digit tells the country or issuer.
-    digits = value[0] + "".join(str(next(draw) % 10) for _ in value[1:])
+    # The first digit tells the country or issuer; where its numbers run out, it changes as well.
+    digits = (value[0] if attempt < 4 else str(1 + next(draw) % 9)) + "".join(str(next(draw) % 10) for _ in value[1:])
     if kind == "number" and _luhn(value) == 0:
         digits = digits[:-1] + "0"
         digits = digits[:-1] + str((10 - _luhn(digits)) % 10)
