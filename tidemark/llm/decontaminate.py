@@ -6,7 +6,7 @@ all items in one pass over a document; around each hit, Myers' bit-parallel algo
 smallest edit distance of the whole item to any part of the document.
 
 Both sides are compared as lower-case words joined by single blanks, so case, punctuation and line
-breaks don't count.  Items and documents that are NULL or have no words match nothing.  Repeated
+breaks don't count.  An item is made of whole words.  Items and documents that are NULL or have no words match nothing.  Repeated
 items and documents are each reported.
 
 Benchmarks are small next to a corpus, but not assumed so: items are read in parts of at most
@@ -81,7 +81,8 @@ class Matcher:
     """Finds the items of one part in normalised documents."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, t, edit_budget(len(t), error_rate)) for i, t in items if t]
+        # Blanks around an item and a text keep items from matching inside longer words.
+        self.items = [(i, f" {t} ", edit_budget(len(t), error_rate)) for i, t in items if t]
         self.automaton = ahocorasick.Automaton()
         owners: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
@@ -97,6 +98,7 @@ class Matcher:
         text = normalise(text)
         if not self.items or not text:
             return []
+        text = f" {text} "
         # Stretches of the text that may hold an item; those that overlap are compared as one.
         near: dict[int, list[tuple[int, int]]] = {}
         for last, (length, owners) in self.automaton.iter(text):
@@ -121,7 +123,7 @@ class Matcher:
                 if not edits:
                     break
             if best[0] <= budget:
-                hits.append((item_id, *best))
+                hits.append((item_id, best[0], max(0, best[1] - 2)))
         return hits
 
 
