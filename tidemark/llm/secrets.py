@@ -41,6 +41,8 @@ KINDS = ("assign", "access", "hex", "token", "user", "endpoint")
 BASE = KINDS[:3]
 SECRETS = ("assign", "hex", "token")
 IDENTIFIERS = ("access", "user", "endpoint")
+#: Matches that are walked together.
+BLOCK = 250
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -55,18 +57,21 @@ def match_spans(text: Column, pattern: str, kind: str, value_group: int | None =
     pieces = F.transform(F.arrays_zip(between.alias("gap"), found.alias("hit"), value.alias("value")),
                          lambda p: F.struct(p["gap"].alias("gap"), F.length(p["hit"]).alias("hit"),
                                             F.length(p["value"]).alias("value")))
+    span = lambda at, p: F.struct((at + p["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                                  (at + p["gap"] + p["hit"]).alias("end"))
+    step = lambda acc, p: F.struct(
+        (acc["at"] + p["gap"] + F.coalesce(p["hit"], F.lit(0))).alias("at"),
+        F.when(p["hit"].isNotNull() & (p["value"] >= least),
+               F.concat(acc["spans"], F.array(span(acc["at"], p)))).otherwise(acc["spans"]).alias("spans"))
+    # Adding to an array copies it, so spans are gathered in blocks: texts may have very many.
+    none = F.array().cast(SPAN)
+    blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK)),
+                         lambda i: F.slice(pieces, i, BLOCK))
     walked = F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + p["gap"] + F.coalesce(p["hit"], F.lit(0))).alias("at"),
-            F.when(p["hit"].isNotNull() & (p["value"] >= least), F.concat(
-                acc["spans"], F.array(F.struct(
-                    (acc["at"] + p["gap"]).alias("start"),
-                    F.lit(KINDS.index(kind)).alias("rank"),
-                    (acc["at"] + p["gap"] + p["hit"]).alias("end")))))
-            .otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
+        blocks, F.array(F.struct(F.lit(0).alias("at"), none.alias("spans"))),
+        lambda done, block: F.concat(done, F.array(F.aggregate(
+            block, F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans")), step))),
+        lambda done: F.flatten(F.transform(done, lambda d: d["spans"])))
     return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPAN))
 
 
