@@ -10,7 +10,7 @@ import re
 import uuid
 from collections import Counter
 
-from tidemark.llm import exact_dedup, mixing, secrets, url_filter
+from tidemark.llm import exact_dedup, mixing, queries, secrets, url_filter
 
 DOCS = "doc_id long, text string, source string, kept string, size string"
 
@@ -151,3 +151,23 @@ def test_take_repeats_rows_with_all_columns(spark):
 def test_digest_is_that_of_the_text(spark):
     row = exact_dedup.text_digests(docs(spark, [(1, "é", None)])).first()
     assert bytes(row.digest) == hashlib.sha256("é".encode()).digest()
+
+
+def test_a_text_with_very_many_secrets_is_scanned_whole(spark):
+    # Made-up access ids, 21 characters apart.
+    text = "AKIA" + "A" * 16 + " "
+    found = secrets.find_secrets(docs(spark, [(1, text * 30_000, None)])).first()
+    assert [(s.start, s.end) for s in found.base] == [(21 * i, 21 * i + 20) for i in range(30_000)]
+
+
+def test_equal_documents_of_both_deliveries_have_one_owner(spark, tmp_path):
+    texts = ["a", None, "b", "", "a", "c", "a", "A", "a"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    groups = {}
+    for i, t in enumerate(texts):
+        groups.setdefault(t or "", []).append(i)
+    expected = {(i, max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest())
+                for t, g in groups.items() for i in g}
+    got = queries.exact_duplicate_documents(spark, str(tmp_path)).collect()
+    assert len(got) == len(texts) and {tuple(r) for r in got} == expected

@@ -122,6 +122,12 @@ def test_benchmark_items_are_found_within_their_budget(spark):
     assert decontaminate.contaminated_documents(docs(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_items_are_found_as_whole_words_only():
+    matcher = decontaminate.Matcher([(1, "art"), (2, "the end")], 0.05)
+    assert matcher.hits("We start; he smarts") == []
+    assert matcher.hits("Art, the END") == [(1, 0, 3), (2, 0, 11)]
+
+
 def test_repeated_phrases_in_an_item_do_not_hide_its_edited_copy():
     rng = random.Random(8)
     letters = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
@@ -242,6 +248,9 @@ def test_phones_in_any_grouping_and_people_of_many_names_are_found():
     assert len(surrogates.find("4155552671 4155552672")) == 2
     for figures in ("3.14159265358", "0.12345678 0.23456789", "1 2 3 4 5 6 7 8 9", "0.123 0.456 0.789"):
         assert surrogates.find(figures) == []
+    for text in ("The 1914-1918 war ended; see 2024-01-31 and 10 000 000 people.", "1/2/2020, 31.12.1999",
+                 "2024-01-31 2024-02-01 10:15:00", "1998 1999 2000 2001", "1.234.567,89", "on 20240131"):
+        assert surrogates.find(text) == []
     for name in ("Priya Raman", "Wolfgang Brandt", "Jose Ortega", "JOSÉ ORTEGA", "Семен Орлов",
                  "Robin Keller", "İbrahim Demir"):
         assert [k.split("-")[0] for _, _, k, _ in surrogates.find(f"Then {name} left")] == [

@@ -18,7 +18,7 @@ from tidemark.llm import (
     token_files,
     toxicity,
 )
-from tidemark.session import run_folder
+from tidemark.session import materialize, run_folder
 from tidemark.sources.tables import read_table
 
 #: The token that ends a document.
@@ -95,12 +95,25 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which of equal documents stays, decided by a new digest index."""
+    """Which of equal documents stays, decided by a digest index that gets them in two deliveries.
+
+    The upper half of the ids comes first, so that the largest id of each text owns it; of the second
+    delivery, the index takes only texts that it lacks.
+    """
     index = exact_dedup.DigestIndex(spark, f"digest_index_{uuid.uuid4().hex}",
                                     run_folder(spark, "digest_index"))
-    found = exact_dedup.deduplicate(read_table(spark, base_dir, "documents"), index)
-    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept",
-                        F.lower(F.hex("digest")).alias("text_sha256"))
+    digests = materialize(exact_dedup.text_digests(read_table(spark, base_dir, "documents")),
+                          "text_digests")
+    middle = digests.agg(F.percentile_approx("id", 0.5)).first()[0]
+    upper = F.coalesce(F.col("id") >= F.lit(middle), F.lit(False))
+    index.add(digests.filter(upper))
+    index.add(digests.filter(~upper))
+    sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
+    owners = index.rows().select("digest", "keep_id").join(sizes, "digest")
+    return digests.join(owners, "digest").select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size",
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
