@@ -40,6 +40,9 @@ KNOWN_UNITS = 1_000_000
 #: Characters that never share a token with a letter before them.
 PUNCTUATION = ".,!$%&*#|:;?)\"\n"
 
+#: How byte-level vocabularies write a blank.
+BLANK = "\u0120"
+
 #: White space before a blank: the two may share a token.
 _WIDE_GAP = re.compile(r"\s ")
 
@@ -82,52 +85,67 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[0] == BLANK]] = True
+        #: Ids of units that a blank precedes, the blank included, and of others.
         self.known: dict[str, bytes] = {}
+        self.other: dict[str, bytes] = {"": b""}
 
     @staticmethod
-    def units(text: str) -> list[str]:
+    def units(text: str) -> tuple[str, list[str]]:
+        """What stands before the first blank, and the units that begin with a blank, without it."""
         first, *rest = text.split(" ")
         if not _WIDE_GAP.search(text):
-            return [first, *[" " + part for part in rest]] if first else [" " + p for p in rest]
-        out = [first] if first else []
+            return first, rest
+        out = [first]
         for part in rest:
-            if out and not out[-1][-1].isspace():
-                out.append(" " + part)
-            elif out:
-                out[-1] += " " + part
+            if len(out) == 1 and not first or not out[-1][-1:].isspace() and out[-1]:
+                out.append(part)
             else:
-                out.append(" " + part)
-        return out
+                out[-1] += " " + part
+        return out[0], out[1:]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > KNOWN_UNITS:
             self.known.clear()
         split = [self.units(t) for t in texts]
-        new = {u for us in split for u in us} - self.known.keys()
+        new = set(itertools.filterfalse(self.known.__contains__,
+                                        set().union(*[units for _, units in split])))
         # A word and the punctuation after it are apart too; most new units are known words.
         parts = {}
         for unit in new:
             word = unit.rstrip(PUNCTUATION)
             if word and word != unit and word[-1] < "\u0250" and word[-1].isalpha():
                 parts[unit] = word, unit[len(word):]
-        self._learn(new - parts.keys())
-        self._learn({p for pair in parts.values() for p in pair} - self.known.keys())
+        self._learn({u for u in new if u not in parts}.union(
+            w for w, _ in parts.values() if w not in self.known), self.known, " ")
+        self._learn({f for f, _ in split if f not in self.other}.union(
+            e for _, e in parts.values() if e not in self.other), self.other, "")
         for unit, (word, end) in parts.items():
-            self.known[unit] = self.known[word] + self.known[end]
-        return [b"".join(map(self.known.__getitem__, us)) for us in split]
-
-    def _learn(self, units: set[str]) -> None:
-        # Words that are one pre-token each go in one call, which tells each token's word.
-        plain = {u for u in units if u[0] == " " and u[1:].isalpha() and max(u) < "\u0250"}
+            self.known[unit] = self.known[word] + self.other[end]
+        found = [b"".join([self.other[first], *map(self.known.__getitem__, units)])
+                 for first, units in split]
+        if len(self.other) > KNOWN_UNITS:
+            self.other = {"": b""}
+        return found
+
+    def _learn(self, units: set[str], known: dict[str, bytes], before: str) -> None:
+        # Words that are one pre-token each go in one call; each begins with the only token that
+        # holds its blank.
+        plain = {u for u in units if before and u.isalpha() and (u.isascii() or max(u) < "\u0250")}
         for some in itertools.batched(plain, 1_000):
-            e = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            ids = np.array(e.ids, "<u4").tobytes()
-            cuts = (4 * np.searchsorted(np.array(e.word_ids), np.arange(len(some) + 1))).tolist()
-            self.known.update((u, ids[a:b]) for u, a, b in zip(some, cuts, cuts[1:]))
+            e = self.tokenizer.encode_batch_fast([before + before.join(some)],
+                                                 add_special_tokens=False)[0]
+            ids = np.array(e.ids, "<u4")
+            cuts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+            ids = ids.tobytes()
+            known.update((u, ids[a:b]) for u, a, b in zip(some, cuts, [*cuts[1:], None]))
         for some in itertools.batched(units - plain, 10_000):
-            for unit, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[unit] = np.array(e.ids, "<u4").tobytes()
+            for unit, e in zip(some, self.tokenizer.encode_batch_fast(
+                    [before + u for u in some], add_special_tokens=False)):
+                known[unit] = np.array(e.ids, "<u4").tobytes()
 
 
 @functools.cache
