@@ -17,6 +17,7 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
             for i in range(300)]
     rows += [(1000, rows[1][1], "en", "s0", 1), (1001, f"{text()} {item}", "en", "s1", 1),
              (1002, None, None, None, None)]
+    rows += rows[-1:] + rows[4:5]  # repeated rows
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int") \
@@ -29,6 +30,7 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
         docs = stage(spark, docs, folder)
         assert docs.columns == schema.replace(" long", "").replace(" string", "").split(", ")
         kept.append({r.doc_id for r in docs.collect()})
+    assert docs.count() == len(kept[-1])
     assert kept[0] - kept[1] == set(range(0, 300, 3))
     assert kept[1] - kept[2] == {1000}
     assert kept[2] - kept[3] == {1001}
