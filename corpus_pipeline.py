@@ -21,10 +21,15 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Of rows that repeat id and text one stays; NULL and empty texts are unlike any other.
+    """
     dropped = (near_duplicates.near_duplicates(docs).filter(~F.col("kept"))
                .select(F.col("id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return (kept.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")), F.col("text").isNull()))
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
