@@ -87,6 +87,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
         F.sha2(F.concat(F.length(text(role_col)), F.lit(":"), text(role_col), text(text_col))
                .cast("binary"), 256).alias("digest"),
         word_count(F.col(text_col)).alias("words"))
+    rows = materialize(rows, "conversation_turns")  # read twice, and much smaller than the texts
     prefixes = materialize(_member_prefixes(rows), "conversation_prefixes")
 
     members = prefixes.filter(F.col("depth") == 1).select("conv").withColumn("ends", F.lit(0).cast("long"))
