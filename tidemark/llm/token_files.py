@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 65_536
 #: A segment is closed by the document that brings it to this many ids.
 SEGMENT_IDS = 1_000_000
-#: Ids of text units kept between batches: about 150 MB.
-KNOWN_UNITS = 1_000_000
+#: Text units whose ids are kept between batches, twice over: about 250 MB.
+KNOWN_UNITS = 800_000
 #: Characters that never share a token with a letter before them.
 PUNCTUATION = ".,!$%&*#|:;?)\"\n"
 
@@ -88,8 +88,10 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token[0] == BLANK]] = True
-        #: Ids of units that a blank precedes, the blank included, and of others.
+        #: Ids of units that a blank precedes, the blank included, and of others.  Units that were not
+        #: used for long are forgotten: ``older`` holds those that were known when ``known`` was full.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.other: dict[str, bytes] = {"": b""}
 
     @staticmethod
@@ -109,10 +111,13 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > KNOWN_UNITS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         split = [self.units(t) for t in texts]
         new = set(itertools.filterfalse(self.known.__contains__,
                                         set().union(*[units for _, units in split])))
+        again = set(filter(self.older.__contains__, new))
+        self.known.update((u, self.older[u]) for u in again)
+        new -= again
         # A word and the punctuation after it are apart too; most new units are known words.
         parts = {}
         for unit in new:
