@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tidemark.llm.shingles import mix64
 from tidemark.session import materialize
 
 #: The shortest run, in words.
@@ -36,22 +35,27 @@ FIRST = 2
 SHARED = 8
 TILE = 4096
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _TILES = "key string, first int, last int, base long, core_from int, core_to int, words binary"
 _PIECES = "key string, period long, start long, stop long"
 
 
-def previous_distance(words: np.ndarray) -> np.ndarray:
-    """For each place, how far back the same GRAM words stood last; a huge number if nowhere."""
-    n = len(words) - GRAM + 1
-    far = np.full(max(n, 0), np.iinfo(np.int64).max)
-    if n < 2:
-        return far
+def grams(words: np.ndarray) -> np.ndarray:
+    """A number for the GRAM words from each place on; equal words give equal numbers."""
     words = words.astype(np.uint64)
-    grams = np.zeros(n, np.uint64)
+    n = max(0, len(words) - GRAM + 1)
+    out = np.zeros(n, np.uint64)
     for i in range(GRAM):
-        grams = mix64(grams + words[i:i + n])
-    order = np.argsort(grams, kind="stable")
-    again = np.flatnonzero(grams[order[1:]] == grams[order[:-1]])
+        out = out * _SPREAD + words[i:i + n]
+    return out
+
+
+def previous_distance(words: np.ndarray) -> np.ndarray:
+    """For each place, how far back the same GRAM words stood last; a huge number if nowhere."""
+    found = grams(words)
+    far = np.full(len(found), np.iinfo(np.int64).max)
+    order = np.argsort(found, kind="stable")
+    again = np.flatnonzero(found[order[1:]] == found[order[:-1]])
     far[order[again + 1]] = order[again + 1] - order[again]
     return far
 
@@ -82,7 +86,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             # Equal words have equal hashes, so a text without repeats is recognised for sure.
             hashes = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
-            if previous_distance(hashes).min() > len(found):
+            ordered = np.sort(grams(hashes))
+            if (ordered[1:] != ordered[:-1]).all():
                 continue
             numbers = {}
             exact = np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int32,
