@@ -62,29 +62,49 @@ def test_sequence_with_two_key_columns(spark):
     assert a == b
 
 
+def _parts(probe, levels, grid):
+    cut = probe.withColumn("_seg", F.lit(0).cast("long"))
+    for bounds in levels:
+        cut = in_segments(cut.join(bounds, ["_key", "_seg"], "left"), grid).drop("_at")
+    assert cut.filter("_key.k = 'small'").select("_seg").distinct().count() == 1
+    return sorted(map(tuple, cut.filter("_key.k is null").groupBy("_seg").agg(
+        F.count(F.lit(1)), F.min("_v"), F.max("_v")).collect()))
+
+
 def test_segments_follow_the_rows_of_a_key(spark):
     # Made-up order values: a NULL key with 5,000 rows, a third of them tied, and a small key.
-    rows = [(None, float(i if i % 3 else 600)) for i in range(5000)] + [("small", 1.0)] * 20
-    probe = spark.createDataFrame(rows, "k string, _v double").select(
+    rows = [(None, [i if i % 3 else 600]) for i in range(5000)] + [("small", [1])] * 20
+    probe = spark.createDataFrame(rows, "k string, _v array<bigint>").select(
         F.struct("k").alias("_key"), "_v")
     levels = segment_bounds(probe, 50, grid=8)
     assert len(levels) > 1
-    cut = probe.withColumn("_seg", F.lit(0).cast("long"))
-    for bounds in levels:
-        cut = in_segments(cut.join(bounds, ["_key", "_seg"], "left"), grid=8)
-    parts = sorted(map(tuple, cut.groupBy("_key.k", "_seg").agg(
-        F.count(F.lit(1)), F.min("_v"), F.max("_v")).filter("k is null").drop("k").collect()))
+    parts = _parts(probe, levels, 8)
     assert sum(n for _, n, _, _ in parts) == 5000
     assert all(n <= 50 or low == high for _, n, low, high in parts)
     assert all(a[3] < b[2] for a, b in zip(parts, parts[1:]))
-    assert cut.filter("_key.k = 'small'").select("_seg").distinct().count() == 1
 
 
-def test_null_key_is_split_like_any_other(spark):
-    df = _made_up(spark).withColumn("k", F.nullif("k", F.lit("hot")))
-    got = sequence(df, "k", ["ts", "scn"], lags=["line"], hot_rows=5, grid=8)
-    w = Window.partitionBy("k").orderBy("ts", "scn")
-    want = df.select("k", "scn", "ts", F.lag("line").over(w).alias("prev_line"))
-    a = sorted(map(tuple, got.select("k", "scn", "ts", "prev_line").collect()), key=repr)
-    b = sorted(map(tuple, want.collect()), key=repr)
-    assert a == b
+def test_rows_that_share_their_first_value_are_cut_by_the_next(spark):
+    # Made-up order values, so large that quantiles are rounded.
+    far = 127_146_240_000_000_000
+    rows = [(None, [far + i % 2, i]) for i in range(3000)] + [("small", [far, 1])] * 20
+    probe = spark.createDataFrame(rows, "k string, _v array<bigint>").select(
+        F.struct("k").alias("_key"), "_v")
+    parts = _parts(probe, segment_bounds(probe, 50, grid=8), 8)
+    assert sum(n for _, n, _, _ in parts) == 3000
+    assert all(n <= 50 for _, n, _, _ in parts)
+    assert all(a[3] < b[2] for a, b in zip(parts, parts[1:]))
+
+
+@pytest.mark.parametrize("order", [["ts", "scn"], ["line", "scn"], ["d", "scn"], ["ts", "line", "scn"]])
+def test_tied_rows_of_a_hot_key_keep_their_order(spark, order):
+    # Made up for the test: all rows of the hot key start at the open-end time or have none.
+    end = dt.datetime(5999, 1, 1)
+    rows = [("hot", i, end if i % 5 else None, ["Ä", "a", "ab", None][i % 4], [0.1, -2.5, None][i % 3])
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, scn bigint, ts timestamp_ntz, line string, d double")
+    got = sequence(df, "k", order, lags=["scn"], running_sums={"rs": "scn"}, hot_rows=10, grid=8)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("scn", F.lag("scn").over(w).alias("prev_scn"), F.sum("scn").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs"))
+    assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))

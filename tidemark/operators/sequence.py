@@ -8,8 +8,8 @@ a third of the table becomes one enormous task.  Here each key is cut into conse
    ``hot_rows`` rows are hot, however many there are;
 2. approximate quantiles of the first ordering value in the same sample cut each hot key into
    segments, as many as its row count asks for; segments that are still too large are cut again.
-   The bounds are written to the shared folder.  Rows with the same first ordering value share a
-   segment, and segments follow the order;
+   Where many rows share that value, they are cut by the next ordering column.  The bounds are
+   written to the shared folder, and segments follow the order;
 3. windows run per (key, segment); for every other key the single segment is the whole key;
 4. per hot (key, segment), the first and last rows and the segment totals are aggregated; a
    window over that small table finds, for
@@ -47,59 +47,89 @@ def _hot_rows(df: DataFrame, hot_rows: int | None) -> int:
     return int(conf) if conf else DEFAULT_HOT_ROWS
 
 
-def order_value(col: Column, kind: str) -> Column:
-    """A number that never decreases along ``col``'s order (NULL first), for segmenting."""
+def order_value(col: Column, kind: str) -> tuple[Column | None, bool]:
+    """A whole number that never decreases along ``col``'s order, for segmenting, and whether different
+    values always differ in it.  None for types without such a number."""
     if kind == "timestamp_ntz":
-        v = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                             col)
-    elif kind == "date":
-        v = F.datediff(col, F.lit("1970-01-01").cast("date"))
-    else:
-        v = col
-    return F.coalesce(v.cast("double"), F.lit(float("-inf")))
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                col), True
+    if kind == "timestamp":
+        return F.unix_micros(col), True
+    if kind == "date":
+        return F.datediff(col, F.lit("1970-01-01").cast("date")).cast("long"), True
+    if kind in ("boolean", "tinyint", "smallint", "int", "bigint"):
+        return col.cast("long"), True
+    if kind in ("float", "double") or kind.startswith("decimal"):
+        bounded = F.greatest(F.lit(-9e18), F.least(F.lit(9e18), col.cast("double") * 1e6))
+        return F.when(col.isNotNull(), bounded.cast("long")), False
+    if kind == "string":
+        start = F.hex(F.substring(col.cast("binary"), 1, 7))
+        return F.conv(F.rpad(start, 14, "0"), 16, 10).cast("long"), False
+    return None, False
+
+
+def order_values(df: DataFrame, order: list[str]) -> Column:
+    """The ``order_value`` of each ordering column, NULL first, up to one that can't tell all values
+    apart: rows that are equal in it may still differ, so later columns can't part them."""
+    kinds = dict(df.dtypes)
+    values = []
+    for name in order:
+        value, exact = order_value(F.col(name), kinds[name])
+        if value is not None:
+            values.append(F.coalesce(value, F.lit(-(1 << 63))))
+        if not exact:
+            break
+    return F.array(*values).cast("array<bigint>")
 
 
 def segment_bounds(probe: DataFrame, hot_rows: int, fraction: float = 1.0,
                    grid: int = GRID) -> list[DataFrame]:
     """Bounds that cut every key above ``hot_rows`` rows into segments of at most that many.
 
-    ``probe`` is a ``fraction`` of the rows, as ``_key`` and ``_v`` (see ``order_value``).  Each
+    ``probe`` is a ``fraction`` of the rows, as ``_key`` and ``_v`` (see ``order_values``).  Each
     table of the result cuts the segments that the one before it left too large, up to ``grid``
-    ways, so their number grows with the logarithm of the largest key.  Rows with equal ``_v``
-    are never parted.  The list is empty when no key is hot.
+    ways, so their number grows with the logarithm of the largest key.  ``_at`` tells which of the
+    values a segment is cut by: the next one once all its rows share the present one.  Rows that are
+    equal in all values are never parted.  The list is empty when no key is hot.
     """
-    probe = probe.withColumn("_seg", F.lit(0).cast("long"))
+    probe = probe.withColumns({"_seg": F.lit(0).cast("long"), "_at": F.lit(0)})
     part = ["_key", "_seg"]
+    value = F.get("_v", F.col("_at"))
     fractions = [i / grid for i in range(1, grid)]
     levels = []
     while True:
-        large = probe.groupBy(*part).agg(
-            (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
-            (F.min("_v") < F.max("_v")).alias("_divisible"),
-        ).filter((F.col("_n") > hot_rows) & F.col("_divisible"))
-        if large.limit(1).count() == 0:
+        large = probe.groupBy(*part, "_at").agg(
+            (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"), F.min(value).alias("_low"),
+        ).filter((F.col("_n") > hot_rows) & F.col("_low").isNotNull())
+        if large.isEmpty():
             return levels
         # Every ``_step``-th quantile gives segments of about half the allowed size.
         step = F.greatest(F.lit(1), F.floor(F.lit(grid * hot_rows / 2) / F.col("_n")))
-        quantiles = (probe.join(large.select(*part, step.alias("_step")), part)
-                     .groupBy(*part, "_step")
-                     .agg(F.percentile_approx("_v", fractions, 10 * grid).alias("_b")))
+        quantiles = (probe.drop("_at").join(large.select(*part, "_at", "_low", step.alias("_step")), part)
+                     .groupBy(*part, "_at", "_low", "_step")
+                     .agg(F.percentile_approx(value, fractions, 10 * grid).alias("_b")))
         chosen = F.filter("_b", lambda b, i: (i + 1) % F.col("_step") == 0)
-        bounds = materialize(quantiles.select(*part, F.array_distinct(chosen).alias("_b")),
-                             "sequence_bounds")
+        # The lowest value is always a bound, so that every pass parts something: quantiles of very
+        # large numbers are rounded.
+        bounds = materialize(quantiles.select(
+            *part, "_at", F.array_distinct(F.concat(F.array("_low"), chosen)).alias("_b")),
+            "sequence_bounds")
         levels.append(bounds)
-        probe = in_segments(probe.join(bounds, part), grid)
+        probe = in_segments(probe.drop("_at").join(bounds, part), grid)
 
 
 def in_segments(rows: DataFrame, grid: int = GRID) -> DataFrame:
-    """Renumber ``_seg`` by the bounds ``_b``: a value that is a bound has a segment of its own."""
-    below = F.size(F.filter("_b", lambda b: b < F.col("_v")))
-    up_to = F.size(F.filter("_b", lambda b: b <= F.col("_v")))
+    """Renumber ``_seg`` by the bounds ``_b``: a value that is a bound has a segment of its own, which
+    is cut by the next value (``_at``) from there on."""
+    value = F.get("_v", F.col("_at"))
+    below = F.size(F.filter("_b", lambda b: b < value))
+    up_to = F.size(F.filter("_b", lambda b: b <= value))
     inner = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(below + up_to)
-    return rows.withColumn("_seg", F.col("_seg") * (2 * grid) + inner).drop("_b")
+    return rows.withColumns({"_seg": F.col("_seg") * (2 * grid + 1) + inner,
+                             "_at": F.col("_at") + inner % 2}).drop("_b")
 
 
-def find_segments(df: DataFrame, key: str | list[str], first_order: str,
+def find_segments(df: DataFrame, key: str | list[str], order: str | list[str],
                   hot_rows: int | None = None, grid: int = GRID,
                   sample_fraction: float | None = None) -> list[DataFrame]:
     """``segment_bounds`` of the hot keys of ``df``, for ``segments`` of ``sequence``.
@@ -110,7 +140,7 @@ def find_segments(df: DataFrame, key: str | list[str], first_order: str,
     # A key above a large threshold appears thousands of times in a 1% sample.
     fraction = sample_fraction or (1.0 if threshold < SAMPLE_ABOVE_ROWS else SAMPLE_FRACTION)
     probe = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
-    value = order_value(F.col(first_order), dict(df.dtypes)[first_order])
+    value = order_values(df, [order] if isinstance(order, str) else order)
     return segment_bounds(probe.select(_packed(key), value.alias("_v")), threshold, fraction, grid)
 
 
@@ -133,7 +163,7 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     ``running_maxes`` (output -> input column) the sum or maximum over the rows up to and
     including the current one; ``maxes_before`` gives the maximum over the rows before it.
     ``dedupe_on`` drops rows equal on (key, *dedupe_on) first; those columns must identify
-    copies, which always share the first ordering value.  They are appended to ``order`` as
+    copies, which always share the ordering values.  They are appended to ``order`` as
     tie-breakers.  ``sample_fraction`` overrides the share of rows sampled to find hot keys;
     ``segments`` gives them as ``find_segments`` found them with the same ``grid``.
     """
@@ -141,22 +171,21 @@ def sequence(df: DataFrame, key: str | list[str], order: list[str], *, lags: lis
     running_sums = running_sums or {}
     running_maxes = running_maxes or {}
     maxes_before = maxes_before or {}
-    first_kind = dict(df.dtypes)[order[0]]
-    value = order_value(F.col(order[0]), first_kind)
     # The bounds are written to the shared folder, so every task (and every retry) assigns rows to
     # the same segments.
     levels = segments if segments is not None else find_segments(
-        df, keys, order[0], hot_rows, grid, sample_fraction)
+        df, keys, order, hot_rows, grid, sample_fraction)
     if not levels:
         return _plain(df, keys, order, lags, leads, running_sums, running_maxes, maxes_before,
                       dedupe_on)
     # One row of bounds per hot key or segment; the planner broadcasts them when they are few.
-    tagged = df.select("*", _packed(keys), value.alias("_v"), F.lit(0).cast("long").alias("_seg"))
+    tagged = df.select("*", _packed(keys), order_values(df, order).alias("_v"),
+                       F.lit(0).cast("long").alias("_seg"))
     for level, bounds in enumerate(levels):
         tagged = tagged.join(bounds, ["_key", "_seg"], "left")
         if level == 0:
             tagged = tagged.withColumn("_hot", F.col("_b").isNotNull())
-        tagged = in_segments(tagged, grid)
+        tagged = in_segments(tagged, grid).drop("_at")
     tagged, key = tagged.drop("_v"), "_key"
     if dedupe_on is not None:
         tagged, order = _drop_adjacent_copies(tagged, [key, "_seg"], order, list(dedupe_on))

@@ -465,7 +465,7 @@ def _islands(versions: DataFrame, cols: list[str]) -> DataFrame:
     Equality is NULL-safe.  The run number is a running count of run starts in version order
     (a second ordered pass), and runs are then aggregated per (customer, run).
     """
-    segments = find_segments(versions, CUSTOMER, VERSION_ORDER[0])
+    segments = find_segments(versions, CUSTOMER, VERSION_ORDER)
     seq = version_sequence(versions, lags=cols, segments=segments)
     starts = F.col("_first") | changed_vs_previous(cols, null_safe=True)
     tagged = seq.withColumn("_start", starts.cast("int")).drop(
