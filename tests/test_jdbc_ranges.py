@@ -1,11 +1,12 @@
-"""JDBC range predicates: every SCN in [start, hwm] matches exactly one, within the cap."""
+"""Ranges of SCNs for partitioned reads: every row matches exactly one, within the caps."""
 
 from __future__ import annotations
 
 import duckdb
 import pytest
 
-from tidemark.sources.jdbc import range_predicates
+from tidemark.sources import jdbc
+from tidemark.sources.jdbc import ParquetSource, balanced_ranges, range_predicates
 
 
 @pytest.mark.parametrize("start,hwm,size,cap", [
@@ -24,3 +25,39 @@ def test_predicates_partition_the_range(start, hwm, size, cap):
     rows = con.execute(f"SELECT scn, {hits} FROM t").fetchall()
     for scn, n in rows:
         assert n == (1 if start <= scn <= hwm else 0), scn
+
+
+@pytest.mark.parametrize("start,rows", [(0, 100), (5_000, 7), (10**15, 100)])
+def test_clustered_scns_give_ranges_of_similar_row_counts(spark, tmp_path, start, rows):
+    # Made-up SCNs: two dense clusters far apart, a few rows between, one value that repeats, NULLs.
+    scns = [*range(5_000, 6_000), *range(10**15, 10**15 + 700), *range(0, 10**12, 10**11), None, None]
+    scns += [10**14] * 300
+    spark.createDataFrame([(s,) for s in scns], "scn bigint").write.parquet(str(tmp_path / "t"))
+    hwm = 10**15 + 600
+    ranges = balanced_ranges(spark, ParquetSource(str(tmp_path / "t")), "scn", start, hwm, rows)
+    assert ranges[0][0] == start and ranges[-1][1] == hwm
+    assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
+    held = [[s for s in scns if s is not None and lo <= s <= hi] for lo, hi in ranges]
+    assert all(len(h) <= rows or len(set(h)) == 1 for h in held)
+    # Two neighbours together hold more than one range may.
+    assert all(len(a) + len(b) > rows / 2 for a, b in zip(held, held[1:]))
+
+
+def test_the_database_counts_its_rows_itself(spark):
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT 3 * range AS scn FROM range(1000)")
+
+    class Reader:
+        """Stands in for Spark's JDBC reader: it runs the same statements on an embedded database."""
+
+        def jdbc(self, url, table, predicates=None, properties=None):
+            if predicates:
+                return [con.execute(f"SELECT scn FROM {table} WHERE {p}").fetchall() for p in predicates]
+            rows = con.execute(f"SELECT * FROM {table}").fetchall()
+            return spark.createDataFrame(rows, "cell bigint, n bigint")
+
+    session = type("Session", (), {"read": Reader()})()
+    parts = jdbc.read_scn_range(session, jdbc.JdbcSource("", "t"), "scn", 30, 2_000, 10,
+                                rows_per_partition=50)
+    assert sorted(s for p in parts for s, in p) == [s for s in range(0, 3000, 3) if 30 <= s <= 2000]
+    assert max(map(len, parts)) <= 50 and len(parts) < 30

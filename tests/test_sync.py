@@ -168,3 +168,21 @@ def test_merge_keeps_rows_and_is_idempotent(spark, data_dir):
     twice = s.merge_matched(once.select(*target.columns), winners)
     assert once.count() == target.count()
     assert _sorted_rows(once.select(*target.columns)) == _sorted_rows(twice.select(*target.columns))
+
+
+def test_ledger_finds_ranges_whose_rows_were_replaced(spark, tmp_path):
+    # Made-up feed of 50 rows in ranges of 10 values; 20 to 29 are missing at first, one row repeats.
+    rows = [(i, f"t{i}") for i in range(50) if not 20 <= i < 30] + [(3, "t3"), (None, "x")]
+    frame = lambda data: spark.createDataFrame(data, "scn bigint, text string").repartition(3)
+    columns = ["scn", "text"]
+    s.run_audited_batches(spark, frame(rows), str(tmp_path), "job", size=9, checksum_on=columns)
+    ledger = s.read_ledger(spark, f"{tmp_path}/ledger")
+    changed = lambda data: sorted(map(tuple, s.changed_ranges(ledger, frame(data), "alerts",
+                                                              columns).collect()))
+    assert changed(rows[::-1]) == []
+    replaced = [(i, "new" if i == 15 else t) for i, t in rows if i != 41]
+    assert changed([*replaced, (25, "late")]) == [(10, 19, 10, 10), (20, 29, 0, 1), (40, 49, 10, 9)]
+    assert changed([]) == [(0, 9, 11, 0), (10, 19, 10, 0), (30, 39, 10, 0), (40, 49, 10, 0)]
+    # The checksums of parts add up to that of the whole.
+    total = frame(rows).filter("scn IS NOT NULL").agg(s.row_checksum(columns)).first()[0]
+    assert ledger.agg({"checksum": "sum"}).first()[0] == total

@@ -292,11 +292,21 @@ def read_ledger_ranges(spark: SparkSession, start: int, size: int, hwm: int | No
         F.least(lo + F.lit(size - 1), F.lit(hwm or 0)).alias("batch_end_scn"))
 
 
+def row_checksum(columns: list[str] | None) -> Column:
+    """A sum of row hashes over ``columns``: equal for the same rows in any order, and sums of parts add
+    up to that of the whole.  NULL without columns."""
+    if not columns:
+        return F.max(F.lit(None)).cast("decimal(38,0)")
+    # Hashes as decimals: their sum outgrows a long.
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
 def ledger_rows(ranges: DataFrame, rows: DataFrame, job_id: str, object_name: str, run_id: str,
-                when: Column) -> DataFrame:
+                when: Column, checksum_on: list[str] | None = None) -> DataFrame:
     """One ledger row per range, from feed ``rows`` tagged with their range's ``batch_start_scn``."""
     stats = rows.groupBy("batch_start_scn").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("scn").alias("min_scn"), F.max("scn").alias("max_scn"))
+        F.count(F.lit(1)).alias("_n"), F.min("scn").alias("min_scn"), F.max("scn").alias("max_scn"),
+        row_checksum(checksum_on).alias("checksum"))
     n = F.coalesce(F.col("_n"), F.lit(0))
     return ranges.join(stats, "batch_start_scn", "left").select(
         F.lit(job_id).alias("job_id"), F.lit(object_name).alias("object_name"),
@@ -304,7 +314,7 @@ def ledger_rows(ranges: DataFrame, rows: DataFrame, job_id: str, object_name: st
         F.to_json(F.struct(n.alias("rows"), "min_scn", "max_scn"),
                   {"ignoreNullFields": "false"}).alias("stats"),
         F.when(n > 0, "done").otherwise("empty").alias("status"),
-        n.alias("rows"), "min_scn", "max_scn", F.lit(run_id).alias("run_id"))
+        n.alias("rows"), "min_scn", "max_scn", F.lit(run_id).alias("run_id"), "checksum")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -561,15 +571,17 @@ def run_audited_batches(spark: SparkSession, feed: DataFrame, out_dir: str, job_
                         hwm: int | None = None,
                         transform: Callable[[DataFrame, str], DataFrame] | None = None,
                         batch_time: dt.datetime | None = None,
-                        ledger: str | None = None) -> DataFrame:
+                        ledger: str | None = None,
+                        checksum_on: list[str] | None = None) -> DataFrame:
     """Process ``feed`` in disjoint SCN ranges and append one ledger row per range.
 
     One job processes all ranges: ``transform(rows, range_column)`` gets their rows and the name of
     the column that tells the ranges apart.  It groups or partitions by that column what it
     aggregates, and keeps it in its result, which goes to ``out_dir/data/run_id=<run>``.  Only after
     that write commits are the ledger rows appended to ``ledger`` (``out_dir/ledger`` by default), so
-    results of a run that the ledger does not name are leftovers of a failure.  Returns the ledger
-    rows of this run.
+    results of a run that the ledger does not name are leftovers of a failure.  With ``checksum_on``
+    the ledger also holds a checksum of these columns, for ``changed_ranges``.  Returns the ledger rows
+    of this run.
     """
     if hwm is None:
         hwm = feed.agg(F.max("scn")).first()[0]
@@ -584,7 +596,7 @@ def run_audited_batches(spark: SparkSession, feed: DataFrame, out_dir: str, job_
     when = F.lit(batch_time).cast("timestamp") if batch_time else F.current_timestamp()
     path = ledger or f"{out_dir}/ledger"
     ledger_rows(disjoint_ranges(spark, start, size, hwm), rows, job_id, object_name, run_id,
-                when).write.mode("append").parquet(path)
+                when, checksum_on).write.mode("append").parquet(path)
     return read_ledger(spark, path).filter(F.col("run_id") == run_id).select(
         "job_id", "object_name", "batch_start_scn", "batch_end_scn",
         F.col("batch_dttm").cast("timestamp").alias("batch_dttm"), "rows", "min_scn", "max_scn",
@@ -812,6 +824,32 @@ GROUP BY rg.object_name, rg.batch_start_scn, rg.batch_end_scn, rg.ledger_rows
 """
 
 
+def changed_ranges(ledger: DataFrame, feed: DataFrame, object_name: str,
+                   checksum_on: list[str]) -> DataFrame:
+    """Ranges of which ``feed`` no longer holds the rows that were processed.
+
+    Compares each range's latest finished ledger row with a checksum over the columns it was written for;
+    rows replaced by as many others are found too, and so are rows in a range that was empty.  Ledger
+    rows without a checksum are compared by count.  Returns ``batch_start_scn``, ``batch_end_scn``,
+    ``ledger_rows`` and ``actual_rows``.
+    """
+    bounds = ["batch_start_scn", "batch_end_scn"]
+    done = ledger.filter((F.col("object_name") == object_name) & F.col("status").isin(*FINISHED))
+    latest = done.groupBy(*bounds).agg(
+        F.max(F.struct("batch_dttm", "run_id", "rows", "checksum")).alias("_l"))
+    keyed = latest.select(F.lit(1).alias("_all"), *bounds)
+    rows = feed.filter("scn IS NOT NULL").withColumn("_all", F.lit(1)).select(
+        "_all", "scn", *[c for c in checksum_on if c != "scn"])
+    now = range_join(rows, "scn", keyed, *bounds, ["_all"]).groupBy(*bounds).agg(
+        F.count(F.lit(1)).alias("_n"), row_checksum(checksum_on).alias("_sum"))
+    actual = F.coalesce("_n", F.lit(0))
+    replaced = (F.col("_l.rows") > 0) & F.col("_l.checksum").isNotNull() & (
+        F.col("_l.checksum") != F.col("_sum"))
+    return latest.join(now, bounds, "left").filter(
+        (actual != F.col("_l.rows")) | F.coalesce(replaced, F.lit(False))).select(
+        *bounds, F.col("_l.rows").alias("ledger_rows"), actual.alias("actual_rows"))
+
+
 def ledger_gap_repair_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed, the SCN ranges a repair run must process to close every hole in done coverage.
 

@@ -72,9 +72,10 @@ BATCH_LEDGER = (
     "batch_dttm timestamp_ntz, stats string, status string"
 )
 
-# Ledger rows that this library appends hold the statistics as typed columns too, and the run that
-# wrote them.
-RUN_LEDGER = f"{BATCH_LEDGER}, rows bigint, min_scn bigint, max_scn bigint, run_id string"
+# Ledger rows that this library appends hold the statistics as typed columns too, the run that wrote
+# them, and a sum of row hashes if the run was asked for it.
+RUN_LEDGER = (f"{BATCH_LEDGER}, rows bigint, min_scn bigint, max_scn bigint, run_id string, "
+              "checksum decimal(38,0)")
 
 SCHEMAS = {
     "party_versions": PARTY_VERSIONS,

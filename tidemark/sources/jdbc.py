@@ -2,7 +2,9 @@
 
 The range predicate always runs at the source.  Over JDBC, every range becomes one ``WHERE``
 predicate of a single partitioned read (ranges are merged so that no more than
-``max_partitions`` queries are sent; no more run at once than there are free cores).  Over Parquet, the bounds reach the scan as pushed
+``max_partitions`` queries are sent; no more run at once than there are free cores).  Where SCNs are
+clustered, ranges of equal width hold very different numbers of rows; ``rows_per_partition`` makes the
+source count its rows first and gives ranges of similar row counts instead.  Over Parquet, the bounds reach the scan as pushed
 filters, so row groups outside the range are skipped.
 """
 
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_PARTITIONS = 10_000
+#: Cells that a range of SCNs is counted in at once; full ones are counted again in finer cells.
+CELLS = 256
 
 
 @dataclass(frozen=True)
@@ -76,13 +80,64 @@ def range_predicates(col: str, start: int, hwm: int, size: int,
     return preds
 
 
+def _count_cells(spark: SparkSession, source, col: str, start: int, width: int,
+                 where: str) -> list[tuple[int, int]]:
+    """First value and row count of every cell of ``width`` values that has rows, in order."""
+    cell = f"{col} - MOD({col} - {start}, {width})"
+    if isinstance(source, JdbcSource):
+        query = f"SELECT {cell} AS cell, COUNT(*) AS n FROM {source.table} WHERE {where} GROUP BY {cell}"
+        counts = spark.read.jdbc(source.url, f"({query}) cells", properties=source.properties)
+    else:
+        counts = read_all(spark, source).filter(where).groupBy(F.expr(cell)).count()
+    return sorted((int(c), int(n)) for c, n in counts.collect())
+
+
+def balanced_ranges(spark: SparkSession, source, col: str, start: int, hwm: int,
+                    rows: int) -> list[tuple[int, int]]:
+    """Consecutive ranges (both ends included) that cover ``[start, hwm]`` with at most ``rows`` rows
+    each.  Only a single value with more rows than that exceeds it.
+
+    The source counts its rows in cells; those with too many are counted again, ``CELLS`` times finer.
+    Only counts reach the driver, fewer than ``CELLS`` for each range of the result.
+    """
+    if hwm < start:
+        return []
+    width = 1
+    while width * CELLS <= hwm - start:
+        width *= CELLS
+    counted, where = [], f"{col} >= {start} AND {col} <= {hwm}"
+    while True:
+        cells = _count_cells(spark, source, col, start, width, where)
+        full = [c for c, n in cells if n > rows and width > 1]
+        counted += [(c, n) for c, n in cells if n <= rows or width == 1]
+        if not full:
+            break
+        where = " OR ".join(f"({col} >= {c} AND {col} <= {min(c + width - 1, hwm)})" for c in full)
+        width //= CELLS
+    starts, held = [start], 0
+    for cell, n in sorted(counted):
+        if held and held + n > rows:
+            starts.append(cell)
+            held = 0
+        held += n
+    return list(zip(starts, [s - 1 for s in starts[1:]] + [hwm]))
+
+
 def read_scn_range(spark: SparkSession, source, col: str, start: int, hwm: int | None,
-                   size: int, max_partitions: int = MAX_PARTITIONS) -> DataFrame:
-    """Rows with ``start <= col <= hwm``, each once, filtered at the source."""
+                   size: int, max_partitions: int = MAX_PARTITIONS,
+                   rows_per_partition: int | None = None) -> DataFrame:
+    """Rows with ``start <= col <= hwm``, each once, filtered at the source.
+
+    A database is read in ranges of ``size`` values, or of at most ``rows_per_partition`` rows.
+    """
     if isinstance(source, JdbcSource):
         if hwm is None or hwm < start:
             return read_all(spark, source).limit(0)
-        preds = range_predicates(col, start, hwm, size, max_partitions)
+        if rows_per_partition:
+            preds = [f"{col} >= {lo} AND {col} <= {hi}" for lo, hi in balanced_ranges(
+                spark, source, col, start, hwm, rows_per_partition)]
+        else:
+            preds = range_predicates(col, start, hwm, size, max_partitions)
         return spark.read.jdbc(source.url, source.table, predicates=preds,
                                properties=source.properties)
     df = read_all(spark, source)
