@@ -122,6 +122,32 @@ def test_benchmark_items_are_found_within_their_budget(spark):
     assert decontaminate.contaminated_documents(docs(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_benchmark_parts_find_what_comparing_every_pair_finds(spark, monkeypatch):
+    rng = random.Random(12)
+    some = lambda n: "".join(rng.choice("ab c") for _ in range(n))
+    items = [(i % 25, some(rng.randint(1, 24))) for i in range(30)] + [(40, None), (41, "?")]
+    rows = [(i, some(rng.randint(0, 80))) for i in range(60)] + [(60, None), (61, "ab " * 5_000)]
+    expected = []
+    for item_id, item in items:
+        item = decontaminate.normalise(item)
+        for doc_id, text in rows:
+            text = decontaminate.normalise(text)[:200]  # the long text repeats itself
+            if item and text:
+                edits = distance_to_part(f" {item} ", f" {text} ")
+                if edits <= decontaminate.edit_budget(len(item), 0.2):
+                    expected.append((doc_id, item_id, edits))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {doc_id for doc_id, _, _ in expected}
+    for chars in (10_000_000, 150):
+        monkeypatch.setattr(decontaminate, "PART_CHARS", chars)
+        got = decontaminate.contaminated_documents(docs(spark, rows), bench, 0.2).collect()
+        assert sorted((r.id, r.item_id, r.edits) for r in got) == sorted(expected)
+        clean = decontaminate.clean_documents(docs(spark, rows), bench, 0.2)
+        assert {r.doc_id for r in clean.collect()} == {i for i, _ in rows} - found
+        assert clean.columns == docs(spark, []).columns
+    assert decontaminate.contaminated_documents(docs(spark, []), bench).count() == 0
+
+
 def test_items_are_found_as_whole_words_only():
     matcher = decontaminate.Matcher([(1, "art"), (2, "the end")], 0.05)
     assert matcher.hits("We start; he smarts") == []

@@ -6,27 +6,30 @@ all items in one pass over a document; around each hit, Myers' bit-parallel algo
 smallest edit distance of the whole item to any part of the document.
 
 Both sides are compared as lower-case words joined by single blanks, so case, punctuation and line
-breaks don't count.  An item is made of whole words.  Items and documents that are NULL or have no words match nothing.  Repeated
-items and documents are each reported.
+breaks don't count.  An item is made of whole words.  Items and documents that are NULL or have no
+words match nothing.  Repeated items and documents are each reported.
 
-Benchmarks are small next to a corpus, but not assumed so: items are read in parts of at most
-``PART_CHARS`` characters on average, and each part is one more pass over the documents.
+Benchmarks are small next to a corpus, but not assumed so.  Their distinct texts are dealt into parts
+of about ``PART_CHARS`` characters.  Each part is one pass over the documents, whose result is written
+before the next part but one is read, so that neither the driver nor a task ever holds the whole benchmark.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize, run_folder
+
 #: Characters of benchmark text that one pass looks for; its automaton takes about 1 GB at most.
 PART_CHARS = 10_000_000
 _GAPS = re.compile(r"[\W_]+")
-HITS = "array<struct<item_id:long,edits:int,end:int>>"
+HITS = "array<struct<item:string,edits:int,end:int>>"
 
 
 def normalise(text: str | None) -> str:
@@ -80,7 +83,7 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class Matcher:
     """Finds the items of one part in normalised documents."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple], error_rate: float):
         # Blanks around an item and a text keep items from matching inside longer words.
         self.items = [(i, f" {t} ", edit_budget(len(t), error_rate)) for i, t in items if t]
         self.automaton = ahocorasick.Automaton()
@@ -93,8 +96,8 @@ class Matcher:
         if owners:
             self.automaton.make_automaton()
 
-    def hits(self, text: str | None) -> list[tuple[int, int, int]]:
-        """``item_id``, ``edits`` and end position of every item's best occurrence."""
+    def hits(self, text: str | None) -> list[tuple]:
+        """Name, ``edits`` and end position of every item's best occurrence."""
         text = normalise(text)
         if not self.items or not text:
             return []
@@ -127,35 +130,54 @@ class Matcher:
         return hits
 
 
-def benchmark_hits(text: Column, items: DataFrame, error_rate: float = 0.05,
-                   item_id_col: str = "item_id", item_text_col: str = "text") -> Column:
-    """Items in a text: an array of ``item_id``, ``edits`` and ``end`` (in the normalised text).
+def _distinct_texts(items: DataFrame, text_col: str) -> DataFrame:
+    """Each item text once, with a digest that names it."""
+    return materialize(items.select(F.md5(text_col).alias("item"), F.col(text_col).alias("t"))
+                       .filter(F.col("t").isNotNull()).dropDuplicates(["item"]), "benchmark_texts")
 
-    An item counts when the text holds it with at most ``error_rate`` edits per character.
-    """
-    items = items.select(F.col(item_id_col).cast("long").alias("i"), F.col(item_text_col).alias("t"))
-    chars = items.agg(F.sum(F.length("t"))).first()[0] or 0
+
+def _finders(texts: DataFrame, error_rate: float) -> Iterator[Callable[[Column], Column]]:
+    """For each part of the benchmark, a function that finds the part's items in a text column."""
+    chars = texts.agg(F.sum(F.length("t"))).first()[0] or 0
     parts = 1 + chars // PART_CHARS
-    found = F.array().cast(HITS)
     for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("t"), F.lit(parts)) == part).collect()
-        found = F.concat(found, _finder([(r.i, normalise(r.t)) for r in rows], error_rate)(text))
-    return found
+        rows = texts.filter(F.pmod(F.xxhash64("t"), F.lit(parts)) == part).collect()
+        yield _finder([(r["item"], normalise(r["t"])) for r in rows], error_rate)
 
 
-def _finder(items: list[tuple[int, str]], error_rate: float):
+def _finder(items: list[tuple[str, str]], error_rate: float) -> Callable[[Column], Column]:
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         matcher = Matcher(items, error_rate)
         for texts in batches:
-            yield pd.Series([[{"item_id": i, "edits": e, "end": end} for i, e, end in matcher.hits(t)]
+            yield pd.Series([[{"item": i, "edits": e, "end": end} for i, e, end in matcher.hits(t)]
                              for t in texts])
 
     return F.pandas_udf(find, HITS)
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, error_rate: float = 0.05,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and benchmark item in it: ``id``, ``item_id``, ``edits``, ``end``."""
-    hits = benchmark_hits(F.col(text_col), items, error_rate)
-    return (docs.select(F.col(id_col).alias("id"), F.explode(hits).alias("h"))
-            .select("id", "h.*"))
+                           id_col: str = "doc_id", text_col: str = "text",
+                           item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """One row per document and benchmark item in it.
+
+    An item counts when the text holds it with at most ``error_rate`` edits per character.  Columns:
+    ``id``, ``item_id``, ``edits`` and ``end`` (where the occurrence ends in the normalised text).
+    """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "benchmark_hits")
+    for find in _finders(_distinct_texts(items, item_text_col), error_rate):
+        (docs.select(F.col(id_col).alias("id"), F.explode(find(F.col(text_col))).alias("h"))
+         .select("id", "h.*").write.mode("append").parquet(folder))
+    named = items.select(F.md5(item_text_col).alias("item"),
+                         F.col(item_id_col).cast("long").alias("item_id"))
+    return spark.read.parquet(folder).join(named, "item").select("id", "item_id", "edits", "end")
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, error_rate: float = 0.05,
+                    text_col: str = "text", item_text_col: str = "text") -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns."""
+    clean = None
+    for find in _finders(_distinct_texts(items, item_text_col), error_rate):
+        docs = docs if clean is None else materialize(clean, "clean_documents")
+        clean = docs.filter(F.size(find(F.col(text_col))) == 0)
+    return clean
