@@ -34,8 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, small edits included."""
-    hits = decontaminate.benchmark_hits(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.filter(F.size(hits) == 0)
+    return decontaminate.clean_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
