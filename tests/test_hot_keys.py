@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import duck_for
 from tidemark.operators.sequence import HOT_ROWS_CONF
-from tidemark.plans import feeds, history, periods, sync
+from tidemark.plans import alert_trends, feeds, history, party_load, periods, sync
 from tidemark.plans import party as p
 
 CASES = [
@@ -35,6 +35,8 @@ CASES = [
     (periods.address_gap_report, periods.ADDRESS_GAP_REPORT_SQL),
     (periods.period_coverage_gaps, periods.PERIOD_COVERAGE_GAPS_SQL),
     (feeds.alert_case_lag_distribution, feeds.ALERT_CASE_LAG_DISTRIBUTION_SQL),
+    (party_load.party_history_load, party_load.PARTY_HISTORY_LOAD_SQL),
+    (alert_trends.alert_backlog_daily, alert_trends.ALERT_BACKLOG_DAILY_SQL),
     (sync.ledger_gap_repair_plan, sync.LEDGER_GAP_REPAIR_PLAN_SQL),
 ]
 

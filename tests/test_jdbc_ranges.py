@@ -6,7 +6,13 @@ import duckdb
 import pytest
 
 from tidemark.sources import jdbc
-from tidemark.sources.jdbc import ParquetSource, balanced_ranges, range_predicates
+from tidemark.sources.jdbc import (
+    ParquetSource,
+    balanced_ranges,
+    high_water_mark,
+    largest_by_statistics,
+    range_predicates,
+)
 
 
 @pytest.mark.parametrize("start,hwm,size,cap", [
@@ -61,3 +67,19 @@ def test_the_database_counts_its_rows_itself(spark):
                                 rows_per_partition=50)
     assert sorted(s for p in parts for s, in p) == [s for s in range(0, 3000, 3) if 30 <= s <= 2000]
     assert max(map(len, parts)) <= 50 and len(parts) < 30
+
+
+def test_largest_value_comes_from_file_statistics(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    source = ParquetSource(path, "scn long, note string")
+    write = lambda rows: (spark.createDataFrame(rows, source.schema).coalesce(1)
+                          .write.mode("append").parquet(path))
+    write([])
+    assert high_water_mark(spark, source) is None
+    write([(3, "a"), (None, "b"), (41, None)])
+    write([(7, "a")])
+    found = largest_by_statistics(spark, source, "scn")
+    assert "PushedAggregation: [MAX(scn)]" in found._jdf.queryExecution().toString()
+    assert found.first()[0] == high_water_mark(spark, source) == 41
+    write([(None, "no value in this file")])
+    assert high_water_mark(spark, source) == 41

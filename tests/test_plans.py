@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tidemark.plans import feeds, history, party, sync
+from tidemark.plans import escalation, feeds, history, party, party_load, sync
 from tidemark.sources.tables import read_table
 
 
@@ -70,3 +70,18 @@ def test_latest_versions_take_one_shuffle_and_read_only_used_columns(spark, smal
     for df in (feeds.alert_case_rollup(spark, small_dir), upserted,
                feeds.case_disposition_summary(spark, small_dir)):
         assert "alert_text" not in _plan(df)
+
+
+def test_alert_texts_are_measured_before_any_shuffle(spark, small_dir):
+    features = escalation.alert_features(read_table(spark, small_dir, "alerts"),
+                                         read_table(spark, small_dir, "cases"))
+    plan = _plan(features)
+    assert "length(alert_text" in plan
+    # Above the step that takes the length, nothing carries the text.
+    assert not re.search(r"(Sort|Window|Exchange) [^\n]*alert_text", plan)
+
+
+def test_delivered_records_are_placed_in_one_shuffle(spark, small_dir):
+    loaded = party_load.load_party_updates(read_table(spark, small_dir, "party_versions"),
+                                           read_table(spark, small_dir, "party_updates"))
+    assert _shuffles(_plan(loaded)) == 1

@@ -45,9 +45,13 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
 
 def flag_changes(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
                  name: str = "address_changed", null_safe: bool = False, as_int: bool = True,
-                 dedupe_on: list[str] | None = None) -> DataFrame:
-    """Flag rows whose tracked columns differ from the previous row (1/0, or a boolean)."""
-    seq = sequence(df, keys, order, lags=cols, dedupe_on=dedupe_on)
+                 dedupe_on: list[str] | None = None,
+                 segments: list[DataFrame] | None = None) -> DataFrame:
+    """Flag rows whose tracked columns differ from the previous row (1/0, or a boolean).
+
+    ``segments``: the hot keys, when ``find_segments`` has found them already.
+    """
+    seq = sequence(df, keys, order, lags=cols, dedupe_on=dedupe_on, segments=segments)
     flag = changed_vs_previous(cols, null_safe)
     out = seq.withColumn(name, flag.cast("int") if as_int else flag)
     return _clean(out.drop(*[f"prev_{c}" for c in cols]), [])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import sequence
+from tidemark.operators.sequence import find_segments, sequence
 from tidemark.plans.feeds import union_deliveries
 from tidemark.sources.tables import read_table
 
@@ -66,11 +66,12 @@ def open_backlog(deliveries: list[DataFrame]) -> DataFrame:
         F.upper(F.trim("alert_type")).alias("alert_type"),
         F.col("original_column_alert").alias("amount"))
     daily = rows.groupBy("alert_id", "day").agg(F.max(version).alias("_now"))
-    seq = sequence(daily, "alert_id", ["day"], maxes_before={"_before": "_now"})
-    changed = seq.filter(F.col("_before").isNull() | (F.col("_now") > F.col("_before")))
+    seq = sequence(daily, "alert_id", ["day"], maxes_before={"_stood": "_now"},
+                   segments=find_segments(rows, "alert_id", "day"))
+    changed = seq.filter(F.col("_stood").isNull() | (F.col("_now") > F.col("_stood")))
     steps = changed.select("day", F.explode(F.array(
         F.struct(F.lit(1).alias("n"), F.col("_now").alias("v")),
-        F.struct(F.lit(-1).alias("n"), F.col("_before").alias("v")))).alias("s"))
+        F.struct(F.lit(-1).alias("n"), F.col("_stood").alias("v")))).alias("s"))
     steps = steps.filter(F.col("s.v.open")).select(
         "day", "s.n", "s.v.alert_type", (F.col("s.v.amount") * F.col("s.n")).alias("amount"))
     per_day = steps.groupBy("alert_type", "day").agg(

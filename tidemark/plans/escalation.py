@@ -29,6 +29,8 @@ NUMERIC = ["amount", "amount_missing", "log_amount", "score", "score_missing", "
 
 def alert_features(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     """Alerts with the features of their first version, today's status and the case-link label."""
+    # The text itself stays out of the shuffles.
+    alerts = alerts.withColumn("_text_len", F.length("alert_text")).drop("alert_text")
     today = latest_alerts(alerts).select(
         "alert_id", F.upper(F.trim("alert_status")).alias("status"),
         F.col("common_key_column").alias("_link"))
@@ -46,7 +48,7 @@ def alert_features(alerts: DataFrame, cases: DataFrame) -> DataFrame:
         F.log1p(F.abs(F.coalesce(amount, F.lit(0.0)))).alias("log_amount"),
         F.coalesce(F.col("column1").cast("double"), F.lit(0.0)).alias("score"),
         F.col("column1").isNull().cast("double").alias("score_missing"),
-        F.coalesce(F.length("alert_text"), F.lit(0)).cast("double").alias("text_len"),
+        F.coalesce("_text_len", F.lit(0)).cast("double").alias("text_len"),
         F.col("common_key_column").isNull().cast("double").alias("no_link_key"),
         F.coalesce(lag, F.lit(0.0)).alias("lag_hours"),
         F.hour("alert_ts").cast("double").alias("hour"),

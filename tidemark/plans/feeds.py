@@ -307,12 +307,15 @@ def alert_case_lag_distribution(spark: SparkSession, base_dir: str) -> DataFrame
         "_case_neg": F.when(F.col("_is_case") == 1, -F.col("_us")),
         "_case_first": -F.col("_is_case"),
     })
+    # Both are read several times: stored, they are a few short columns each.
+    feed = materialize(feed, "case_lag_feed")
     # Descending time; at equal times cases come first, so a case at the alert's time counts.
     seq = sequence(feed, "common_key_column", ["_neg_us", "_case_first", "_id"],
                    running_maxes={"_next_case_neg": "_case_neg"})
     per_alert = seq.filter(F.col("_is_case") == 0).select(
         "alert_type",
         ((-F.col("_next_case_neg") - F.col("_us")) / F.lit(3_600_000_000.0)).alias("lag_h"))
+    per_alert = materialize(per_alert, "case_lags")
     counts = per_alert.groupBy("alert_type").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count("lag_h").alias("linked_alerts"))

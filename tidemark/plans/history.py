@@ -20,6 +20,7 @@ from tidemark.operators.history import (
     history_messages as encode_messages,
     parse_history_messages,
 )
+from tidemark.operators.sequence import find_segments
 from tidemark.plans.common import (
     CHANGED_SQL,
     CLOSED_SQL,
@@ -48,8 +49,10 @@ def change_history(versions: DataFrame, addresses: DataFrame,
     Changes are flagged over all of a customer's versions before the closed filter, so the first
     version (never a change) and the open version (not closed) are both left out.
     """
+    # Hot customers are searched in the version table alone, without the join.
     flagged = flag_changes(matched_parties(versions, addresses), CUSTOMER, VERSION_ORDER,
-                           ADDRESS_LINES, dedupe_on=["change_scn"])
+                           ADDRESS_LINES, dedupe_on=["change_scn"],
+                           segments=find_segments(versions, CUSTOMER, VERSION_ORDER))
     kept = flagged.filter((F.col("address_changed") == 1) & is_closed())
     return collect_history(classify_strict(kept, exact_types=exact_types))
 

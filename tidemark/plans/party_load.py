@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_party_number
-from tidemark.operators.sequence import sequence
+from tidemark.operators.sequence import find_segments, sequence
 from tidemark.plans.common import CUSTOMER
 from tidemark.schemas import OPEN_END, PARTY_DESCRIPTIVE, PARTY_VERSIONS, column_names, ntz_literal
 from tidemark.session import run_folder
@@ -28,12 +28,13 @@ def load_party_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
                                "_new": F.lit(1)}))
     rows = stored.unionByName(delivered).withColumn("_record", F.struct(*PARTY_DESCRIPTIVE))
     order = ["record_start_ts", "change_scn", "_new"]
+    segments = find_segments(rows, CUSTOMER, order)
     compared = sequence(rows, CUSTOMER, order, lags=["_record"],
-                        dedupe_on=["change_scn", "_new"])
+                        dedupe_on=["change_scn", "_new"], segments=segments)
     repeats = ((F.col("_new") == 1) & ~F.col("_first")
                & F.col("_record").eqNullSafe(F.col("prev__record")))
     kept = compared.filter(~repeats).drop("_record", "prev__record", "_first", "_last")
-    placed = sequence(kept, CUSTOMER, order, leads=["record_start_ts", "_new"])
+    placed = sequence(kept, CUSTOMER, order, leads=["record_start_ts", "_new"], segments=segments)
     start, end = F.col("next_record_start_ts"), F.col("record_end_ts")
     cut = (F.col("next__new") == 1) & (end.isNull() | (end > start))
     new_end = (F.when(F.col("_new") == 1, F.coalesce(start, ntz_literal(OPEN_END)))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +51,33 @@ def high_water_mark(spark: SparkSession, source, col: str = "scn",
                     query: str | None = None) -> int | None:
     """The run's upper SCN bound, read once: ``query``'s single value, or ``max(col)``.
 
-    A database computes it itself, so that only one value is transferred.
+    A database computes it itself, so that only one value is transferred.  For Parquet files the
+    largest value comes from the files' statistics, where they have them.
     """
     if isinstance(source, JdbcSource):
         query = query or f"SELECT MAX({col}) FROM {source.table}"
         df = spark.read.jdbc(source.url, f"({query}) hwm", properties=source.properties)
         row = df.first()
         return None if row is None or row[0] is None else int(row[0])
-    row = read_all(spark, source).agg(F.max(col)).first()
+    try:
+        row = largest_by_statistics(spark, source, col).first()
+    except (PySparkException, Py4JJavaError):
+        # Some file lacks the statistics, for example because it holds only NULLs.
+        row = read_all(spark, source).agg(F.max(col)).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
+def largest_by_statistics(spark: SparkSession, source: ParquetSource, col: str) -> DataFrame:
+    """``max(col)`` from the footers of Parquet files, without reading the column.
+
+    Spark does this only in its newer file reader, which a session of its own turns on.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return read_all(session, source).agg(F.max(col))
+
+
 def range_predicates(col: str, start: int, hwm: int, size: int,
                      max_partitions: int = MAX_PARTITIONS) -> list[str]:
     """Half-open SCN predicates covering ``[start, hwm]`` (the last one closed), merged so that
