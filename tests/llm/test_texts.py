@@ -265,6 +265,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert got[504, 2].split()[1].endswith("ва")
 
 
+def test_numbers_of_a_format_that_is_used_up_are_exchanged(spark):
+    # Made-up numbers: every number of three digits, so that no free one is left, and a few others.
+    values = [("phone", f"{i:03d}") for i in range(1000)]
+    values += [("phone", "4155552671"), ("email", "ann@mail.test"), ("family-latin-f", "keller")]
+    table = spark.createDataFrame(values + values[:5], "kind string, value string")
+    got = surrogates.assign_surrogates(table, "test key").collect()
+    assert sorted((r.kind, r.value) for r in got) == sorted(values)
+    short = {r.value: r.surrogate for r in got if len(r.value) == 3}
+    assert set(short.values()) == set(short) and all(a != b for a, b in short.items())
+    assert not {r.surrogate for r in got if len(r.value) > 3} & {v for _, v in values}
+
+
 def test_phones_in_any_grouping_and_people_of_many_names_are_found():
     phones = ["+14155552671", "+44 7911 123456", "+49 170 1234567", "4155552671", "(415) 5552671",
               "+33 6 12 34 56 78", "+1 (017) 555-7713", "0170/1234567"]

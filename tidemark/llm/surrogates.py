@@ -10,8 +10,9 @@ whole corpus, drawn by a secret key:
 - the same value gets the same surrogate wherever and however it is written, also when a family name
   found in full occurs alone in the same text;
 - different values get different surrogates, and no surrogate is a value that occurs in the corpus.
-  Candidates that clash are drawn again until none does.  Given names, of which there are few, are
-  exchanged among themselves one to one instead.
+  Candidates that clash are drawn again until none does.  Where a format has few free values, its
+  values are exchanged among themselves one to one instead: given names always, numbers and IP
+  addresses when the corpus holds a large share of all that have the same length.
 
 NULL texts stay NULL, texts without personal data stay as they are.
 """
@@ -26,12 +27,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.given_names import GIVEN
+from tidemark.operators.sequence import sequence
 from tidemark.session import materialize
 
+#: After so many draws, values that still clash belong to a format that is nearly used up.
+DRAWS = 8
 #: Consonants and vowels that make up invented family names.
 SOUNDS = {"latin": ("bdfghjklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрстф", "аеиоу")}
 
@@ -147,7 +151,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         extra = "".join(letters[next(draw) % 26] for _ in range(max(0, 6 + attempt - len(changed))))
         return f"{changed}{extra}@example.{domain.rpartition('.')[2]}"
     # The first digit tells the country or issuer; where its numbers run out, it changes as well.
-    digits = (value[0] if attempt < 4 else str(1 + next(draw) % 9)) + "".join(str(next(draw) % 10) for _ in value[1:])
+    first = value[0] if attempt < 4 else str(1 + next(draw) % 9)
+    digits = first + "".join(str(next(draw) % 10) for _ in value[1:])
     if kind == "number" and _luhn(value) == 0:
         digits = digits[:-1] + "0"
         digits = digits[:-1] + str((10 - _luhn(digits)) % 10)
@@ -178,6 +183,28 @@ def _values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
                           sorted({(k, v) for _, _, k, v in find(t or "")})] for t in texts])
 
 
+def _format(kind: str, value: str) -> str | None:
+    """What a surrogate must share with its value, for kinds whose surrogates can't grow longer."""
+    if kind in ("phone", "number"):
+        return f"{kind} {len(value)} {kind == 'number' and _luhn(value) == 0}"
+    return kind if kind == "ip" else None
+
+
+def _formats(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for kinds, values in batches:
+        yield pd.Series([_format(k, v) for k, v in zip(kinds, values)], dtype=object)
+
+
+def _exchange(values: DataFrame, turn: Column) -> DataFrame:
+    """Put the values of each ``format`` in a circle ordered by ``turn``; each gets the next one."""
+    rows = materialize(values.withColumn("turn", turn), "pii_exchanged")
+    circle = sequence(rows, "format", ["turn", "value"], leads=["value"])
+    # One row per format: the last value is followed by the first.
+    start = circle.filter("_first").select("format", F.col("value").alias("start"))
+    return circle.join(start, "format").select(
+        "kind", "value", F.coalesce("next_value", "start").alias("surrogate"))
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct ``kind`` and ``value``; adds ``surrogate``."""
     values = materialize(values.select("kind", "value").distinct(), "pii_values")
@@ -196,6 +223,14 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     done = values.filter(F.col("kind") == "given").withColumn("surrogate", draw(0))
     left, attempt = values.filter(F.col("kind") != "given"), 0
     while not left.isEmpty():
+        if attempt == DRAWS:
+            named_format = F.pandas_udf(_formats, "string")("kind", "value")
+            full = left.select(named_format.alias("format")).dropna().distinct()
+            shared = materialize(values.withColumn("format", named_format)
+                                 .join(full, "format", "left_semi"), "pii_full_formats")
+            done = done.join(shared, ["kind", "value"], "left_anti").unionByName(
+                _exchange(shared, draw(0)))
+            left = left.join(shared, ["kind", "value"], "left_anti")
         drawn = (left.withColumn("surrogate", draw(attempt)).withColumn("family", family)
                  .join(named, ["family", "surrogate"], "left_anti")
                  .join(done.select(family.alias("family"), "surrogate"), ["family", "surrogate"],
