@@ -66,14 +66,17 @@ _FIGURE = r"[1-9]\d{0,2}(?:(?: \d{3})+|(?:\.\d{3})+|(?:,\d{3})+)(?![ .()/-]{0,2}
 #: A phone number has 8 to 15 digits in any grouping.  Without a leading plus, groups after the first
 #: have two digits or more, and decimal fractions don't count, so that lists of figures stay.  Numbers
 #: that could as well be figures in groups of three count only with a plus or a leading zero.
+#: Neither numbers nor names start behind a letter, and numbers start with one of a few characters:
+#: asking that first spares most places of a text the long patterns.
 PATTERN = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
+    r"(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?<![^\W\d_])(?:(?=[+(\d])(?:(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}"
+    r"(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     rf"|(?P<number>(?<![\w.])(?!{_YEARS})" r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
     r"|(?P<phone>(?<![\w.])(?:\+\(?\d(?:[ .()/-]{0,2}\d){7,14}"
     rf"|(?<!\d[-/])(?!{_DATE}|{_YEARS}|{_FIGURE})"
-    r"(?!\d+\.\d{6,}(?![\d.]))\(?\d(?:\d|[ .()/-]{1,2}\d(?=\d)){7,14})(?!\w))"
-    rf"|(?P<name>\b(?i:{_GIVEN})\ [^\W\d_][^\W\d_]+\b)")
+    r"(?!\d+\.\d{6,}(?![\d.]))\(?\d(?:\d|[ .()/-]{1,2}\d(?=\d)){7,14})(?!\w)))"
+    rf"|(?P<name>\b(?i:{_GIVEN})\ [^\W\d_][^\W\d_]+\b))")
 
 
 def find(text: str) -> list[tuple[int, int, str, str]]:
