@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tidemark.plans import escalation, feeds, history, party, party_load, sync
+from tidemark.plans import escalation, feeds, history, party, party_load, periods, sync
 from tidemark.sources.tables import read_table
 
 
@@ -30,6 +30,12 @@ def test_flagship_shuffles_versions_once(spark, small_dir):
     assert "Python" not in plan
 
 
+def test_overlapping_periods_meet_without_their_addresses(spark, small_dir):
+    plan = _plan(periods.period_overlaps(spark, small_dir))
+    assert "customer_id" in plan
+    assert "address1" not in plan
+
+
 def test_runs_of_versions_shuffle_and_sort_once(spark, small_dir):
     plan = _plan(party.history_compaction(spark, small_dir))
     assert _shuffles(plan) == 1

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import sequence
+from tidemark.session import materialize
 
 # Stand-in for an open end when days must be compared or counted.
 FAR_DATE = "9999-12-31"
@@ -38,13 +39,17 @@ def coverage_gaps(periods: DataFrame, key: str, start: str, end: str) -> DataFra
 
 
 def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str,
-                      bucket_days: int = 32) -> DataFrame:
-    """Unordered pairs of a key's distinct periods that share at least one day.
+                      bucket_days: int = 32, small_key: int = 200) -> DataFrame:
+    """Unordered pairs of a key's periods that share at least one day.
 
-    Side ``a`` is the period with the earlier start, then the earlier end (open last), then the
-    smaller row, so each pair appears once.  Every period is listed under each ``bucket_days``
-    bucket it covers up to the key's last start, and probed under the bucket of its own start;
-    the pair (a, b) meets exactly in the bucket of b's start, which lies inside a.
+    Each row of ``periods`` is a period of its own.  Side ``a`` is the period with the earlier start,
+    then the earlier end (open last).  Periods with equal dates are counted and travel as one row of
+    dates, which is repeated for each pair at the end.
+
+    Periods of keys with more than ``small_key`` different ones are listed under each ``bucket_days``
+    bucket they cover up to the key's last start, and probed under the bucket of their own start; the
+    pair (a, b) meets exactly in the bucket of b's start, which lies inside a.  Other keys have a single
+    bucket.
 
     Output: ``key``, ``start_a``, ``end_a``, ``start_b``, ``end_b``, ``overlap_days``.
     """
@@ -52,32 +57,31 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str,
     epoch = F.lit("1970-01-01").cast("date")
 
     def bucket(c):
-        return F.floor(F.datediff(c, epoch) / bucket_days).cast("long")
+        number = F.floor(F.datediff(c, epoch) / bucket_days).cast("int")
+        return F.when(F.col("_size") > small_key, number).otherwise(0)
 
-    cols = periods.columns
-    rows = periods.select(key, F.col(start).alias("_s"), F.col(end).alias("_e"),
-                          F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    last = rows.groupBy(key).agg(F.max("_s").alias("_last"))
-    build = rows.join(last, key).select(
-        key, "_s", "_e", "_row",
-        F.explode(F.sequence(bucket(F.col("_s")),
-                             bucket(F.least(F.coalesce(F.col("_e"), far), F.col("_last")))))
-        .alias("_b"))
-    probe = rows.select(key, "_s", "_e", "_row", bucket(F.col("_s")).alias("_b"))
-    a = build.select(*[F.col(c).alias(f"a{c}") for c in ["_s", "_e", "_row"]],
-                     F.col(key).alias("_ka"), F.col("_b").alias("_ba"))
-    b = probe.select(*[F.col(c).alias(f"b{c}") for c in ["_s", "_e", "_row"]],
-                     F.col(key).alias("_kb"), F.col("_b").alias("_bb"))
-    a_end = F.coalesce(F.col("a_e"), far)
-    b_end = F.coalesce(F.col("b_e"), far)
-    a_first = F.struct(F.col("a_s"), a_end, F.col("a_row")) < F.struct(F.col("b_s"), b_end,
-                                                                          F.col("b_row"))
-    cond = ((F.col("_ka") == F.col("_kb")) & (F.col("_ba") == F.col("_bb")) & a_first
-            & (F.col("b_s") <= a_end))
-    j = a.join(b, cond, "inner")
-    shared_end = F.least(a_end, b_end)
+    rows = periods.filter(F.col(start).isNotNull()).groupBy(
+        F.col(key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    # A key with one period has no pairs.
+    keys = rows.groupBy("_k").agg(F.max("_s").alias("_last"), F.count(F.lit(1)).alias("_size"),
+                                  F.sum("_n").alias("_all")).filter(F.col("_all") > 1)
+    last = F.least(F.coalesce(F.col("_e"), far), F.col("_last"))
+    rows = materialize(rows.join(keys, "_k").select(
+        "_k", "_s", "_e", "_n", bucket(F.col("_s")).alias("_b"), bucket(last).alias("_to")), "dated_periods")
+    a = rows.select("_k", *[F.col(c).alias(f"a{c}") for c in ("_s", "_e", "_n")],
+                    F.explode(F.sequence("_b", "_to")).alias("_b"))
+    b = rows.select("_k", *[F.col(c).alias(f"b{c}") for c in ("_s", "_e", "_n")], "_b")
+    a_end, b_end = F.coalesce(F.col("a_e"), far), F.coalesce(F.col("b_e"), far)
+    place_a = F.struct(F.col("a_s"), a_end, F.col("a_e").isNull())
+    place_b = F.struct(F.col("b_s"), b_end, F.col("b_e").isNull())
+    pairs = a.join(b, ["_k", "_b"]).filter((place_a <= place_b) & (F.col("b_s") <= a_end))
+    # The i-th of the periods at ``a`` pairs with all at ``b``, or with those before it if they are the same.
+    partners = F.when(place_a == place_b, F.col("_i") - 1).otherwise(F.col("b_n")).cast("int")
+    pairs = (pairs.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("a_n"))))
+             .withColumn("_j", F.explode(F.array_repeat(F.lit(True), partners))))
     days = F.when(F.col("a_e").isNull() & F.col("b_e").isNull(), F.lit(None)).otherwise(
-        F.datediff(shared_end, F.col("b_s")) + 1).cast("int")
-    return j.select(F.col("_ka").alias(key), F.col("a_s").alias("start_a"),
-                    F.col("a_e").alias("end_a"), F.col("b_s").alias("start_b"),
-                    F.col("b_e").alias("end_b"), days.alias("overlap_days"))
+        F.datediff(F.least(a_end, b_end), F.col("b_s")) + 1).cast("int")
+    return pairs.select(F.col("_k").alias(key), F.col("a_s").alias("start_a"),
+                        F.col("a_e").alias("end_a"), F.col("b_s").alias("start_b"),
+                        F.col("b_e").alias("end_b"), days.alias("overlap_days"))
