@@ -9,7 +9,9 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
+from tidemark.operators import graph
 from tidemark.plans import feeds, links
+from tidemark.session import materialize
 
 
 def _norm(s):
@@ -70,6 +72,22 @@ def test_household_chain_forms_one_cluster(spark):
                    "c5": ("c5", 1)}
 
 
+def test_rounds_move_only_ids_of_linked_nodes(spark, monkeypatch):
+    tables = {}
+
+    def keep(df, label):
+        tables[label] = materialize(df, label)
+        return tables[label]
+
+    monkeypatch.setattr(graph, "materialize", keep)
+    edges = spark.createDataFrame([(1, "a long line"), (2, "a long line"), (3, "its own line")],
+                                  "node long, hub string")
+    found = graph.connected_components(spark.range(1, 5).toDF("node"), edges)
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 3), (4, 4)}
+    assert sorted(tables["graph_edges"].collect()) == [(1, 1), (2, 1)]
+    assert sorted(tables["graph_labels"].collect()) == [(1, 1), (2, 2)]
+
+
 def test_linked_account_groups_match_union_find(spark, data_dir):
     rows = pq.read_table(f"{data_dir}/alerts.parquet",
                          columns=["key_col", "common_key_column"]).to_pylist()

@@ -4,6 +4,9 @@ Links are given as (node, hub) edges: two nodes are linked when they share a hub
 address line, a case link key...).  The graph is kept bipartite rather than expanded into
 node-node pairs, so a hub shared by millions of nodes costs millions of edges, not their square.
 
+First every hub is replaced by its smallest node, which links the same nodes: hubs may be long texts, and
+those that only one node has drop out.  The rounds then move only ids, and only of nodes that have links.
+
 Each round sends labels node -> hub -> node as two grouped minimums (partially aggregated before
 their shuffles), then jumps every label to its own label's label, which roughly halves the
 remaining distance.  The labels of each round are written to the shared folder, which cuts the
@@ -29,9 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     folder: that bounds the query plan (which otherwise doubles every round) and means a lost
     executor costs at most one round.
     """
-    edges = materialize(edges.select("node", "hub").filter(
-        F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "graph_edges")
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")),
+    edges = _links(edges)
+    labels = materialize(edges.select("node").distinct().withColumn("label", F.col("node")),
                          "graph_labels")
     for rnd in itertools.count(1):
         hub_min = (edges.join(labels, "node").groupBy("hub")
@@ -49,7 +51,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             f"graph_labels_{rnd}")
         labels = jumped.drop("changed")
         if jumped.filter(F.col("changed")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
+            return nodes.select("node").distinct().join(labels, "node", "left").select(
+                "node", F.coalesce("label", "node").alias("component"))
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """Edges between the same nodes, with the smallest node of each hub in the hub's place."""
+    edges = materialize(edges.select("node", "hub").filter(
+        F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "graph_hubs")
+    smallest = edges.groupBy("hub").agg(F.min("node").alias("_to"), F.max("node").alias("_last"))
+    shared = smallest.filter(F.col("_to") != F.col("_last")).select("hub", "_to")
+    return materialize(edges.join(shared, "hub").select("node", F.col("_to").alias("hub")).distinct(),
+                       "graph_edges")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
