@@ -50,3 +50,17 @@ def test_a_case_waits_for_its_alert_and_other_buckets_stay(spark, tmp_path):
     assert [tuple(r)[1:] for r in log] == [(1, 0, 5, 0, 0), (0, 1, 5, 0, 0), (1, 0, 20, 1, 0)]
     assert store.target().filter("column2 = 'new'").select("key_col", "column1").collect() == [(1, 5)]
     assert len(before.items() - files().items()) == 1
+
+
+def test_a_run_shuffles_only_link_keys_of_what_earlier_runs_saved(spark, small_dir, tmp_path):
+    store = SyncStore(spark, str(tmp_path / "store"), buckets=4, saved_buckets=8)
+    store.create(read_table(spark, small_dir, "sync_target"))
+    hwm = store.run(read_table(spark, small_dir, "alerts"), read_table(spark, small_dir, "cases"), "first", None)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store._winners("next", hwm + 1, hwm)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(common_key_column") == 1
+    assert plan.count("Exchange hashpartitioning") == 2  # the new pairs, by target key

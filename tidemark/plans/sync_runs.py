@@ -7,6 +7,8 @@ before, and leaves the target's merged columns as one sync over everything arriv
   mark wait there until an alert passes them;
 * a link key is paired again only where an alert or a case is new to it, and each target key's best
   pair so far is saved as well;
+* saved rows are stored in buckets of the key that they are looked up by, so that a run shuffles what is
+  new and not what all runs before it saved;
 * the target is stored in buckets of keys.  Those without a change are left alone; the others are
   replaced together when their new files are complete.
 
@@ -16,6 +18,7 @@ logged last.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -32,18 +35,25 @@ from tidemark.plans.sync import (
     stamp_processed,
     winner_values,
 )
+from tidemark.sources.buckets import BucketedTable
 
+#: What runs save, and the key whose buckets it is stored in.
+SAVED = {"alerts": "common_key_column", "cases": "common_key_column", "winners": "key_col"}
 RUN_LOG = ("label string, alert_rows bigint, case_rows bigint, hwm bigint, changed_rows bigint, "
            "stamped_rows bigint, buckets_written int, run_ts timestamp")
 
 
 @dataclass(frozen=True)
 class SyncStore:
-    """A target in ``buckets`` folders with what its sync runs saved, all under ``path``."""
+    """A target in ``buckets`` folders with what its sync runs saved, all under ``path``.
+
+    Saved rows have ``saved_buckets``: choose as many as a shuffle of all of them would have partitions.
+    """
 
     spark: SparkSession
     path: str
     buckets: int = 64
+    saved_buckets: int = 64
 
     def create(self, target: DataFrame) -> None:
         """Store the target before its first run."""
@@ -78,7 +88,7 @@ class SyncStore:
         start = 0 if previous is None else previous + 1
         if hwm is not None:
             self._save(self._winners(run, start, hwm), "winners", run)
-            values = winner_values(spark.read.parquet(f"{self.path}/winners/run={run}"))
+            values = winner_values(self._saved("winners").read().filter(F.col("run") == run))
             compared = merge_matched(self._stored().withColumns(
                 {"_1": F.col("column1"), "_2": F.col("column2")}), values)
             counts = compared.groupBy("bucket").agg(
@@ -98,15 +108,15 @@ class SyncStore:
 
     def _winners(self, run: str, start: int, hwm: int) -> DataFrame:
         """The best pair so far of every target key with a new pair."""
-        read = lambda name: self.spark.read.parquet(f"{self.path}/{name}")
-        alerts, cases = read("alerts"), read("cases").filter(F.col("scn") <= hwm)
+        alerts = self._saved("alerts").read()
+        cases = self._saved("cases").read().filter(F.col("scn") <= hwm)
         mine = F.col("run") == run
         links = alerts.filter(mine).select("common_key_column").unionByName(
             cases.filter(mine | (F.col("scn") >= start)).select("common_key_column")).distinct()
         pairs = ranked_winners(alerts.join(links, "common_key_column", "left_semi"), cases)
         if start == 0:
             return pairs
-        before = read("winners").groupBy("key_col").agg(F.max("w").alias("_before"))
+        before = self._saved("winners").read().groupBy("key_col").agg(F.max("w").alias("_before"))
         return pairs.join(before, "key_col", "left").select(
             "key_col", F.greatest("w", "_before").alias("w"))
 
@@ -117,7 +127,12 @@ class SyncStore:
         return self.spark.read.schema(f"{schemas.SYNC_TARGET}, bucket int").parquet(f"{self.path}/target")
 
     def _save(self, rows: DataFrame, name: str, run: str) -> None:
-        rows.write.parquet(f"{self.path}/{name}/run={run}")
+        self._saved(name).append(rows.withColumn("run", F.lit(run)))
+
+    def _saved(self, name: str) -> BucketedTable:
+        store = hashlib.md5(self.path.encode()).hexdigest()
+        return BucketedTable(self.spark, f"sync_{store}_{name}", f"{self.path}/{name}", SAVED[name],
+                             buckets=self.saved_buckets)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (rows.repartition("bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")

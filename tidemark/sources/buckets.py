@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import file_system
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -29,10 +31,20 @@ class BucketedTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a new table; rows of a bucket file are sorted by key, then ``order``."""
+        self._save(rows, "errorifexists")
+        return self.read()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the table in further files of each bucket; the first rows store a new table."""
+        fs, done = file_system(self.spark, f"{self.path}/_SUCCESS")
+        if fs.exists(done):
+            self.read()
+        self._save(rows, "append")
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
         dealt = rows.hint("rebalance", self.buckets, F.col(self.key))
         (dealt.write.format("parquet").bucketBy(self.buckets, self.key).sortBy(self.key, *self.order)
-         .option("path", self.path).saveAsTable(self.name))
-        return self.read()
+         .option("path", self.path).mode(mode).saveAsTable(self.name))
 
     def read(self) -> DataFrame:
         """The table; one that an earlier session stored is made known to this session's catalog."""
