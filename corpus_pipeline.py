@@ -13,6 +13,9 @@ from tidemark.llm import decontaminate, mixing, near_duplicates, token_files, to
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
+#: The stages share their Python workers, so token ids of text units may take about 60 MB in each.
+KNOWN_UNITS = 200_000
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, finds toxic."""
@@ -45,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files and return each document's place in them."""
     path = run_folder(spark, "corpus_tokens")
-    token_files.write_token_files(docs, path)
+    token_files.write_token_files(docs, path, known_units=KNOWN_UNITS)
     return token_files.read_checksums(spark, path).withColumnRenamed("id", "doc_id")
 
 

@@ -222,6 +222,15 @@ def test_token_counts_of_odd_rows(spark):
     assert found[1] == found[2] == (0, 0) and found[3][1] == 2 * found[None][1]
 
 
+def test_an_encoder_keeps_few_units_and_encodes_alike():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    small, large = token_files.Encoder(path, 50), token_files.Encoder(path)
+    for i in range(20):
+        texts = [" ".join(f"word{i}x{j}" for j in range(40)), "the same text"]
+        assert small.encode(texts) == large.encode(texts)
+    assert len(small.known) + len(small.older) < 200 < len(large.known)
+
+
 def test_token_files_round_trip(spark, tmp_path):
     texts = ["It's a  test.\n\n  Next, line!? ", " leading", "", None, "naïve 123abc don't\t x",
              "a <|endoftext|> b", "東京。 word", "x\x1c y ...", "tail ", "word " * 30_000]

@@ -81,9 +81,10 @@ class Encoder:
     too, so a text can be cut there: the ids of its units, one after the other, are its ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_units: int = KNOWN_UNITS):
         from tokenizers import Tokenizer
 
+        self.known_units = known_units
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -110,7 +111,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KNOWN_UNITS:
+        if len(self.known) > self.known_units:
             self.known, self.older = {}, self.known
         split = [self.units(t) for t in texts]
         new = set(itertools.filterfalse(self.known.__contains__,
@@ -132,7 +133,7 @@ class Encoder:
             self.known[unit] = self.known[word] + self.other[end]
         found = [b"".join([self.other[first], *map(self.known.__getitem__, units)])
                  for first, units in split]
-        if len(self.other) > KNOWN_UNITS:
+        if len(self.other) > self.known_units:
             self.other = {"": b""}
         return found
 
@@ -153,26 +154,27 @@ class Encoder:
                 known[unit] = np.array(e.ids, "<u4").tobytes()
 
 
-@functools.cache
-def _encoder(path: str) -> Encoder:
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, known_units: int) -> Encoder:
     """One encoder per Python worker, which serves many tasks with what it has learnt."""
-    return Encoder(path)
+    return Encoder(path, known_units)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None,
                       end_id: int = 2, bits: bool = False, id_col: str = "doc_id",
-                      text_col: str = "text") -> None:
+                      text_col: str = "text", known_units: int = KNOWN_UNITS) -> None:
     """Encode all texts, append ``end_id`` to each, and write the two tables under ``path``.
 
     ``tokenizer_path`` names a byte-level tokenizer file that every executor can open (default:
-    ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``).
+    ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``).  Python workers keep the ids of up to twice
+    ``known_units`` text units as long as they live: fewer take less memory and more time.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"],
-                                                          "byte_bpe_50k.json"))
+                                                          "byte_bpe_50k.json"), known_units)
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def segment() -> pd.DataFrame:
