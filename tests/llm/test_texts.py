@@ -231,6 +231,27 @@ def test_an_encoder_keeps_few_units_and_encodes_alike():
     assert len(small.known) + len(small.older) < 200 < len(large.known)
 
 
+def test_an_encoder_puts_lines_together_from_known_words():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "x three,\ntwo one.\nfour"
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.encode(["x one.\ntwo three,\nfour", "x three.\nfour one,\ntwo"])
+    encoder.tokenizer = encoder.model = None
+    assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+
+
+def test_an_encoder_cuts_texts_only_where_tokens_end():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 500)
+    # Made-up texts of pieces that are awkward to cut.
+    pieces = [" ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x00", "\x000", "\x1c", "\xa0", "\u3000", ".", ",",
+              ".\n", "'s", "don't", "word", "The", "é", "ß", "²", "12", "×", "東京", "Привет", "<|endoftext|>"]
+    rng = random.Random(3)
+    for _ in range(20):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(200)]
+        found = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in found]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     texts = ["It's a  test.\n\n  Next, line!? ", " leading", "", None, "naïve 123abc don't\t x",
              "a <|endoftext|> b", "東京。 word", "x\x1c y ...", "tail ", "word " * 30_000]

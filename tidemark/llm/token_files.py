@@ -23,10 +23,12 @@ import itertools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,11 +42,18 @@ KNOWN_UNITS = 800_000
 #: Characters that never share a token with a letter before them.
 PUNCTUATION = ".,!$%&*#|:;?)\"\n"
 
-#: How byte-level vocabularies write a blank.
-BLANK = "\u0120"
+#: Texts are encoded together up to about this many characters.
+BATCH_CHARS = 1_500_000
 
-#: White space before a blank: the two may share a token.
-_WIDE_GAP = re.compile(r"\s ")
+#: How byte-level vocabularies write the bytes that are no printable characters.
+_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+#: White space before a blank: the two may share a token.  Such blanks are marked while texts are cut.
+_WIDE_GAP = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] |\x00"
+_MARKED_BLANK, _MARKED_ZERO = "\x00\t", "\x00" "0"
+
+#: After a single line break and before a letter: the two never share a token.
+_LINE_START = re.compile(r"(?<=\S\n)(?=[^\W\d_])")
 
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<int>, n_tokens long, "
             "blocks array<struct<n:int, planes:array<binary>>>")
@@ -82,75 +91,91 @@ class Encoder:
     """
 
     def __init__(self, path: str, known_units: int = KNOWN_UNITS):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.known_units = known_units
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token[0] == BLANK]] = True
+        self.model = self.tokenizer.model
+        self.id_bytes = [i.to_bytes(4, "little")
+                         for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        #: Whether words reach the model as they are, apart from what surrounds them.
+        before = self.tokenizer.pre_tokenizer
+        self.plain_words = (
+            isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex
+            and not before.add_prefix_space and self.tokenizer.normalizer is None
+            and not any(t.content.strip().isalpha()
+                        for t in self.tokenizer.get_added_tokens_decoder().values()))
         #: Ids of units that a blank precedes, the blank included, and of others.  Units that were not
         #: used for long are forgotten: ``older`` holds those that were known when ``known`` was full.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.other: dict[str, bytes] = {"": b""}
 
-    @staticmethod
-    def units(text: str) -> tuple[str, list[str]]:
-        """What stands before the first blank, and the units that begin with a blank, without it."""
-        first, *rest = text.split(" ")
-        if not _WIDE_GAP.search(text):
-            return first, rest
-        out = [first]
-        for part in rest:
-            if len(out) == 1 and not first or not out[-1][-1:].isspace() and out[-1]:
-                out.append(part)
-            else:
-                out[-1] += " " + part
-        return out[0], out[1:]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.known_units:
             self.known, self.older = {}, self.known
-        split = [self.units(t) for t in texts]
-        new = set(itertools.filterfalse(self.known.__contains__,
-                                        set().union(*[units for _, units in split])))
-        again = set(filter(self.older.__contains__, new))
-        self.known.update((u, self.older[u]) for u in again)
-        new -= again
-        # A word and the punctuation after it are apart too; most new units are known words.
-        parts = {}
-        for unit in new:
-            word = unit.rstrip(PUNCTUATION)
-            if word and word != unit and word[-1] < "\u0250" and word[-1].isalpha():
-                parts[unit] = word, unit[len(word):]
-        self._learn({u for u in new if u not in parts}.union(
-            w for w, _ in parts.values() if w not in self.known), self.known, " ")
-        self._learn({f for f, _ in split if f not in self.other}.union(
-            e for _, e in parts.values() if e not in self.other), self.other, "")
-        for unit, (word, end) in parts.items():
-            self.known[unit] = self.known[word] + self.other[end]
-        found = [b"".join([self.other[first], *map(self.known.__getitem__, units)])
-                 for first, units in split]
+        wide = pc.match_substring_regex(pa.array(texts, pa.large_string()), _WIDE_GAP).to_pylist()
+        texts = [re.sub(r"(?<=\s) ", _MARKED_BLANK, t.replace("\x00", _MARKED_ZERO)) if w else t
+                 for t, w in zip(texts, wide)]
+        # What stands before the first blank is apart; a text without a blank has no units.
+        cut = [t.partition(" ") for t in texts]
+        split = pc.split_pattern(pa.array([rest if blank else None for _, blank, rest in cut],
+                                          pa.large_string()), " ")
+        units = split.flatten().dictionary_encode()
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([distinct[i] for i in new], {first for first, _, _ in cut})
+        for i in new:
+            found[i] = self.known[distinct[i]]
+        ids = pa.array(found, pa.large_binary()).take(units.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids),
+                                pa.scalar(b"", pa.large_binary()))
+        out = [self.other[first] + rest for (first, _, _), rest in zip(cut, joined.to_pylist())]
         if len(self.other) > self.known_units:
             self.other = {"": b""}
-        return found
-
-    def _learn(self, units: set[str], known: dict[str, bytes], before: str) -> None:
-        # Words that are one pre-token each go in one call; each begins with the only token that
-        # holds its blank.
-        plain = {u for u in units if before and u.isalpha() and (u.isascii() or max(u) < "\u0250")}
-        for some in itertools.batched(plain, 1_000):
-            e = self.tokenizer.encode_batch_fast([before + before.join(some)],
-                                                 add_special_tokens=False)[0]
-            ids = np.array(e.ids, "<u4")
-            cuts = (4 * np.flatnonzero(self.opens[ids])).tolist()
-            ids = ids.tobytes()
-            known.update((u, ids[a:b]) for u, a, b in zip(some, cuts, [*cuts[1:], None]))
-        for some in itertools.batched(units - plain, 10_000):
-            for unit, e in zip(some, self.tokenizer.encode_batch_fast(
-                    [before + u for u in some], add_special_tokens=False)):
+        return out
+
+    def _learn(self, units: list[str], firsts: set[str]) -> None:
+        # Lines, words and the punctuation after them are apart too; most new units are known words.
+        words, others, parts = [], firsts, {}
+        for unit in units:
+            if unit in self.older:
+                self.known[unit] = self.older[unit]
+            elif unit.isalpha() or not self.plain_words:
+                words.append(unit)
+            else:
+                first, *lines = _LINE_START.split(unit) if "\n" in unit else (unit,)
+                word, *rest = itertools.chain(*map(self._ending, (first, *lines)))
+                parts[unit] = word, rest
+                others.update(rest)
+                if word not in self.known:
+                    words.append(word)
+        self._encode_all(dict.fromkeys(words), self.known, " ")
+        self._encode_all(others - self.other.keys(), self.other, "")
+        for unit, (word, rest) in parts.items():
+            self.known[unit] = b"".join([self.known[word], *map(self.other.__getitem__, rest)])
+
+    @staticmethod
+    def _ending(text: str) -> tuple[str, str]:
+        """The text without the punctuation after its last letter, and that punctuation."""
+        word = text.rstrip(PUNCTUATION)
+        if word and word[-1] < "\u0250" and word[-1].isalpha():
+            return word, text[len(word):]
+        return text, ""
+
+    def _encode_all(self, units: Iterable[str], known: dict[str, bytes], before: str) -> None:
+        rest, blank = [], before.translate(_BYTES)
+        for unit in units:
+            if not (self.plain_words and unit.isalpha() and (unit.isascii() or max(unit) < "\u0250")):
+                rest.append(unit)
+                continue
+            word = unit if unit.isascii() else unit.encode().decode("latin-1").translate(_BYTES)
+            known[unit] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(blank + word)])
+        for some in itertools.batched(rest, 10_000):
+            texts = [before + u.replace(_MARKED_BLANK, " ").replace(_MARKED_ZERO, "\x00") for u in some]
+            for unit, e in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 known[unit] = np.array(e.ids, "<u4").tobytes()
 
 
@@ -187,8 +212,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
                 "blocks": [blocks]})
 
         for rows in batches:
-            for i in range(0, len(rows), 500):
-                some = rows.iloc[i:i + 500]
+            chars = rows["text"].str.len().fillna(0).cumsum()
+            for _, some in rows.groupby(chars // BATCH_CHARS):
                 texts = [t or "" for t in some["text"]]
                 for doc_id, ids in zip(some["id"].tolist(), encoder.encode(texts)):
                     held.append((None if pd.isna(doc_id) else int(doc_id), ids + end))
