@@ -47,6 +47,19 @@ def test_index_lookup_reads_the_index_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in plan
 
 
+def test_a_delivery_adds_one_file_a_bucket_however_many_tasks_write_it(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    for name in ("repartition", "repartitionById"):
+        monkeypatch.setattr(frame, name, lambda self, n, *by, deal=getattr(frame, name):
+                            deal(self, max(n, 16), *by))
+    index = new_index(spark, tmp_path)
+    for first, files, texts in ((0, 4, 300), (200, 8, 500)):
+        rows = [(i, f"text {i}", None) for i in range(first, first + 300)]
+        index.add(exact_dedup.text_digests(docs(spark, rows)))
+        assert len(list((tmp_path / "index").glob("part-*"))) == files
+        assert index.rows().count() == texts
+
+
 RULES = [("net/", "block"), ("example.net/en/", "allow")]
 
 

@@ -59,7 +59,10 @@ class DigestIndex:
         if self.exists():
             known = self.spark.table(self.table).select("digest").hint("merge")
             texts = texts.join(known, "digest", "left_anti")
-        (texts.repartition(self.buckets, "digest").write.mode("append").format("parquet")
+        # Dealt by the number of the bucket, so that one task writes a bucket, as one file, however
+        # many tasks there are; dealt by digest, every task could write a file for every bucket.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        (texts.repartitionById(self.buckets, bucket).write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path)
          .saveAsTable(self.table))
 
