@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 from tidemark.llm.web_archives import convert_arc, read_arc, read_warc
 
@@ -54,3 +55,16 @@ def test_an_archive_without_pages_converts(spark, tmp_path):
     (tmp_path / "empty.arc").write_bytes(b"")
     convert_arc(spark, str(tmp_path / "empty.arc"), str(tmp_path / "warc"))
     assert read_warc(spark, str(tmp_path / "warc")).count() == 0
+
+
+def test_archives_are_packed_at_the_faster_gzip_level(spark, tmp_path):
+    some = random.Random(7)
+    words = ["".join(some.choices("abcdefghij", k=some.randint(2, 9))) for _ in range(3000)]
+    pages = [(f"http://example.org/{i}", "2024", PAGE % i + " ".join(some.choices(words, k=400)).encode())
+             for i in range(200)]
+    (tmp_path / "a.arc").write_bytes(arc(1, "a.arc", pages))
+    convert_arc(spark, str(tmp_path / "a.arc"), str(tmp_path / "warc"))
+    files = [f.read_bytes() for f in (tmp_path / "warc").glob("part-*.gz")]
+    usual, faster = (sum(len(gzip.compress(gzip.decompress(f), level)) for f in files) for level in (6, 4))
+    packed = sum(map(len, files))
+    assert usual < faster and abs(packed - faster) < abs(packed - usual)

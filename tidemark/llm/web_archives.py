@@ -33,6 +33,9 @@ REVISIT_FROM = 100
 #: Copies of one payload are dealt out over this many groups before they are joined with the first.
 SPREAD = 64
 RECORDS_PER_FILE = 20_000
+#: How Spark packs archives.  Web pages take about three times the CPU time at gzip's usual level, 6, to
+#: become about 4 % smaller than at level 4.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 BATCH_BYTES = 16 << 20
 
 _ARC = "archive string, place long, url string, ip string, date string, mime string, " \
@@ -186,7 +189,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_
     # A text file's lines may hold any bytes, and a record ends with two line breaks.
     (records.withColumn("_block", block)
      .select(F.concat(header.cast("binary"), "_block").cast("string").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+     .write.options(**GZIP).option("lineSep", "\r\n\r\n")
      .option("maxRecordsPerFile", records_per_file).text(folder))
 
 
